@@ -107,8 +107,15 @@ def bot_visitor_ids(dedup: DataFrame, bot_thresh: int = DEFAULT_BOT_THRESH) -> D
 
 
 def remove_bots(dedup: DataFrame, bot_ids: DataFrame) -> DataFrame:
-    """Drop every row of the listed visitors; null-visitor rows are kept."""
-    return dedup.join(bot_ids, on="visitorid", how="left_anti").select(*dedup.columns)
+    """Drop every row of the listed visitors; null-visitor rows are kept.
+
+    Written as a flag join plus filter rather than an anti-join: the
+    optimizer would push an anti-join below the deduplication, which then no
+    longer shares its shuffle with the bot count and the raw log is
+    shuffled twice.  This way both branches reuse one deduplication exchange.
+    """
+    flagged = dedup.join(bot_ids.withColumn("_bot", F.lit(True)), on="visitorid", how="left")
+    return flagged.where(F.col("_bot").isNull()).select(*dedup.columns)
 
 
 def type_events(df: DataFrame) -> DataFrame:

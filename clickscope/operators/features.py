@@ -132,12 +132,25 @@ def sessionize(clean: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_S) -> Da
 
 
 def _base_aggregates(rows: DataFrame, gap_seconds: int) -> DataFrame:
-    """Per-visitor base aggregates over rows (visitorid, itemid, event, t, date)."""
-    gap_ms = F.col("t") - F.lag("t").over(_visitor_window())
-    ev = rows.withColumn("gap_ms", gap_ms)
+    """Per-visitor base aggregates over rows (visitorid, itemid, event, t, date).
+
+    One pass over rows hash-partitioned by visitorid: a time-ordered window
+    gives the gaps, a (visitor, item) window gives each item's view count and
+    marks one row per item, and a single aggregate by visitor finishes.  All
+    three steps share the one exchange on visitorid.
+    """
+    per_item = Window.partitionBy("visitorid", "itemid")
+    ev = rows.withColumns(
+        {
+            "gap_ms": F.col("t") - F.lag("t").over(_visitor_window()),
+            "item_views": F.sum((F.col("event") == "view").cast("int")).over(per_item),
+            "item_row": F.row_number().over(per_item.orderBy(F.col("t").asc_nulls_last())),
+        }
+    )
+    first_of_item = F.col("itemid").isNotNull() & (F.col("item_row") == 1)
     hour = ms_to_hour("t")
     weekday = ms_to_weekday("t")
-    main = ev.groupBy("visitorid").agg(
+    return ev.groupBy("visitorid").agg(
         F.count_if(F.col("event") == "view").alias("n_views"),
         F.count_if(F.col("event") == "addtocart").alias("n_carts"),
         F.count_if(F.col("event") == "transaction").alias("n_trans"),
@@ -154,18 +167,9 @@ def _base_aggregates(rows: DataFrame, gap_seconds: int) -> DataFrame:
         F.avg("gap_ms").alias("avg_gap_ms"),
         F.count_distinct("date").alias("active_days"),
         F.max(funnel_step(F.col("event"))).alias("max_funnel"),
+        F.count_if(first_of_item).alias("unique_items"),
+        F.count_if(first_of_item & (F.col("item_views") > 1)).alias("repeat_items"),
     )
-    items = (
-        ev.where(F.col("itemid").isNotNull())
-        .groupBy("visitorid", "itemid")
-        .agg(F.count_if(F.col("event") == "view").alias("item_views"))
-        .groupBy("visitorid")
-        .agg(
-            F.count(F.lit(1)).alias("unique_items"),
-            F.count_if(F.col("item_views") > 1).alias("repeat_items"),
-        )
-    )
-    return main.join(items, on="visitorid", how="left")
 
 
 def _feature_columns(anchor_ms: Column) -> dict[str, Column]:
