@@ -133,21 +133,35 @@ def item_category_asof(clean: DataFrame, props: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- tree
 
 
-def category_paths(tree: DataFrame, checkpoint_every: int = 8) -> DataFrame:
+def category_paths(
+    tree: DataFrame, levels_per_check: int = 16, broadcast_max_rows: int = 2_000_000
+) -> DataFrame:
     """Root, depth and root-to-category path of every listed category.
 
     The chain upward ends at a null parentid or at one that is not listed
     (then ``orphan`` is true).  Categories on or below a cycle get null root,
-    depth and path.  One join per tree level; the loop stops when every chain
-    has ended, and the lineage is cut every ``checkpoint_every`` levels.
+    depth and path.
+
+    Each row walks up one level per join with the parent table; a walk that
+    revisits a category has entered a cycle.  ``levels_per_check`` levels are
+    planned at once; when the tree is within ``broadcast_max_rows`` (checked
+    by a count) the parent table is broadcast, so all those levels run as
+    one pipelined stage.  If any walk is still open afterwards, the state is
+    checkpointed and the next batch of levels follows.
     """
     nodes = tree.select("categoryid", "parentid").dropDuplicates(["categoryid"])
-    parents = nodes.select(
+    nodes = materialize(nodes)
+    if nodes.count() <= broadcast_max_rows:
+        nodes = F.broadcast(nodes)
+    parent_of = nodes.select(
         F.col("categoryid").alias("_pid"), F.col("parentid").alias("_pparent")
     )
     listed = nodes.select(F.col("categoryid").alias("_lid"), F.lit(True).alias("_listed"))
-    # State: the chain walked so far ends at ``top``; ``up`` is the listed
-    # parent of ``top`` still to visit (null once the chain has ended).
+    parent_listed = parent_of.join(listed, F.col("_pparent") == F.col("_lid"), "left").select(
+        "_pid", "_pparent", F.coalesce(F.col("_listed"), F.lit(False)).alias("_plisted")
+    )
+    # State: the walk so far ends at ``top``; ``up`` is the listed parent of
+    # ``top`` still to visit, null once the walk has ended.
     state = nodes.join(listed, nodes.parentid == listed._lid, "left").select(
         "categoryid",
         F.col("categoryid").alias("top"),
@@ -156,32 +170,26 @@ def category_paths(tree: DataFrame, checkpoint_every: int = 8) -> DataFrame:
         F.array(F.col("categoryid")).alias("path"),
         F.lit(False).alias("cycle"),
     )
-    level = 0
     while True:
-        open_rows = F.col("up").isNotNull()
-        if state.where(open_rows).isEmpty():
-            break
-        level += 1
-        step = state.join(parents, state.up == parents._pid, "left").join(
-            listed, F.col("_pparent") == listed._lid, "left"
-        )
-        revisit = F.array_contains(F.col("path"), F.col("up"))
-        step = step.select(
-            "categoryid",
-            F.when(open_rows & ~revisit, F.col("up")).otherwise(F.col("top")).alias("top"),
-            F.when(open_rows & ~revisit & F.col("_listed"), F.col("_pparent")).alias("up"),
-            F.when(
-                open_rows & ~revisit,
-                F.col("_pparent").isNotNull() & F.col("_listed").isNull(),
+        for _ in range(levels_per_check):
+            moving = F.col("up").isNotNull()
+            looped = moving & F.array_contains(F.col("path"), F.col("up"))
+            walk = moving & ~looped
+            state = state.join(parent_listed, state.up == F.col("_pid"), "left").select(
+                "categoryid",
+                F.when(walk, F.col("up")).otherwise(F.col("top")).alias("top"),
+                F.when(walk & F.col("_plisted"), F.col("_pparent")).alias("up"),
+                F.when(walk, F.col("_pparent").isNotNull() & ~F.col("_plisted"))
+                .otherwise(F.col("orphan"))
+                .alias("orphan"),
+                F.when(walk, F.concat(F.array(F.col("up")), F.col("path")))
+                .otherwise(F.col("path"))
+                .alias("path"),
+                (F.col("cycle") | looped).alias("cycle"),
             )
-            .otherwise(F.col("orphan"))
-            .alias("orphan"),
-            F.when(open_rows & ~revisit, F.concat(F.array(F.col("up")), F.col("path")))
-            .otherwise(F.col("path"))
-            .alias("path"),
-            (F.col("cycle") | (open_rows & revisit)).alias("cycle"),
-        )
-        state = materialize(step) if level % checkpoint_every == 0 else step
+        state = materialize(state)
+        if state.where(F.col("up").isNotNull()).isEmpty():
+            break
     return state.select(
         "categoryid",
         F.when(~F.col("cycle"), F.col("top")).cast("bigint").alias("root"),

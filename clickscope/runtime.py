@@ -8,11 +8,21 @@ executor costs a re-read, not a recomputation of the whole upstream plan.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _local_fallback(spark: SparkSession) -> str | None:
+    """A scratch folder, only for single-machine (local master) sessions."""
+    if not spark.sparkContext.master.startswith("local"):
+        return None
+    folder = tempfile.mkdtemp(prefix="clickscope-")
+    spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder configured for this session, if any."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
@@ -27,14 +37,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the SparkContext at the configured checkpoint folder.
 
-    Raises when no folder is configured: jobs must not fall back to a
-    machine-local temporary folder on a cluster.
+    Raises when no folder is configured on a cluster: jobs must not fall back
+    to a machine-local temporary folder there.  A local-master session without
+    a setting gets a scratch folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
+    conf = spark.conf.get("spark.checkpoint.dir", None) or _local_fallback(spark)
     if not conf:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
@@ -51,9 +62,28 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint folder for tables a job writes."""
-    base = checkpoint_dir(spark)
+    base = checkpoint_dir(spark) or _local_fallback(spark)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for job tables"
         )
     return f"{base.rstrip('/')}/clickscope/{name}-{uuid.uuid4().hex[:12]}"
+
+
+BROADCAST_MAX_ROWS = 100_000
+
+
+def join_bounded(
+    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Join, broadcasting ``small`` only when a count proves it within ``max_rows``.
+
+    Beyond the bound the join is planned normally (shuffle join, with
+    adaptive execution free to re-plan it).  ``small`` should be cheap to
+    count -- a materialized or already aggregated table.
+    """
+    from pyspark.sql import functions as F
+
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on=on, how=how)
