@@ -164,7 +164,7 @@ def calinski_harabasz_value(stats: DataFrame):
     b = float((n * ((c - mean) ** 2).sum(axis=1)).sum())
     if w == 0:
         return 1.0
-    return (b / (k - 1)) / (w / (total - k))
+    return float((b / (k - 1)) / (w / (total - k)))
 
 
 def davies_bouldin(df: DataFrame, vec: str = "pca", cluster: str = "cluster") -> DataFrame:

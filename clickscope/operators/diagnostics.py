@@ -257,3 +257,59 @@ def approx_feature_quartiles(
         "feature", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
     )
     return _order_by_list(out, cols)
+
+
+# Reference SQL (DuckDB) over ``shop_events``, built on the user-features SQL.
+
+
+def _with_features() -> str:
+    from clickscope.operators.features import USER_FEATURES_SQL
+
+    return "WITH uf AS (" + USER_FEATURES_SQL + ")"
+
+
+def _long_sql() -> str:
+    cols = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in MODEL_INPUTS)
+    return f""",
+wide AS (SELECT visitorid, {cols} FROM uf),
+long AS (UNPIVOT wide ON {", ".join(MODEL_INPUTS)} INTO NAME feature VALUE value),
+pos AS (SELECT * FROM (VALUES {", ".join(f"('{c}', {i})" for i, c in enumerate(MODEL_INPUTS))})
+        AS t(feature, ord))
+"""
+
+
+FEATURE_NULL_CHECK_SQL = _with_features() + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, CAST(count(*) FILTER (WHERE {c} IS NULL OR isnan(CAST({c} AS DOUBLE)))"
+    f" AS BIGINT) AS bad_cells FROM uf"
+    for c in MODEL_INPUTS
+)
+
+FEATURE_SUMMARY_SQL = _with_features() + _long_sql() + """
+SELECT l.feature, CAST(count(value) AS BIGINT) AS count, avg(value) AS mean,
+  stddev_samp(value) AS std, min(value) AS min, quantile_cont(value, 0.25) AS q1,
+  quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3, max(value) AS max
+FROM long l GROUP BY l.feature
+"""
+
+_CORR_SQL = """,
+pairs AS (
+  SELECT a.feature AS feature_a, b.feature AS feature_b,
+    covar_pop(a.value, b.value) AS c, stddev_pop(a.value) AS sa, stddev_pop(b.value) AS sb
+  FROM long a JOIN long b ON a.visitorid = b.visitorid GROUP BY ALL),
+corr AS (
+  SELECT feature_a, feature_b,
+    CASE WHEN feature_a = feature_b THEN CASE WHEN sa > 0 THEN 1.0 END
+         WHEN sa > 0 AND sb > 0 THEN c / (sa * sb) END AS r
+  FROM pairs)
+"""
+
+CORRELATION_MATRIX_SQL = _with_features() + _long_sql() + _CORR_SQL + """
+SELECT feature_a, feature_b, r FROM corr
+"""
+
+HIGH_CORRELATIONS_SQL = _with_features() + _long_sql() + _CORR_SQL + """
+SELECT c.feature_a, c.feature_b, round(c.r, 3) AS r
+FROM corr c JOIN pos pa ON pa.feature = c.feature_a JOIN pos pb ON pb.feature = c.feature_b
+WHERE pa.ord < pb.ord AND abs(c.r) > 0.85
+ORDER BY abs(c.r) DESC, pa.ord, pb.ord
+"""

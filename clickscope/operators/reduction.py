@@ -161,3 +161,20 @@ def reduce_dimensions(features: DataFrame, cols=None, variance_share: float = DE
     std, scaler = standardize(features, cols)
     projected, model = pca_project(std, variance_share)
     return projected, scaler, model
+
+
+def _standardize_sql() -> str:
+    from clickscope.operators.features import USER_FEATURES_SQL
+
+    parts = ", ".join(
+        f"coalesce((CAST({c} AS DOUBLE) - avg({c}) OVER ()) / nullif(stddev_pop({c}) OVER (), 0), 0)"
+        for c in MODEL_INPUTS
+    )
+    return (
+        "WITH uf AS (" + USER_FEATURES_SQL + ")\n"
+        f"SELECT visitorid, [{parts}] AS features, purchased FROM uf"
+    )
+
+
+# Reference SQL (DuckDB) over ``shop_events``.
+STANDARDIZE_SQL = _standardize_sql()

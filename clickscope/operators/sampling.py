@@ -192,3 +192,61 @@ def class_balance(split: DataFrame, label: str = "purchased") -> DataFrame:
         (split_rows / (F.lit(2.0) * F.col("rows"))).alias("balanced_weight"),
         (negatives / F.greatest(positives, F.lit(1))).cast("double").alias("pos_weight"),
     )
+
+
+# Reference SQL (DuckDB) over ``shop_events``; h(salt, key) as defined above.
+
+
+def _h_sql(salt: str, key: str = "visitorid") -> str:
+    return f"CAST(('0x' || substr(md5('42:{salt}:' || CAST({key} AS VARCHAR)), 1, 13)) AS BIGINT)"
+
+
+def _split_sql() -> str:
+    from clickscope.operators.features import USER_FEATURES_SQL
+
+    return (
+        "WITH uf AS (" + USER_FEATURES_SQL + f"""),
+neg AS (
+  SELECT visitorid, purchased FROM uf WHERE purchased = 0
+  ORDER BY {_h_sql('neg')}, visitorid LIMIT 150000),
+down AS (SELECT visitorid, purchased FROM uf WHERE purchased = 1 UNION ALL SELECT * FROM neg),
+tot AS (SELECT count(*) AS n, CAST(ceil(count(*) * 0.2) AS BIGINT) AS t FROM down),
+cls AS (
+  SELECT purchased, count(*) AS nc FROM down GROUP BY purchased),
+q0 AS (
+  SELECT c.purchased, (tot.t * c.nc) // tot.n AS base, (tot.t * c.nc) % tot.n AS rem, tot.t
+  FROM cls c, tot),
+q1 AS (
+  SELECT *, row_number() OVER (ORDER BY rem DESC, purchased) AS rr,
+    t - sum(base) OVER () AS extra FROM q0),
+quota AS (SELECT purchased, base + CASE WHEN rr <= extra THEN 1 ELSE 0 END AS q FROM q1),
+ranked AS (
+  SELECT d.visitorid, d.purchased,
+    row_number() OVER (PARTITION BY d.purchased ORDER BY {_h_sql('split')}, d.visitorid) - 1 AS rk
+  FROM down d),
+split AS (
+  SELECT r.visitorid, CAST(r.purchased AS INTEGER) AS purchased,
+    CASE WHEN r.rk < q.q THEN 'test' ELSE 'train' END AS split
+  FROM ranked r JOIN quota q USING (purchased))
+"""
+    )
+
+
+STRATIFIED_SPLIT_SQL = _split_sql() + "SELECT visitorid, purchased, split FROM split"
+
+CLASS_BALANCE_SQL = _split_sql() + """,
+cnt AS (SELECT split, purchased AS label, count(*) AS rows FROM split GROUP BY ALL)
+SELECT split, CAST(label AS INTEGER) AS label, CAST(rows AS BIGINT) AS rows,
+  sum(rows) OVER (PARTITION BY split) / (2.0 * rows) AS balanced_weight,
+  CAST(sum(CASE WHEN label = 0 THEN rows ELSE 0 END) OVER (PARTITION BY split) AS DOUBLE)
+    / greatest(sum(CASE WHEN label = 1 THEN rows ELSE 0 END) OVER (PARTITION BY split), 1)
+    AS pos_weight
+FROM cnt
+"""
+
+STRATIFIED_FOLDS_SQL = _split_sql() + f"""
+SELECT visitorid, purchased,
+  CAST((row_number() OVER (PARTITION BY purchased ORDER BY {_h_sql('fold')}, visitorid) - 1) % 5
+    AS INTEGER) AS fold
+FROM split WHERE split = 'train'
+"""
