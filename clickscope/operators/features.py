@@ -223,17 +223,34 @@ def _recency_anchor(clean: DataFrame) -> Column:
     return clean.select(F.max(F.unix_millis("timestamp"))).scalar()
 
 
-def user_features(clean: DataFrame, session_gap_s: int = DEFAULT_SESSION_GAP_S) -> DataFrame:
-    """One row per non-null visitor: visitorid, the 26 features, purchased."""
+def user_features(
+    clean: DataFrame,
+    session_gap_s: int = DEFAULT_SESSION_GAP_S,
+    anchor_ms: Column | None = None,
+    keep_last_time: bool = False,
+) -> DataFrame:
+    """One row per non-null visitor: visitorid, the 26 features, purchased.
+
+    ``anchor_ms`` overrides the recency anchor (by default the latest clean
+    time, a scalar subquery); ``keep_last_time`` adds ``last_t``, the
+    visitor's latest time in epoch ms, so recency can be moved later.
+    """
     base = _base_aggregates(_timed_rows(clean), session_gap_s)
-    feats = _feature_columns(_recency_anchor(clean))
+    feats = _feature_columns(_recency_anchor(clean) if anchor_ms is None else anchor_ms)
+    extra = [F.col("last_t")] if keep_last_time else []
     return base.select(
         "visitorid",
         *[feats[c].alias(c) for c in FEATURE_COLUMNS],
         (F.col("n_trans") > 0).cast("int").alias("purchased"),
+        *extra,
     )
 
 
+def recency_from(anchor_ms: Column, last_t: Column) -> Column:
+    """recency_days for a stored latest time and an anchor (0 when unknown)."""
+    return F.coalesce(floor_div(anchor_ms - last_t, DAY_MS), F.lit(0)).cast("bigint")
+
+
 def conversion_summary(features: DataFrame) -> DataFrame:
     """visitors, features (26), buyers and conversion_pct in one row."""
     return features.agg(
