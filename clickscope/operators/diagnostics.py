@@ -10,6 +10,8 @@ from __future__ import annotations
 import warnings
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,51 +99,41 @@ def feature_summary(features: DataFrame, cols=None) -> DataFrame:
     return _order_by_list(out, cols)
 
 
-def _moments(features: DataFrame, cols: list[str]):
-    """Population covariance matrix and row count from one aggregate pass."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            aggs.append(F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}_{j}"))
-    row = features.agg(*aggs).first()
-    d = len(cols)
-    cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            v = row[f"c{i}_{j}"]
-            cov[i, j] = cov[j, i] = 0.0 if v is None else float(v)
-    return cov, int(row["_n"])
+def _correlations(features: DataFrame, cols: list[str]):
+    """Pearson correlation matrix and per-column variance in two vector passes.
 
+    MLlib's ``Correlation`` tree-aggregates one d x d Gramian over the
+    rows; only that d x d result reaches the driver.  Correlations with a
+    constant column are undefined and come back as NaN (null here).
+    """
+    vec = features.select(
+        array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])).alias("v")
+    )
+    var = vec.select(Summarizer.variance(F.col("v")).alias("var")).first()["var"].toArray()
+    if len(cols) == 1:
+        corr = np.array([[1.0]])
+    else:
+        corr = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
+    live = var > 0
+    corr = np.where(np.outer(live, live), corr, np.nan)
+    return corr, var, live
 
-def correlation_matrix(features: DataFrame, cols=None) -> DataFrame:
-    """Pearson r for every ordered pair, diagonal included; null for a constant column.
 
-    One aggregate computes population covariances and deviations; r is their
-    ratio (``try_divide`` gives null for a zero deviation instead of raising).
-    The long result is produced inside Spark with ``inline``.
-    """
+def correlation_matrix(features: DataFrame, cols=None) -> DataFrame:
+    """Pearson r for every ordered pair, diagonal included; null for a constant column."""
     cols = check_feature_list(features, MODEL_INPUTS if cols is None else cols)
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = []
+    corr, _, live = _correlations(features, cols)
+    rows = []
     for i, a in enumerate(cols):
-        aggs.append(F.stddev_pop(x[a]).alias(f"s{i}"))
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.covar_pop(x[a], x[cols[j]]).alias(f"c{i}_{j}"))
-    row = features.agg(*aggs)
-
-    def r(i, j):
-        if i == j:
-            return F.when(F.col(f"s{i}") > 0, F.lit(1.0))
-        lo, hi = min(i, j), max(i, j)
-        return F.try_divide(F.col(f"c{lo}_{hi}"), F.col(f"s{lo}") * F.col(f"s{hi}"))
-
-    pairs = [
-        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r(i, j).alias("r"))
-        for i, a in enumerate(cols)
-        for j, b in enumerate(cols)
-    ]
-    return row.select(F.inline(F.array(*pairs)))
+        for j, b in enumerate(cols):
+            if i == j:
+                r = 1.0 if live[i] else None
+            else:
+                lo, hi = min(i, j), max(i, j)
+                v = corr[lo, hi]
+                r = None if np.isnan(v) else float(v)
+            rows.append((a, b, r))
+    return features.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, r double")
 
 
 def high_correlations(
@@ -158,19 +150,19 @@ def high_correlations(
     )
 
 
-def vif_values(cov: np.ndarray) -> np.ndarray:
-    """VIF of every column from a covariance matrix.
+def vif_values(corr_all: np.ndarray, live_mask: np.ndarray) -> np.ndarray:
+    """VIF of every column from the correlation matrix.
 
     For each feature, the least-squares fit with intercept on all others is
     solved on the correlation matrix of the non-constant columns; R2 is
     clamped to [0, 1] and a constant column gets R2 = 1.
     """
-    d = cov.shape[0]
-    sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-    live = np.where(sd > 0)[0]
+    d = corr_all.shape[0]
+    live = np.where(live_mask)[0]
     r2 = np.ones(d)
     if live.size:
-        corr = cov[np.ix_(live, live)] / np.outer(sd[live], sd[live])
+        corr = np.nan_to_num(corr_all[np.ix_(live, live)])
+        np.fill_diagonal(corr, 1.0)
         for pos, j in enumerate(live):
             others = [k for k in range(live.size) if k != pos]
             if not others:
@@ -194,8 +186,8 @@ def vif(features: DataFrame, cols=None) -> DataFrame:
     if len(cols) < 2:
         warnings.warn("VIF needs at least two features; skipped", stacklevel=2)
         return spark.createDataFrame([], schema)
-    cov, _ = _moments(features, cols)
-    values = vif_values(cov)
+    corr, _, live = _correlations(features, cols)
+    values = vif_values(corr, live)
     rows = [(c, float(v), bool(v > VIF_FLAG)) for c, v in zip(cols, values)]
     order = sorted(range(len(cols)), key=lambda i: (-rows[i][1], i))
     return spark.createDataFrame([rows[i] for i in order], schema)
@@ -213,15 +205,14 @@ def validate_features(features: DataFrame, cols=None) -> DataFrame:
     nulls = feature_null_check(features, cols).withColumnRenamed("bad_cells", "nulls")
     summary = feature_summary(features, cols)
     if len(cols) >= 2:
-        cov, _ = _moments(features, cols)
-        sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-        vifs = vif_values(cov)
+        corr, _, live = _correlations(features, cols)
+        vifs = vif_values(corr, live)
         extra = []
         for i, c in enumerate(cols):
             rs = [
-                abs(cov[i, j] / (sd[i] * sd[j]))
+                abs(float(corr[min(i, j), max(i, j)]))
                 for j in range(len(cols))
-                if j != i and sd[i] > 0 and sd[j] > 0
+                if j != i and live[i] and live[j]
             ]
             extra.append((c, float(max(rs)) if rs else None, float(vifs[i]), bool(vifs[i] > VIF_FLAG)))
     else:

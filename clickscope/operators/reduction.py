@@ -12,6 +12,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,17 +91,23 @@ def _check_share(variance_share: float) -> None:
 
 
 def covariance_of_array(df: DataFrame, vec: str, dims: int) -> np.ndarray:
-    """Population covariance of an array column's first ``dims`` entries (one pass)."""
-    x = [F.col(vec)[i] for i in range(dims)]
-    aggs = [
-        F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i in range(dims) for j in range(i, dims)
-    ]
-    row = df.agg(*aggs).first()
-    cov = np.zeros((dims, dims))
-    for i in range(dims):
-        for j in range(i, dims):
-            v = row[f"c{i}_{j}"]
-            cov[i, j] = cov[j, i] = 0.0 if v is None else float(v)
+    """Sample covariance of an array column's first ``dims`` entries.
+
+    Two vectorised passes: ``Summarizer`` variances and MLlib's tree-
+    aggregated correlation matrix; only the d x d result reaches the driver.
+    (Population and sample scaling differ by a constant factor, which leaves
+    eigenvectors and variance shares unchanged.)
+    """
+    v = df.select(array_to_vector(F.slice(F.col(vec), 1, dims)).alias("v"))
+    var = v.select(Summarizer.variance(F.col("v")).alias("var")).first()["var"].toArray()
+    sd = np.sqrt(np.clip(var, 0.0, None))
+    if dims == 1:
+        return np.array([[var[0]]])
+    corr = np.nan_to_num(Correlation.corr(v, "v", "pearson").first()[0].toArray())
+    live = sd > 0
+    corr = np.where(np.outer(live, live), corr, 0.0)
+    cov = corr * np.outer(sd, sd)
+    np.fill_diagonal(cov, np.where(live, var, 0.0))
     return cov
 
 

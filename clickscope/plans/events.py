@@ -131,3 +131,15 @@ def category_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.category_rollup(*_asof_and_paths(spark, base_dir))
+
+
+def approx_daily_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    from clickscope.operators import approx
+
+    return approx.approx_daily_visitors(clean_events(spark, base_dir))
+
+
+def approx_top_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    from clickscope.operators import approx
+
+    return approx.approx_top_items(clean_table(spark, base_dir))
