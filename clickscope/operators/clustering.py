@@ -356,3 +356,74 @@ def segment_conversion_report(labels: DataFrame, features: DataFrame, key: str =
         "mean_sessions",
         "mean_recency_days",
     )
+
+
+REFERENCE_ROWS = 20_000
+
+
+def approx_silhouette_scan(
+    df: DataFrame, ks=range(2, 9), labelling=None, vec: str = "pca", key: str = "visitorid",
+    reference_rows: int = REFERENCE_ROWS,
+) -> DataFrame:
+    """Mean silhouette over all rows for several labellings at once.
+
+    Every row's mean distance to each cluster is estimated against a fixed
+    hash sample of ``reference_rows`` rows (broadcast: bounded by the
+    parameter), so the cost is rows x reference rows instead of rows
+    squared; when the table has no more rows than that, the result is exact.
+    ``labelling(k)`` gives the cluster of a key under k clusters; by default
+    key mod k.  One distance block per batch serves all k.
+    """
+    ks = list(ks)
+    spark = df.sparkSession
+    ref = smallest_by_hash(df, reference_rows, "silhouette-reference", key).select(key, vec).toPandas()
+    pts = np.array(ref[vec].tolist(), dtype=float)
+    ids = ref[key].to_numpy()
+    label_of = labelling or (lambda k, keys: np.mod(keys, k))
+    blocks, offsets = [], []
+    for k in ks:
+        lab = label_of(k, ids)
+        ind = np.zeros((len(ids), k))
+        ind[np.arange(len(ids)), lab] = 1.0
+        offsets.append(sum(b.shape[1] for b in blocks))
+        blocks.append(ind)
+    indicator = np.hstack(blocks)
+    shared = spark.sparkContext.broadcast((pts, ids, indicator, offsets))
+
+    def score(batches):
+        p, rid, ind, offs = shared.value
+        counts = ind.sum(axis=0)
+        pp = (p * p).sum(axis=1)
+        ref_set = set(rid.tolist())
+        for batch in batches:
+            x = np.array(batch[vec].tolist(), dtype=float)
+            keys = batch[key].to_numpy()
+            out = {f"s{k}": np.zeros(len(x)) for k in ks}
+            for start in range(0, len(x), 256):
+                xb, kb = x[start:start + 256], keys[start:start + 256]
+                d2 = (xb * xb).sum(axis=1)[:, None] + pp[None, :] - 2.0 * (xb @ p.T)
+                dist = np.sqrt(np.clip(d2, 0.0, None))
+                dist[kb[:, None] == rid[None, :]] = 0.0
+                sums = dist @ ind
+                inside = np.array([k in ref_set for k in kb.tolist()], dtype=float)
+                for k, off in zip(ks, offs):
+                    own = label_of(k, kb)
+                    cols = slice(off, off + k)
+                    s_k, c_k = sums[:, cols], counts[cols]
+                    idx = np.arange(len(xb))
+                    n_own = c_k[own] - inside
+                    a = np.where(n_own > 0, s_k[idx, own] / np.maximum(n_own, 1), 0.0)
+                    means = np.where(c_k[None, :] > 0, s_k / np.maximum(c_k, 1)[None, :], np.inf)
+                    means[idx, own] = np.inf
+                    b = means.min(axis=1)
+                    top = np.maximum(a, b)
+                    ok = (n_own > 0) & np.isfinite(b) & (top > 0)
+                    out[f"s{k}"][start:start + 256] = np.where(ok, (b - a) / np.where(ok, top, 1.0), 0.0)
+            yield pd.DataFrame(out)
+
+    schema = ", ".join(f"s{k} double" for k in ks)
+    tasks = max(1, spark.sparkContext.defaultParallelism)
+    per_row = df.select(key, vec).repartition(tasks).mapInPandas(score, schema)
+    means = per_row.agg(*[F.avg(f"s{k}").alias(f"s{k}") for k in ks]).first()
+    rows = [(int(k), float(means[f"s{k}"])) for k in ks]
+    return spark.createDataFrame(rows, "k int, silhouette_approx double")
