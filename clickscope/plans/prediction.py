@@ -260,3 +260,18 @@ def predict_conversion(
     if output_dir is not None:
         write_csv(results, output_dir, single_file=True)
     return Prediction(results, scored, cv, search, importance, feat_imp)
+
+
+def shap_importance(spark: SparkSession, base_dir: str, budget: models.Budget = QUICK_BUDGET) -> DataFrame:
+    """Mean |SHAP| per component for the tuned forest and boosted trees over all test rows."""
+    from clickscope.operators import explain
+
+    t = tune(prepare(spark, base_dir), budget)
+    specs = model_specs(t, budget)
+    out = None
+    for spec, kind in ((specs[1], "forest"), (specs[2], "boosting")):
+        fitted = models.fit_model(spec, t.prepared.train)
+        shap = materialize(explain.shap_values(t.prepared.test, fitted.model, kind))
+        table = explain.shap_importance(shap, spec.name, int(fitted.model.numFeatures))
+        out = table if out is None else out.unionByName(table)
+    return out
