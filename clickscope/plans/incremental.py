@@ -31,6 +31,7 @@ from clickscope.runtime import materialize
 from clickscope.sources.events import EVENT_SCHEMA
 
 FEATURE_TABLE_COLUMNS = ["visitorid", *features.FEATURE_COLUMNS, "purchased"]
+COMPACT_EVERY = 16
 
 
 def _feature_schema() -> T.StructType:
@@ -79,13 +80,24 @@ class FeatureStore:
     # ------------------------------------------------------------ reading
 
     def history(self) -> DataFrame:
-        """All distinct raw rows applied so far."""
+        """All distinct raw rows applied so far.
+
+        Rows live in a compacted base (rewritten every ``COMPACT_EVERY``
+        batches) plus one folder per batch since, so reading lists a bounded
+        number of folders however many batches were applied.
+        """
         done = self.log.applied()
         if not done:
             return self.spark.createDataFrame([], EVENT_SCHEMA)
-        schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("batch", T.IntegerType())])
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/events")
-        return rows.where(F.col("batch").isin(done)).drop("batch")
+        base = self._base_upto(done)
+        paths = [f"{self.root}/events/batch={b}" for b in done if base is None or b > base]
+        if base is not None:
+            paths.insert(0, f"{self.root}/base/{base}")
+        return self.spark.read.schema(EVENT_SCHEMA).parquet(*paths)
+
+    def _base_upto(self, done: list[int]):
+        bases = [b for b in done if b % COMPACT_EVERY == COMPACT_EVERY - 1]
+        return bases[-1] if bases else None
 
     def _stored(self) -> DataFrame:
         done = self.log.applied()
@@ -130,7 +142,9 @@ class FeatureStore:
 
         touched = new_rows.where(F.col("visitorid").isNotNull()).select("visitorid").distinct()
         their_rows = all_rows.join(touched, "visitorid", "left_semi")
-        clean = cleaning.clean_events(their_rows, self.bot_thresh)
+        # History rows are distinct already, so only bot removal is needed.
+        bots = cleaning.bot_visitor_ids(their_rows, self.bot_thresh)
+        clean = cleaning.type_events(cleaning.remove_bots(their_rows, bots))
         fresh_feats = features.user_features(
             clean, self.gap, anchor_ms=F.lit(0).cast("bigint"), keep_last_time=True
         )
@@ -149,6 +163,10 @@ class FeatureStore:
         self.spark.createDataFrame([(null_max,)], "m bigint").write.mode("overwrite").parquet(
             f"{self.root}/null_max/{batch_id}"
         )
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            all_rows.coalesce(max(1, self.spark.sparkContext.defaultParallelism)).write.mode(
+                "overwrite"
+            ).parquet(f"{self.root}/base/{batch_id}")
         self.log.mark(batch_id)
         return True
 
