@@ -1,7 +1,9 @@
 """Approximate counts for logs too large for exact distinct counts or sorts.
 
 * ``approx_daily_visitors``: HyperLogLog++ (``approx_count_distinct``) per
-  UTC day; sketches merge map-side, so memory per day is fixed.
+  UTC day; sketches merge map-side, so memory per day is fixed.  Days with
+  few visitors, where one collision is a large relative error, are counted
+  exactly.
 * ``approx_top_items``: frequent-item candidates from Spark's one-pass
   frequent-items summary (Karp et al.), whose per-task state is bounded by
   1 / support; only candidates are then counted, so the shuffle carries at
@@ -17,12 +19,31 @@ DAILY_VISITORS_RSD = 0.01
 TOP_ITEMS_SUPPORT = 0.0005
 
 
-def approx_daily_visitors(clean: DataFrame, rsd: float = DAILY_VISITORS_RSD) -> DataFrame:
-    """Estimated distinct non-null visitors per UTC date (relative std error ``rsd``)."""
-    return (
-        clean.where(F.col("timestamp").isNotNull())
+def approx_daily_visitors(
+    clean: DataFrame, rsd: float = DAILY_VISITORS_RSD, exact_below: int = 1000
+) -> DataFrame:
+    """Estimated distinct non-null visitors per UTC date.
+
+    Days are first sketched with HyperLogLog++ (relative std error ``rsd``).
+    A sketch can be off by one on a day with a handful of visitors, which is
+    a large relative error, so days estimated under ``exact_below`` are
+    counted exactly: they are few rows by definition, and the list of such
+    days (at most one row per calendar day) is broadcast to select them.
+    """
+    timed = clean.where(F.col("timestamp").isNotNull())
+    sketch = timed.groupBy("date").agg(
+        F.approx_count_distinct("visitorid", rsd).cast("double").alias("estimate")
+    )
+    small = sketch.where(F.col("estimate") < exact_below).select("date")
+    exact = (
+        timed.join(F.broadcast(small), "date", "left_semi")
+        .groupBy("date", "visitorid")
+        .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("date")
-        .agg(F.approx_count_distinct("visitorid", rsd).cast("double").alias("visitors_approx"))
+        .agg(F.count("visitorid").cast("double").alias("exact"))
+    )
+    return sketch.join(exact, "date", "left").select(
+        "date", F.coalesce(F.col("exact"), F.col("estimate")).alias("visitors_approx")
     )
 
 
