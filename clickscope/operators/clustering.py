@@ -60,24 +60,38 @@ def _fit_once(vectors: DataFrame, k: int, seed: int, max_iter: int, tol: float):
     return model.summary.trainingCost, sizes, np.array(model.clusterCenters())
 
 
-def fit_kmeans(
-    df: DataFrame, k: int, restarts: int = 10, seed: int = 42, vec: str = "pca",
-    max_iter: int = 300, tol: float = 1e-9, parallelism: int = 4,
-) -> KMeansResult:
-    """Best of ``restarts`` k-means fits (lowest inertia, non-empty clusters first).
-
-    ``df`` should be materialized; it is read once per iteration of each fit.
-    """
-    vectors = df.select(array_to_vector(vec).alias("v"))
-    seeds = [seed + r for r in range(restarts)]
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, restarts))) as pool:
-        fits = list(pool.map(lambda s: _fit_once(vectors, k, s, max_iter, tol), seeds))
+def _best_fit(fits) -> KMeansResult:
     cost, sizes, centers = min(fits, key=lambda f: (min(f[1]) == 0, f[0]))
     centers = centers[[s > 0 for s in sizes]]
     order = sorted(range(len(centers)), key=lambda i: tuple(centers[i]))
     return KMeansResult(len(centers), centers[order], float(cost))
 
 
+def fit_kmeans_many(
+    df: DataFrame, ks, restarts: int, seed: int = 42, vec: str = "pca",
+    max_iter: int = 300, tol: float = 1e-9, parallelism: int = 8,
+) -> dict[int, KMeansResult]:
+    """Best fit for each k in ``ks``; all (k, restart) fits share one pool of jobs.
+
+    ``df`` should be materialized; it is read once per iteration of each fit.
+    """
+    vectors = df.select(array_to_vector(vec).alias("v"))
+    jobs = [(k, seed + r) for k in ks for r in range(restarts)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+        fits = list(pool.map(lambda j: _fit_once(vectors, j[0], j[1], max_iter, tol), jobs))
+    return {
+        k: _best_fit([f for (kk, _), f in zip(jobs, fits) if kk == k]) for k in ks
+    }
+
+
+def fit_kmeans(
+    df: DataFrame, k: int, restarts: int = 10, seed: int = 42, vec: str = "pca",
+    max_iter: int = 300, tol: float = 1e-9, parallelism: int = 8,
+) -> KMeansResult:
+    """Best of ``restarts`` k-means fits (lowest inertia, non-empty clusters first)."""
+    return fit_kmeans_many(df, [k], restarts, seed, vec, max_iter, tol, parallelism)[k]
+
+
 def kmeans_assign(
     df: DataFrame, k: int = 4, restarts: int = 10, seed: int = 42, vec: str = "pca",
     key: str = "visitorid",
@@ -258,11 +272,11 @@ def kmeans_scan(
     """
     n = sample.count()
     s_rows = silhouette_sample(sample, silhouette_size, key)
+    usable = [k for k in ks if k < n]
+    fits = fit_kmeans_many(sample, usable, restarts, seed, vec) if usable else {}
     out = []
-    for k in ks:
-        if k >= n:
-            continue
-        result = fit_kmeans(sample, k, restarts, seed, vec)
+    for k in usable:
+        result = fits[k]
         assign = result.assign_column(vec).cast("int").alias("cluster")
         labelled = sample.select(key, vec, assign)
         stats = cluster_statistics(labelled, vec, "cluster")
