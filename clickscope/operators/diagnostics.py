@@ -12,7 +12,7 @@ import warnings
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,11 +69,80 @@ def _order_by_list(df: DataFrame, cols: list[str], col: str = "feature") -> Data
     return df.orderBy(pos)
 
 
+def exact_quantiles(long: DataFrame, probs, accuracy: int = 10_000) -> DataFrame:
+    """Exact, linearly interpolated quantiles per group of a (feature, value) table.
+
+    For a group of n values the quantile p sits at 0-based position
+    p * (n - 1), between the order statistics at ranks floor and ceil of
+    it.  Each needed rank is bracketed by a mergeable quantile sketch
+    (rank error at most n / ``accuracy``); values below the bracket are only
+    counted, and the distinct values inside it -- a small share of the
+    table -- are ranked exactly with a window per (feature, rank).  No task
+    ever holds a whole feature.  Returns (feature, q) with q in ``probs`` order.
+    """
+    probs = list(probs)
+    values = long.where(F.col("value").isNotNull())
+    counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    # The sketch's rank error is at most n / accuracy, so for a group larger
+    # than 4 * accuracy the values at p +/- 3 / accuracy bracket both ranks
+    # next to position p * (n - 1); a smaller group is ranked whole.
+    margin = 3.0 / accuracy
+    levels = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
+    sketch = values.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("value", F.array(*[F.lit(x) for x in levels]), accuracy).alias("cuts"),
+    ).collect()
+    targets = []
+    for row in sketch:
+        n, cuts = int(row["n"]), dict(zip(levels, row["cuts"]))
+        small = n <= 4 * accuracy
+        for i, p in enumerate(probs):
+            pos = p * (n - 1)
+            lo = -np.inf if small or p - margin <= 0 else float(cuts[min(1.0, max(0.0, p - margin))])
+            hi = np.inf if small or p + margin >= 1 else float(cuts[min(1.0, max(0.0, p + margin))])
+            for rank in sorted({int(pos // 1), min(n - 1, int(pos // 1) + 1)}):
+                targets.append((row["feature"], i, float(pos), rank, lo, hi))
+    spark = long.sparkSession
+    # One row per (feature, probability, rank): bounded by features x probs x 2.
+    tgt = spark.createDataFrame(
+        targets, "feature string, qi int, pos double, rank bigint, lo double, hi double"
+    )
+    joined = counts.join(F.broadcast(tgt), "feature")
+    below = (
+        joined.where(F.col("value") < F.col("lo"))
+        .groupBy("feature", "qi", "rank")
+        .agg(F.sum("cnt").alias("below"))
+    )
+    inside = joined.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+    running = Window.partitionBy("feature", "qi", "rank").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = (
+        inside.join(below, ["feature", "qi", "rank"], "left")
+        .withColumn("upto", F.coalesce(F.col("below"), F.lit(0)) + F.sum("cnt").over(running))
+        .where(F.col("upto") > F.col("rank"))
+        .groupBy("feature", "qi", "rank")
+        .agg(F.min("value").alias("v"), F.first("pos").alias("pos"))
+    )
+    per_q = ranked.groupBy("feature", "qi").agg(
+        F.min_by("v", "rank").alias("v_lo"),
+        F.max_by("v", "rank").alias("v_hi"),
+        F.min("rank").alias("r_lo"),
+        F.first("pos").alias("pos"),
+    )
+    value = F.col("v_lo") + (F.col("pos") - F.col("r_lo")) * (F.col("v_hi") - F.col("v_lo"))
+    return per_q.groupBy("feature").agg(
+        F.transform(
+            F.array_sort(F.collect_list(F.struct(F.col("qi"), value.alias("x")))), lambda e: e["x"]
+        ).alias("q")
+    )
+
+
 def feature_summary(features: DataFrame, cols=None) -> DataFrame:
     """count, mean, std (sample), min, exact interpolated quartiles, max per feature.
 
-    The features are unpivoted so each feature's statistics -- including the
-    exact percentile buffers -- merge in their own task instead of all in one.
+    The features are unpivoted so each feature's moments combine in their own
+    group; quartiles come from :func:`exact_quantiles`.
     """
     cols = check_feature_list(features, MODEL_INPUTS if cols is None else cols)
     long = _long(features, cols)
@@ -82,10 +151,10 @@ def feature_summary(features: DataFrame, cols=None) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max("value").alias("max"),
     )
-    out = stats.select(
+    quart = exact_quantiles(long, [0.25, 0.5, 0.75])
+    out = stats.join(quart, "feature", "left").select(
         "feature",
         "count",
         "mean",

@@ -68,3 +68,15 @@ def test_standardize_and_pca(matrix):
     assert abs(cov[0, 1]) < 1e-9 and cov[0, 0] > cov[1, 1]
     with pytest.raises(ValueError):
         R.pca_project(std, 1.0)
+
+
+def test_exact_quantiles_with_ties_and_large_groups(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    values = np.concatenate([np.zeros(30_000), rng.integers(0, 50, 20_000), rng.normal(size=10_000)])
+    rows = [("a", float(v)) for v in values] + [("b", float(v)) for v in values[:7]]
+    long = spark.createDataFrame(rows, "feature string, value double")
+    got = {r["feature"]: r["q"] for r in D.exact_quantiles(long, [0.25, 0.5, 0.75], accuracy=1000).collect()}
+    assert got["a"] == pytest.approx(list(np.quantile(values, [0.25, 0.5, 0.75])), abs=1e-12)
+    assert got["b"] == pytest.approx(list(np.quantile(values[:7], [0.25, 0.5, 0.75])), abs=1e-12)
