@@ -59,18 +59,6 @@ def smallest_by_hash(
     return cand.withColumn("_h", h).orderBy("_h", key).limit(n).drop("_h")
 
 
-def _threshold(df: DataFrame, n: int, salt: str, key: str):
-    """(h, key) of the n-th smallest row, or None when n is 0."""
-    if n <= 0:
-        return None
-    total = df.count()
-    h = _hash_col(salt, key)
-    cand = _candidates(df, min(n, total), total, h)
-    top = cand.select(h.alias("h"), F.col(key).alias("k")).orderBy("h", "k").limit(n)
-    row = top.agg(F.max(F.struct("h", "k")).alias("m")).first()["m"]
-    return (int(row["h"]), row["k"]) if row is not None else None
-
-
 def sample_rows(df: DataFrame, n: int = 50_000, key: str = "visitorid") -> DataFrame:
     """The fixed-size seeded sample used to cap the cost of the k scan."""
     return smallest_by_hash(df, n, "sample", key)
@@ -110,23 +98,16 @@ def stratified_split(
 ) -> DataFrame:
     """visitorid, label and split ('train'/'test') with equal class shares.
 
-    Within each class the rows with the smallest h('split', key) fill the
-    class's test quota.  The split is a per-row comparison with one (hash,
-    key) threshold per class, so no row moves between tasks.
+    Within each class the rows with the smallest h('split', key), ties by
+    key, fill the class's test quota.  Ranks come from :func:`bucketed_rank`,
+    so no task orders more than one hash bucket of rows.
     """
-    counts = class_counts(df, label)
-    quotas = test_quotas(counts, test_size)
-    h = _hash_col("split", key)
+    quotas = test_quotas(class_counts(df, label), test_size)
+    ranked = bucketed_rank(df.select(key, label), "split", [label], key)
     is_test = F.lit(False)
     for c, q in quotas.items():
-        thr = _threshold(df.where(F.col(label) == c), q, "split", key)
-        if thr is None:
-            continue
-        below = F.struct(h.alias("h"), F.col(key).alias("k")) <= F.struct(
-            F.lit(thr[0]).alias("h"), F.lit(thr[1]).cast(df.schema[key].dataType).alias("k")
-        )
-        is_test = is_test | ((F.col(label) == c) & below)
-    return df.select(
+        is_test = is_test | ((F.col(label) == c) & (F.col("rank") < q))
+    return ranked.select(
         key, label, F.when(is_test, F.lit("test")).otherwise(F.lit("train")).alias("split")
     )
 
