@@ -15,6 +15,8 @@ Steps, all distributed:
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,46 +28,166 @@ from clickscope.runtime import materialize
 
 DEFAULT_NEIGHBOURS = 5
 KNN_BROADCAST_MAX_ROWS = 2_000_000
+KNN_ROWS_PER_SLAB = 20_000
+
+
+def _knn_kernel():
+    """Blocked exact k-nearest search as a closure (shipped to workers by value).
+
+    ``search(q_ids, q_pts, r_ids, r_pts, r_mult, k, own_mult)`` returns, per
+    query, up to k (distance, vector) neighbour entries: first the query's own
+    extra copies (distance 0), then distinct reference vectors by distance,
+    each repeated by its multiplicity.
+    """
+    import numpy as _np
+
+    def search(q_ids, q_pts, r_ids, r_pts, r_mult, k, own_mult):
+        out = []
+        rr = (r_pts * r_pts).sum(axis=1) if len(r_pts) else _np.zeros(0)
+        for start in range(0, len(q_pts), 256):
+            xb = q_pts[start:start + 256]
+            if len(r_pts):
+                d2 = (xb * xb).sum(axis=1)[:, None] + rr[None, :] - 2.0 * (xb @ r_pts.T)
+                d2 = _np.clip(d2, 0.0, None)
+                d2[q_ids[start:start + 256][:, None] == r_ids[None, :]] = _np.inf
+            else:
+                d2 = _np.zeros((len(xb), 0))
+            take = min(k, d2.shape[1])
+            idx = _np.argsort(d2, axis=1, kind="stable")[:, :take] if take else _np.zeros((len(xb), 0), int)
+            for row, qi in enumerate(range(start, start + len(xb))):
+                entries = [(0.0, q_pts[qi])] * int(min(k, own_mult[qi] - 1))
+                for j in idx[row]:
+                    if len(entries) >= k or not _np.isfinite(d2[row, j]):
+                        break
+                    entries.extend([(float(_np.sqrt(d2[row, j])), r_pts[j])] * int(min(r_mult[j], k - len(entries))))
+                out.append(entries[:k])
+        return out
+
+    return search
 
 
 def nearest_neighbours(
     minority: DataFrame, k: int, vec: str = "pca", key: str = "_row",
-    broadcast_max_rows: int = KNN_BROADCAST_MAX_ROWS,
+    broadcast_max_rows: int = KNN_BROADCAST_MAX_ROWS, rows_per_slab: int = KNN_ROWS_PER_SLAB,
 ) -> DataFrame:
-    """(key, neighbours): the k nearest other rows' vectors, nearest first."""
-    spark = minority.sparkSession
-    n = minority.count()
-    if n > broadcast_max_rows:
-        raise ValueError(
-            f"{n} minority rows exceed the exact neighbour search bound of {broadcast_max_rows}"
-        )
-    local = minority.select(key, vec).toPandas()
-    pts = np.array(local[vec].tolist(), dtype=float)
-    keys = local[key].to_numpy()
-    shared = spark.sparkContext.broadcast((pts, keys))
-
-    def search(batches):
-        ref, ref_keys = shared.value
-        rr = (ref * ref).sum(axis=1)
-        for batch in batches:
-            x = np.array(batch[vec].tolist(), dtype=float)
-            own = batch[key].to_numpy()
-            out = []
-            for start in range(0, len(x), 256):
-                xb = x[start:start + 256]
-                d2 = (xb * xb).sum(axis=1)[:, None] + rr[None, :] - 2.0 * (xb @ ref.T)
-                d2[own[start:start + 256][:, None] == ref_keys[None, :]] = np.inf
-                idx = np.argsort(d2, axis=1, kind="stable")[:, :k]
-                out.extend(ref[i].tolist() for i in idx)
-            yield pd.DataFrame({key: own, "neighbours": out})
+    """(key, neighbours): the k nearest other rows' vectors, nearest first, exact.
 
+    Identical vectors are collapsed first (with their multiplicity).  When
+    the distinct vectors fit the broadcast bound they are broadcast and every
+    task searches its share of rows.  Otherwise the search is partitioned:
+    distinct vectors are cut into slabs by quantiles of the first coordinate,
+    each slab is searched on its own, and each point is then sent only to
+    the slabs whose first-coordinate range lies within its current k-th
+    distance -- a neighbour can be no closer than its first-coordinate gap --
+    so the result stays exact while every task holds at most a few slabs.
+    """
+    spark = minority.sparkSession
+    search = _knn_kernel()
+    distinct = materialize(
+        minority.groupBy(vec).agg(F.count(F.lit(1)).alias("_mult"))
+        .withColumn("_vid", F.monotonically_increasing_id())
+    )
+    n_distinct = distinct.count()
     tasks = max(1, spark.sparkContext.defaultParallelism)
-    return (
-        minority.select(key, vec)
-        .repartition(tasks)
-        .mapInPandas(search, f"{key} {minority.schema[key].dataType.simpleString()}, "
-                     f"neighbours array<array<double>>")
+    out_schema = "_vid bigint, _cand array<struct<d:double,v:array<double>>>"
+
+    if n_distinct <= broadcast_max_rows:
+        local = distinct.select("_vid", vec, "_mult").toPandas()
+        shared = spark.sparkContext.broadcast((
+            local["_vid"].to_numpy(),
+            np.array(local[vec].tolist(), dtype=float).reshape(len(local), -1),
+            local["_mult"].to_numpy(),
+        ))
+
+        def by_broadcast(batches):
+            r_ids, r_pts, r_mult = shared.value
+            for batch in batches:
+                q_pts = np.array(batch[vec].tolist(), dtype=float).reshape(len(batch), -1)
+                res = search(batch["_vid"].to_numpy(), q_pts, r_ids, r_pts, r_mult, k, batch["_mult"].to_numpy())
+                yield pd.DataFrame({"_vid": batch["_vid"], "_cand": [[{"d": d, "v": list(v)} for d, v in e] for e in res]})
+
+        cands = distinct.select("_vid", vec, "_mult").repartition(tasks).mapInPandas(by_broadcast, out_schema)
+    else:
+        cands = _slab_search(distinct, k, vec, rows_per_slab, search, out_schema)
+
+    neighbours = materialize(cands).select("_vid", F.transform("_cand", lambda e: e["v"]).alias("neighbours"))
+    per_vector = distinct.join(neighbours, "_vid").select(vec, "neighbours")
+    return minority.select(key, vec).join(per_vector, vec).select(key, "neighbours")
+
+
+def _slab_search(distinct: DataFrame, k: int, vec: str, rows_per_slab: int, search, out_schema: str) -> DataFrame:
+    """Exact k-nearest search over slabs of the first coordinate (see nearest_neighbours)."""
+    from pyspark.ml.feature import Bucketizer
+
+    n = distinct.count()
+    slabs = max(1, math.ceil(n / rows_per_slab))
+    x0 = F.col(vec)[0]
+    cuts = distinct.agg(
+        F.percentile_approx(x0, F.array(*[F.lit(i / slabs) for i in range(1, slabs)]), 10_000)
+    ).first()[0] if slabs > 1 else []
+    splits = [-float("inf"), *sorted(set(float(c) for c in cuts)), float("inf")]
+
+    def slab_of(df: DataFrame, col: str, out: str) -> DataFrame:
+        return Bucketizer(splits=splits, inputCol=col, outputCol=out).transform(df)
+
+    pts = materialize(slab_of(distinct.withColumn("_x0", x0), "_x0", "_slab"))
+
+    def local_search(frame):
+        q = np.array(frame[vec].tolist(), dtype=float).reshape(len(frame), -1)
+        ids, mult = frame["_vid"].to_numpy(), frame["_mult"].to_numpy()
+        res = search(ids, q, ids, q, mult, k, mult)
+        radius = [e[-1][0] if len(e) >= k else float("inf") for e in res]
+        return pd.DataFrame({
+            "_vid": ids, "_radius": radius,
+            "_cand": [[{"d": d, "v": list(v)} for d, v in e] for e in res],
+        })
+
+    local = materialize(
+        pts.groupBy("_slab").applyInPandas(
+            local_search, "_vid bigint, _radius double, _cand array<struct<d:double,v:array<double>>>"
+        )
     )
+    # Each point re-queries only the slabs that its current radius reaches.
+    reach = pts.join(local.select(F.col("_vid").alias("_qid"), "_radius"), F.col("_vid") == F.col("_qid")).drop("_qid")
+    reach = reach.withColumns({
+        "_lo": F.when(F.col("_radius") < float("inf"), F.col("_x0") - F.col("_radius")).otherwise(float("-inf")),
+        "_hi": F.when(F.col("_radius") < float("inf"), F.col("_x0") + F.col("_radius")).otherwise(float("inf")),
+    })
+    reach = slab_of(slab_of(reach, "_lo", "_slab_lo"), "_hi", "_slab_hi")
+    queries = reach.select(
+        "_vid", vec, "_mult",
+        F.explode(F.sequence(F.col("_slab_lo").cast("int"), F.col("_slab_hi").cast("int"))).alias("_target"),
+        "_slab",
+    ).where(F.col("_target") != F.col("_slab").cast("int"))
+    refs = pts.select(
+        F.col("_vid").alias("_rid"), F.col(vec).alias("_rvec"), F.col("_mult").alias("_rmult"),
+        F.col("_slab").cast("int").alias("_target"),
+    )
+
+    def remote_search(q_frame, r_frame):
+        if len(q_frame) == 0:
+            return pd.DataFrame({"_vid": [], "_cand": []})
+        q = np.array(q_frame[vec].tolist(), dtype=float).reshape(len(q_frame), -1)
+        r = (
+            np.array(r_frame["_rvec"].tolist(), dtype=float).reshape(len(r_frame), q.shape[1])
+            if len(r_frame) else np.zeros((0, q.shape[1]))
+        )
+        no_copies = np.ones(len(q_frame), dtype=int)
+        res = search(
+            q_frame["_vid"].to_numpy(), q, r_frame["_rid"].to_numpy(), r, r_frame["_rmult"].to_numpy(),
+            k, no_copies,
+        )
+        return pd.DataFrame({"_vid": q_frame["_vid"], "_cand": [[{"d": d, "v": list(v)} for d, v in e] for e in res]})
+
+    remote = queries.groupBy("_target").cogroup(refs.groupBy("_target")).applyInPandas(remote_search, out_schema)
+    both = local.select("_vid", "_cand").unionByName(remote)
+
+    def merge(frame):
+        entries = [e for lst in frame["_cand"] for e in lst]
+        entries.sort(key=lambda e: e["d"])
+        return pd.DataFrame({"_vid": [frame["_vid"].iloc[0]], "_cand": [entries[:k]]})
+
+    return both.groupBy("_vid").applyInPandas(merge, out_schema)
 
 
 def smote(

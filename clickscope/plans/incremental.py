@@ -65,6 +65,23 @@ class BatchLog:
         fs, jvm = self._fs()
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_applied/{batch_id}"), True).close()
 
+    def note(self, batch_id: int, name: str, value) -> None:
+        """Record a small value for a batch as an empty file named after it (no Spark job)."""
+        fs, jvm = self._fs()
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_notes/{batch_id}/{name}={value}")
+        fs.create(path, True).close()
+
+    def read_note(self, batch_id: int, name: str):
+        fs, jvm = self._fs()
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_notes/{batch_id}")
+        if not fs.exists(folder):
+            return None
+        for status in fs.listStatus(folder):
+            key, _, value = status.getPath().getName().partition("=")
+            if key == name:
+                return None if value == "None" else int(value)
+        return None
+
 
 class FeatureStore:
     """A stored, batch-idempotent visitor feature table (see module docs)."""
@@ -105,15 +122,6 @@ class FeatureStore:
             return self.spark.createDataFrame([], _feature_schema())
         return self.spark.read.schema(_feature_schema()).parquet(f"{self.root}/features/{done[-1]}")
 
-    def _null_visitor_max(self, new_rows: DataFrame):
-        done = self.log.applied()
-        prev = None
-        if done:
-            prev = self.spark.read.parquet(f"{self.root}/null_max/{done[-1]}").first()["m"]
-        cur = new_rows.where(F.col("visitorid").isNull()).agg(F.max("timestamp")).first()[0]
-        known = [v for v in (prev, cur) if v is not None]
-        return max(known) if known else None
-
     def table(self) -> DataFrame:
         """The current feature table (visitorid, 26 features, purchased)."""
         return self._stored().select(*FEATURE_TABLE_COLUMNS)
@@ -145,24 +153,37 @@ class FeatureStore:
         # History rows are distinct already, so only bot removal is needed.
         bots = cleaning.bot_visitor_ids(their_rows, self.bot_thresh)
         clean = cleaning.type_events(cleaning.remove_bots(their_rows, bots))
-        fresh_feats = features.user_features(
-            clean, self.gap, anchor_ms=F.lit(0).cast("bigint"), keep_last_time=True
+        fresh_feats = materialize(
+            features.user_features(clean, self.gap, anchor_ms=F.lit(0).cast("bigint"), keep_last_time=True)
         )
         kept = self._stored().join(touched, "visitorid", "left_anti")
-        merged = materialize(kept.unionByName(fresh_feats.select(*kept.columns)))
 
         # The anchor is the latest clean time: human visitors' latest times
         # (bots are gone from the table) and rows without a visitor, which
-        # never become bots, so their maximum only grows.
-        null_max = self._null_visitor_max(new_rows)
-        table_max = merged.agg(F.max("last_t")).first()[0]
-        known = [v for v in (table_max, null_max) if v is not None]
+        # never become bots, so their maximum only grows.  One job finds both.
+        maxima = (
+            kept.select(F.col("last_t").alias("m"), F.lit(0).alias("kind"))
+            .unionByName(fresh_feats.select(F.col("last_t").alias("m"), F.lit(0).alias("kind")))
+            .unionByName(
+                new_rows.where(F.col("visitorid").isNull()).select(
+                    F.col("timestamp").alias("m"), F.lit(1).alias("kind")
+                )
+            )
+            .groupBy("kind")
+            .agg(F.max("m").alias("m"))
+            .collect()
+        )
+        found = {int(r["kind"]): r["m"] for r in maxima}
+        done = self.log.applied()
+        previous = self.log.read_note(done[-1], "null_max") if done else None
+        null_max = max([v for v in (previous, found.get(1)) if v is not None], default=None)
+        known = [v for v in (found.get(0), null_max) if v is not None]
         anchor = F.lit(max(known) if known else None).cast("bigint")
-        table = merged.withColumn("recency_days", features.recency_from(anchor, F.col("last_t")))
-        table.write.mode("overwrite").parquet(f"{self.root}/features/{batch_id}")
-        self.spark.createDataFrame([(null_max,)], "m bigint").write.mode("overwrite").parquet(
-            f"{self.root}/null_max/{batch_id}"
+        table = kept.unionByName(fresh_feats.select(*kept.columns)).withColumn(
+            "recency_days", features.recency_from(anchor, F.col("last_t"))
         )
+        table.write.mode("overwrite").parquet(f"{self.root}/features/{batch_id}")
+        self.log.note(batch_id, "null_max", null_max)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             all_rows.coalesce(max(1, self.spark.sparkContext.defaultParallelism)).write.mode(
                 "overwrite"
