@@ -133,8 +133,9 @@ def cluster_statistics(df: DataFrame, vec: str = "pca", cluster: str = "cluster"
     return per.withColumnRenamed("_cl", "cluster")
 
 
-def _collect_stats(stats: DataFrame):
-    rows = stats.orderBy("cluster").collect()
+def _collect_stats(stats):
+    """Per-cluster rows (one per cluster) as arrays; accepts a DataFrame or collected rows."""
+    rows = stats.orderBy("cluster").collect() if isinstance(stats, DataFrame) else list(stats)
     n = np.array([r["n"] for r in rows], dtype=float)
     c = np.array([r["centroid"] for r in rows], dtype=float) if rows else np.zeros((0, 0))
     return rows, n, c
@@ -149,7 +150,7 @@ def cluster_inertia(df: DataFrame, vec: str = "pca", cluster: str = "cluster") -
     )
 
 
-def davies_bouldin_value(stats: DataFrame):
+def davies_bouldin_value(stats):
     rows, n, c = _collect_stats(stats)
     k = len(rows)
     if k < 2:
@@ -167,7 +168,7 @@ def davies_bouldin_value(stats: DataFrame):
     return float(np.mean(worst))
 
 
-def calinski_harabasz_value(stats: DataFrame):
+def calinski_harabasz_value(stats):
     rows, n, c = _collect_stats(stats)
     k = len(rows)
     total = n.sum()
@@ -274,15 +275,18 @@ def kmeans_scan(
     s_rows = silhouette_sample(sample, silhouette_size, key)
     usable = [k for k in ks if k < n]
     fits = fit_kmeans_many(sample, usable, restarts, seed, vec) if usable else {}
-    out = []
-    for k in usable:
-        result = fits[k]
-        assign = result.assign_column(vec).cast("int").alias("cluster")
+
+    def metrics(k):
+        assign = fits[k].assign_column(vec).cast("int").alias("cluster")
         labelled = sample.select(key, vec, assign)
-        stats = cluster_statistics(labelled, vec, "cluster")
-        inertia = float(stats.agg(F.sum("sse")).first()[0])
+        # One row per cluster: collected once, all three metrics derive from it.
+        rows = cluster_statistics(labelled, vec, "cluster").orderBy("cluster").collect()
+        inertia = float(sum(r["sse"] for r in rows))
         sil = silhouette(labelled, vec, "cluster", sample=s_rows.select(key, vec, assign)).first()[0]
-        out.append((int(k), inertia, sil, davies_bouldin_value(stats), calinski_harabasz_value(stats)))
+        return (int(k), inertia, sil, davies_bouldin_value(rows), calinski_harabasz_value(rows))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(usable)))) as pool:
+        out = list(pool.map(metrics, usable))
     return sample.sparkSession.createDataFrame(
         out, "k int, inertia double, silhouette double, db double, ch double"
     )

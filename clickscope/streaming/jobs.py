@@ -314,9 +314,9 @@ def run_session_windows(
             F.col("timestamp").alias("start_t"),
             F.col("timestamp").alias("end_t"),
             F.lit(1).cast("bigint").alias("events"),
-            (F.col("event") == "view").cast("bigint").alias("views"),
-            (F.col("event") == "addtocart").cast("bigint").alias("carts"),
-            (F.col("event") == "transaction").cast("bigint").alias("transactions"),
+            F.col("event").eqNullSafe("view").cast("bigint").alias("views"),
+            F.col("event").eqNullSafe("addtocart").cast("bigint").alias("carts"),
+            F.col("event").eqNullSafe("transaction").cast("bigint").alias("transactions"),
         )
         touched = pieces.select("visitorid").distinct()
         current = table.current()
