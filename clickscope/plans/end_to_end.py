@@ -23,22 +23,22 @@ class RunOutputs:
 
 def run_pipeline(
     spark: SparkSession, base_dir: str, output_dir: str | None = None,
-    budget=prediction.DEFAULT_BUDGET,
+    budget=prediction.DEFAULT_BUDGET, leak_free: bool = False,
 ) -> RunOutputs:
     """Clean, featurize, diagnose, reduce, segment and compare the models.
 
     The feature table and PCA vectors are checkpointed once and shared by
     every later step.  Segments and the results table are written as CSV
     under ``output_dir`` (a fresh folder below the checkpoint folder if not
-    given).
+    given).  ``leak_free`` builds the model inputs from non-purchase rows.
     """
     out = output_dir or work_path(spark, "run")
-    reduced = reduce_visitors(spark, base_dir)
+    reduced = reduce_visitors(spark, base_dir, leak_free=leak_free)
     model_inputs = features.model_features(reduced.features)
     validation = diagnostics.validate_features(model_inputs)
     high = diagnostics.high_correlations(diagnostics.correlation_matrix(model_inputs))
     seg = segment_visitors(reduced.features, reduced.projected, f"{out}/segments")
-    pred = prediction.predict_conversion(spark, base_dir, budget, f"{out}/results")
+    pred = prediction.predict_conversion(spark, base_dir, budget, f"{out}/results", reduced=reduced)
     return RunOutputs(pred.results, validation, high, seg, pred)
 
 

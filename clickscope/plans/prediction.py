@@ -38,8 +38,11 @@ class Prepared:
     test: DataFrame  # row_key, features, label
 
 
-def prepare(spark: SparkSession, base_dir: str, negatives: int = NEGATIVES_KEPT) -> Prepared:
-    red = reduce_visitors(spark, base_dir)
+def prepare(
+    spark: SparkSession, base_dir: str, negatives: int = NEGATIVES_KEPT, reduced=None
+) -> Prepared:
+    """Downsample, split and oversample; ``reduced`` reuses an earlier reduction."""
+    red = reduced if reduced is not None else reduce_visitors(spark, base_dir)
     down = materialize(sampling.downsample_negatives(red.projected, negatives))
     split = materialize(sampling.stratified_split(down))
     balance = materialize(sampling.class_balance(split))
@@ -238,10 +241,14 @@ class Prediction:
 
 def predict_conversion(
     spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET,
-    output_dir: str | None = None,
+    output_dir: str | None = None, reduced=None,
 ) -> Prediction:
-    """Prepare, tune, fit, evaluate and compare the four models; write the results table."""
-    t = tune(prepare(spark, base_dir), budget)
+    """Prepare, tune, fit, evaluate and compare the four models; write the results table.
+
+    ``reduced`` (from :func:`reduce_visitors`) reuses checkpointed features and
+    PCA vectors instead of recomputing them from the raw log.
+    """
+    t = tune(prepare(spark, base_dir, reduced=reduced), budget)
     specs = model_specs(t, budget)
     scored = materialize(_score_all(t, budget))
     cv_rows = models.cross_val_auc(t.prepared.train, specs, budget.cv_folds, budget)

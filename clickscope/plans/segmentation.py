@@ -30,9 +30,23 @@ class Reduced:
     pca: reduction.PCAModel
 
 
-def reduce_visitors(spark: SparkSession, base_dir: str) -> Reduced:
-    feats = user_feature_table(spark, base_dir)
-    projected, scaler, model = reduction.reduce_dimensions(features.model_features(feats))
+def reduce_visitors(spark: SparkSession, base_dir: str, leak_free: bool = False) -> Reduced:
+    """Feature table plus standardized PCA vectors of the 23 model inputs.
+
+    By default the inputs are those of the feature table, three of which
+    encode the purchase (so model scores are inflated); ``leak_free`` builds
+    them from each visitor's non-purchase rows instead.
+    """
+    from clickscope.plans.events import clean_table
+
+    if leak_free:
+        clean = clean_table(spark, base_dir)
+        feats = materialize(features.user_features(clean))
+        inputs = materialize(features.leak_free_features(clean))
+    else:
+        feats = user_feature_table(spark, base_dir)
+        inputs = features.model_features(feats)
+    projected, scaler, model = reduction.reduce_dimensions(inputs)
     return Reduced(feats, materialize(projected), scaler, model)
 
 
