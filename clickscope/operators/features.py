@@ -407,6 +407,16 @@ full_feat AS (SELECT vid AS visitorid, lab_purchased, """
 SELECT visitorid, {_MODEL_INPUT_LIST}, CAST(lab_purchased AS INTEGER) AS purchased FROM full_feat"""
 )
 
+TIME_COLUMNS_SQL = _CLEAN_MS + """
+SELECT epoch_ms(timestamp) AS timestamp, visitorid, event, itemid, transactionid,
+  CAST(epoch_ms(timestamp) AS DATE) AS date,
+  CAST((timestamp // 3600000) % 24 AS INTEGER) AS hour,
+  CAST(((timestamp // 86400000) + 3) % 7 AS INTEGER) AS weekday,
+  CAST(coalesce(((timestamp // 86400000) + 3) % 7 >= 5, false) AS INTEGER) AS is_weekend,
+  CASE event WHEN 'view' THEN 1 WHEN 'addtocart' THEN 2 WHEN 'transaction' THEN 3 END AS funnel
+FROM clean
+"""
+
 SESSIONIZE_SQL = _CLEAN_MS + """
 SELECT epoch_ms(timestamp) AS timestamp, visitorid, event, itemid, transactionid,
   CASE WHEN timestamp IS NOT NULL THEN epoch_ms(prev_t) END AS prev_timestamp,

@@ -143,3 +143,8 @@ def approx_top_items(spark: SparkSession, base_dir: str) -> DataFrame:
     from clickscope.operators import approx
 
     return approx.approx_top_items(clean_table(spark, base_dir))
+
+
+def time_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean events with UTC hour, weekday (Monday = 0), weekend flag and funnel step."""
+    return features.add_time_columns(clean_events(spark, base_dir))

@@ -78,7 +78,9 @@ def _read_typed(
     if fmt == "csv":
         # The header fixes the order, so the schema lists fields in that order.
         return (
-            spark.read.options(**options)
+            spark.read.option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .options(**options)
             .option("header", True)
             .option("enforceSchema", False)
             .schema(schema)
