@@ -70,6 +70,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/clickscope/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and return it as read from there.
+
+    Cuts the lineage like a checkpoint, but compressed and by column, so later
+    steps read only the columns that they use.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 BROADCAST_MAX_ROWS = 100_000
 
 
