@@ -181,7 +181,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     visits = visits.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     visits = visits.select("id", "group", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
 
-    met = visits.join(docs, F.col("id") == F.col("doc_id")).select("group", "a", "b", "id", "text")
+    # Both sides grow with the corpus, so neither is ever broadcast.
+    met = visits.hint("merge").join(docs, F.col("id") == F.col("doc_id")).select("group", "a", "b", "id", "text")
     links = met.groupBy("group", "a", "b").applyInArrow(_link_group, f"u {kind}, v {kind}")
     components = connected_components(links)
 
