@@ -17,6 +17,7 @@ raises ``ValueError``.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -230,14 +231,24 @@ def _tag_batches(batches: Iterator[pa.RecordBatch], model: SpanModel) -> Iterato
             )
 
 
+def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches)
+    if len(rows):
+        model = fit_spans(rows["text"].combine_chunks(), rows["toxic"].to_numpy() == 1)
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+
 def fit_toxicity(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> SpanModel:
     """Fit to at most ``max_rows`` rows (``doc_id``, ``text``, ``toxic``), chosen by a hash.
 
-    The rows are fitted on the driver; rows without a label are left out.
+    One task fits them and the driver gets the weights alone.  Rows without a
+    label are left out.
     """
     sample = labelled.where("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = sample.select("text", "toxic").toArrow()
-    return fit_spans(rows["text"].combine_chunks(), rows["toxic"].to_numpy() == 1)
+    fitted = sample.select("text", "toxic").coalesce(1).mapInArrow(_fit_batches, "model binary").first()
+    if fitted is None:
+        raise ValueError("training texts of both labels are needed")
+    return pickle.loads(fitted["model"])
 
 
 def score_toxicity(docs: DataFrame, model: SpanModel) -> DataFrame:
