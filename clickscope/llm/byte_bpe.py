@@ -41,7 +41,9 @@ _WHITE_SPACE = [
 _CONTRACTIONS = [b"s", b"t", b"re", b"ve", b"m", b"ll", b"d"]
 _NO_PAIR = np.int64(2**62)
 #: Distinct pieces that a Python worker remembers before it starts afresh.
-CACHED_PIECES = 2_000_000
+CACHED_PIECES = 500_000
+#: Token ids whose bytes are gathered in one go.
+DECODED_AT_ONCE = 500_000
 
 
 @cache
@@ -246,10 +248,14 @@ class Vocabulary:
         """The bytes of each list of token ids; a null list is empty."""
         ids = ids.fill_null([])
         flat = ids.flatten().to_numpy(zero_copy_only=False)
-        sizes = self.sizes[flat]
-        data = self.token_bytes[_ragged(self.token_starts[flat], sizes)]
         lengths = ids.value_lengths().to_numpy(zero_copy_only=False)
-        upto = np.concatenate([[0], np.cumsum(sizes)])
+        parts = []
+        for k in range(0, len(flat), DECODED_AT_ONCE):
+            part = flat[k : k + DECODED_AT_ONCE]
+            parts.append(self.token_bytes[_ragged(self.token_starts[part], self.sizes[part])])
+        data = np.concatenate([np.empty(0, np.uint8), *parts])
+        upto = np.zeros(len(flat) + 1, np.int64)
+        np.cumsum(self.sizes[flat], out=upto[1:])
         offsets = upto[np.concatenate([[0], np.cumsum(lengths)])].astype(np.int32)
         return pa.BinaryArray.from_buffers(
             pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
