@@ -28,6 +28,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,31 +79,41 @@ def _suffix_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for row, spans in chunks(batch.column(1)):
             texts, suffix, first, last = sampled_suffixes(spans)
             zone = spans.hashes(first, last + LENGTH) + (suffix - first).astype(np.uint64)
-            begins = spans.offsets[texts]
+            place = (first - spans.offsets[texts]) << 8 | last - first
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(spans.hashes(suffix, suffix + _SEED).view(np.int64)),
                     pa.array(mix(zone).view(np.int64)),
                     batch.column(0).take(pa.array(row + texts)),
-                    pa.array((first - begins).astype(np.int32)),
-                    pa.array((last - begins).astype(np.int32)),
+                    pa.array(place),
                 ],
-                names=["seed", "zone", "key", "first", "last"],
+                names=["seed", "zone", "key", "place"],
             )
 
 
+def _packed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text by itself; texts are what the joins below move most of."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        packed = pa.array([pack((t.as_py() or "").encode()) for t in batch.column("text")], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("doc_id"), packed], names=["key", "doc_id", "packed"])
+
+
 def _zone_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the zones out of their texts (columns ``text`` and ``zones``)."""
+    """Cut the zones out of their texts."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         zones = batch.column("zones")
         flat, counts = zones.flatten(), zones.value_lengths().to_numpy(zero_copy_only=False)
-        first, last = (flat.field(k).to_numpy(zero_copy_only=False) for k in ("first", "last"))
-        texts = np.repeat(np.arange(len(batch)), counts).tolist()
-        data = [t.as_py().encode() for t in batch.column("text")]
-        cut = [data[t][a : b + LENGTH] for t, a, b in zip(texts, first.tolist(), last.tolist())]
+        place = flat.field("place").to_numpy()
+        first, stop = place >> 8, (place >> 8) + (place & 0xFF) + LENGTH
+        cut, at = [], np.cumsum(counts) - counts
+        for packed, k, n in zip(batch.column("packed"), at.tolist(), counts.tolist()):
+            data = unpack(packed.as_py())
+            cut.extend(data[a:b] for a, b in zip(first[k : k + n].tolist(), stop[k : k + n].tolist()))
+        keys = batch.column("key").take(pa.array(np.repeat(np.arange(len(batch)), counts)))
         yield pa.RecordBatch.from_arrays(
-            [flat.field("seed"), batch.column("key").take(pa.array(texts, pa.int64())), flat.field("first"), pa.array(cut, pa.binary())],
-            names=["seed", "key", "first", "bytes"],
+            [flat.field("seed"), keys, pa.array(first), pa.array(cut, pa.binary())], names=["seed", "key", "first", "bytes"]
         )
 
 
@@ -121,13 +132,9 @@ def _equal_strings(zones: pa.Table) -> pa.RecordBatch:
     runs = np.flatnonzero(np.append(True, (np.diff(hit) > 1) | (np.diff(zone[hit]) > 0))[: len(hit)])
     stops = np.append(runs[1:], len(hit))[: len(runs)] - 1
     offset = zones["first"].to_numpy()[zone[hit[runs]]] + within[hit[runs]]
+    keys = zones["key"].combine_chunks().take(pa.array(zone[hit[runs]]))
     return pa.RecordBatch.from_arrays(
-        [
-            zones["key"].combine_chunks().take(pa.array(zone[hit[runs]])),
-            pa.array(offset.astype(np.int32)),
-            pa.array((offset + hit[stops] - hit[runs]).astype(np.int32)),
-        ],
-        names=["key", "first", "last"],
+        [keys, pa.array(offset << 8 | hit[stops] - hit[runs])], names=["key", "place"]
     )
 
 
@@ -151,19 +158,22 @@ def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _repeats(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Runs of repeated 200-byte strings: ``key``, and ``first`` and ``last`` start."""
-    zones = suffixes.groupBy("seed", "zone").agg(
-        F.count("*").alias("times"), F.min(F.struct("key", "first", "last")).alias("one")
-    )
-    zones = stored(zones, "suffix-zones")
-    whole = suffixes.join(zones.where("times > 1").select("seed", "zone"), ["seed", "zone"])
-    differ = zones.groupBy("seed").agg(F.min("zone").alias("a"), F.max("zone").alias("b")).where("a <> b")
-    partly = zones.join(differ.select("seed"), "seed").select("seed", "one.*")
-    partly = partly.groupBy("key").agg(F.collect_list(F.struct("seed", "first", "last")).alias("zones"))
-    cut = texts.join(partly, "key").select("key", "text", "zones")
-    cut = cut.mapInArrow(_zone_batches, "seed long, key long, first int, bytes binary")
-    edges = cut.repartition("seed").sortWithinPartitions("seed").mapInArrow(_scan_batches, "key long, first int, last int")
-    return whole.select("key", "first", "last").unionByName(edges)
+    """Runs of repeated 200-byte strings: ``key`` and ``place``."""
+    zones = suffixes.groupBy("zone").agg(F.count("*").alias("times"), F.min(F.struct("seed", "key", "place")).alias("one"))
+    whole = suffixes.join(zones.where("times > 1").select("zone"), "zone").select("key", "place")
+
+    by_seed = zones.select("one.*").repartition("seed")
+    several = by_seed.groupBy("seed").agg(F.count("*").alias("zones")).where("zones > 1").select("seed")
+    partly = by_seed.join(several, "seed").groupBy("key").agg(F.collect_list(F.struct("seed", "place")).alias("zones"))
+    cut = texts.join(partly, "key").mapInArrow(_zone_batches, "seed long, key long, first long, bytes binary")
+    edges = cut.repartition("seed").sortWithinPartitions("seed").mapInArrow(_scan_batches, "key long, place long")
+    return whole.unionByName(edges)
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    keyed = docs.select(_key().alias("key"), "doc_id", "text")
+    return keyed.mapInArrow(_packed_batches, f"key long, doc_id {kind}, packed binary")
 
 
 @dataclass
@@ -182,14 +192,14 @@ class SuffixIndexes:
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch (``doc_id``, ``text``) and find the repeats that it brings.
 
-        Returns ``key``, a hash of ``doc_id`` and ``text``, with ``first`` and ``last``,
-        the byte offsets where a run of repeated 200-byte strings starts and ends,
-        for texts of this batch and for earlier ones that it repeats.
+        Returns runs of repeated 200-byte strings, in texts of this batch and in
+        earlier ones that it repeats: ``key``, a hash of ``doc_id`` and ``text``, and
+        ``place``, the byte where the first string starts times 256, plus the number
+        of strings that follow it.
         """
-        texts = docs.select(_key().alias("key"), "text")
-        new = stored(
-            texts.mapInArrow(_suffix_batches, "seed long, zone long, key long, first int, last int"), "suffixes"
-        )
+        texts = _packed(docs)
+        keyed = docs.select(_key().alias("key"), "text")
+        new = stored(keyed.mapInArrow(_suffix_batches, "seed long, zone long, key long, place long"), "suffixes")
         suffixes, all_texts = new, texts
         for level in self.levels:
             met = level.suffixes.join(new.select("seed").distinct(), "seed", "left_semi")
@@ -208,15 +218,17 @@ class SuffixIndexes:
 
 
 def _removal_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         removed, kept, sizes = [], [], []
-        for text, runs in zip(batch.column("text"), batch.column("runs")):
-            data, spans = (text.as_py() or "").encode(), []
-            for run in sorted((r["first"], r["last"] + LENGTH) for r in runs.as_py() or ()):
-                if spans and run[0] <= spans[-1][1]:
-                    spans[-1][1] = max(run[1], spans[-1][1])
+        for packed, places in zip(batch.column("packed"), batch.column("places")):
+            data, spans = unpack(packed.as_py()), []
+            for place in sorted(places.as_py() or ()):
+                start, end = place >> 8, (place >> 8) + (place & 0xFF) + LENGTH
+                if spans and start <= spans[-1][1]:
+                    spans[-1][1] = max(end, spans[-1][1])
                 else:
-                    spans.append(list(run))
+                    spans.append([start, end])
             borders = [0, *(x for span in spans for x in span), len(data)]
             kept.append(b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2])))
             removed.append([{"start": a, "end": b} for a, b in spans])
@@ -236,9 +248,8 @@ def remove_repeats(docs: DataFrame, earlier: tuple[DataFrame, ...] = ()) -> Data
     """
     indexes = SuffixIndexes()
     runs = reduce(DataFrame.unionByName, [indexes.add(batch) for batch in (*earlier, docs)])
-    runs = runs.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    runs = runs.groupBy("key").agg(F.collect_list("place").alias("places"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    judged = docs.select(_key().alias("key"), "doc_id", "text").join(runs, "key", "left")
-    return judged.select("doc_id", "text", "runs").mapInArrow(
+    return _packed(docs).join(runs, "key", "left").mapInArrow(
         _removal_batches, f"doc_id {kind}, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
     )
