@@ -170,7 +170,8 @@ def _repeats(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
     return whole.unionByName(edges)
 
 
-def _packed(docs: DataFrame) -> DataFrame:
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and the compressed text."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select(_key().alias("key"), "doc_id", "text")
     return keyed.mapInArrow(_packed_batches, f"key long, doc_id {kind}, packed binary")
@@ -189,15 +190,18 @@ class SuffixIndexes:
     def __init__(self) -> None:
         self.levels: list[_Level] = []
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, texts: DataFrame | None = None) -> DataFrame:
         """Index a batch (``doc_id``, ``text``) and find the repeats that it brings.
 
+        ``texts`` are the batch's packed texts, if the caller needs them too: Spark
+        then moves them once.
+
         Returns runs of repeated 200-byte strings, in texts of this batch and in
         earlier ones that it repeats: ``key``, a hash of ``doc_id`` and ``text``, and
         ``place``, the byte where the first string starts times 256, plus the number
         of strings that follow it.
         """
-        texts = _packed(docs)
+        texts = texts or packed_texts(docs)
         keyed = docs.select(_key().alias("key"), "text")
         new = stored(keyed.mapInArrow(_suffix_batches, "seed long, zone long, key long, place long"), "suffixes")
         suffixes, all_texts = new, texts
@@ -247,9 +251,10 @@ def remove_repeats(docs: DataFrame, earlier: tuple[DataFrame, ...] = ()) -> Data
     bytes) and ``kept`` (the remaining bytes).
     """
     indexes = SuffixIndexes()
-    runs = reduce(DataFrame.unionByName, [indexes.add(batch) for batch in (*earlier, docs)])
+    texts = packed_texts(docs)
+    runs = reduce(DataFrame.unionByName, [*map(indexes.add, earlier), indexes.add(docs, texts)])
     runs = runs.groupBy("key").agg(F.collect_list("place").alias("places"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return _packed(docs).join(runs, "key", "left").mapInArrow(
+    return texts.join(runs, "key", "left").mapInArrow(
         _removal_batches, f"doc_id {kind}, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
     )
