@@ -288,6 +288,8 @@ class ByteBpe:
             return _vocabulary(sent.value).decode(ids)
 
         self._encode, self._decode = encode, decode
+        #: For functions that run on the executors: gives the vocabulary there.
+        self.vocabulary = lambda: _vocabulary(sent.value)
 
     def encode(self, text: Column | str) -> Column:
         """Token ids of a string column."""

@@ -5,7 +5,7 @@ and packed best-fit-decreasing: from the longest piece to the shortest, each
 goes to the fullest sequence that still has room for it.  A segment tree over
 the possible free spaces finds that sequence in logarithmic time.
 
-Each task packs its own documents, some million tokens at a time, so memory is
+Each task packs its own documents, some million bytes at a time, so memory is
 bounded and nothing is shuffled; only the last few sequences of a round are less
 than full.
 
@@ -15,18 +15,19 @@ Repeated documents are packed as often as they come.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from clickscope.llm.byte_bpe import ByteBpe
+from clickscope.llm.byte_bpe import ByteBpe, Vocabulary
+from clickscope.llm.bytespans import chunks
 
 SEQUENCE_TOKENS = 2048
-#: Tokens that are packed together; at 4 bytes each.
-ROUND_TOKENS = 4_000_000
+#: Bytes of text that are tokenized and packed together.
+ROUND_BYTES = 4_000_000
 
 SCHEMA = """
     sequence_id long, ids binary, position_ids binary, cu_seqlens array<int>,
@@ -126,20 +127,16 @@ def pack(doc_ids: pa.Array, ids: pa.ListArray, size: int, padding: int, first_id
     )
 
 
-def _pack_batches(batches: Iterator[pa.RecordBatch], size: int, padding: int) -> Iterator[pa.RecordBatch]:
+def _pack_batches(
+    batches: Iterator[pa.RecordBatch], vocabulary: Callable[[], Vocabulary], size: int, padding: int
+) -> Iterator[pa.RecordBatch]:
     next_id = TaskContext.get().partitionId() << 33
     for batch in batches:
-        upto = np.cumsum(batch.column(1).value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        row = 0
-        while row < len(batch):
-            done = upto[row - 1] if row else 0
-            stop = max(int(np.searchsorted(upto, done + ROUND_TOKENS, "right")), row + 1)
-            part = batch.slice(row, stop - row)
-            packed = pack(part.column(0), part.column(1), size, padding, next_id)
-            next_id, row = next_id + len(packed), stop
-            # A few sequences at a time, so that the reader's memory stays small too.
-            for k in range(0, len(packed), 1000):
-                yield packed.slice(k, 1000)
+        for row, spans in chunks(batch.column(1), size=ROUND_BYTES):
+            part = batch.slice(row, len(spans.offsets) - 1)
+            packed = pack(part.column(0), vocabulary().encode(part.column(1)), size, padding, next_id)
+            next_id += len(packed)
+            yield packed
 
 
 def pack_documents(docs: DataFrame, bpe: ByteBpe, size: int = SEQUENCE_TOKENS, padding: int = 50256) -> DataFrame:
@@ -151,5 +148,7 @@ def pack_documents(docs: DataFrame, bpe: ByteBpe, size: int = SEQUENCE_TOKENS, p
     ``doc_ids`` and ``doc_offsets`` say which tokens of which document a piece holds.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    tokens = docs.select("doc_id", bpe.encode("text").alias("ids"))
-    return tokens.mapInArrow(lambda batches: _pack_batches(batches, size, padding), SCHEMA.format(id=kind))
+    vocabulary = bpe.vocabulary
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _pack_batches(batches, vocabulary, size, padding), SCHEMA.format(id=kind)
+    )
