@@ -38,9 +38,9 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     left, depth, done = rows, 0, []
     while True:
         total, most = left.agg(F.sum(F.col("n_bytes") * F.col("copies")), F.count("*")).first()
-        if not most:
+        if done and not most:
             break
-        deeper = min(depth + math.ceil(math.log2(max(total / shard_bytes, 1))) + _SPARE_BITS, _HASH_BITS)
+        deeper = min(depth + math.ceil(math.log2(max((total or 0) / shard_bytes, 1))) + _SPARE_BITS, _HASH_BITS)
         cells = left.groupBy(_prefix(deeper).alias("cell")).agg(
             F.sum(F.col("n_bytes") * F.col("copies")).alias("bytes"), F.count("*").alias("keys")
         )
