@@ -94,8 +94,7 @@ def held_out() -> F.Column:
 
 def fit_document_toxicity(spark: SparkSession, folder: str) -> SpanModel:
     """The toxicity model of the folder's training labels."""
-    labels = load(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    return fit_toxicity(load(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_toxicity(load(spark, folder, "documents"), load(spark, folder, "labels").where(~held_out()))
 
 
 def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

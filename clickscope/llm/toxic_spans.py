@@ -136,15 +136,13 @@ class SpanModel:
         return 1 / (1 + np.exp(-self.evidence(p, texts, n) @ self.calibration))
 
 
-def _telling(features: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features of toxic texts, and how much more frequent they are there (log ratio)."""
-    text = np.repeat(texts, features.shape[1]).astype(np.uint64)
-    flat = features.ravel()
-    text, flat = text[flat > 0], flat[flat > 0]
-    _, once = np.unique(mix(flat + text * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
+def _telling(column: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values of one feature that toxic texts hold far more often, and the log ratio."""
+    there = column > 0
+    text, flat = texts[there], column[there]
+    _, once = np.unique(mix(flat + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
     known, at = np.unique(flat[once], return_inverse=True)
-    bad = toxic[text[once].astype(np.int64)]
-    n_bad, n_all = np.bincount(at, bad), np.bincount(at)
+    n_bad, n_all = np.bincount(at, toxic[text[once]]), np.bincount(at)
     rate = (n_bad + 0.1) / toxic.sum() / ((n_all - n_bad + 0.5) / (~toxic).sum())
     by_chance = n_all * toxic.mean()
     telling = (n_bad >= 3) & (rate > 3) & (n_bad - by_chance > 4 * np.sqrt(by_chance))
@@ -162,12 +160,16 @@ def fit_spans(texts: pa.Array, toxic: np.ndarray, steps: int = 20) -> SpanModel:
         parts.append((features, at + row))
     features, at = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
-    known, ratio = _telling(features, at, toxic)
+    # One column at a time: all at once would take six times the memory.
+    told = [_telling(column, at, toxic) for column in features.T]
+    known, ratio = (np.concatenate([t[k] for t in told]) for k in (0, 1))
     if not len(known):
         known, ratio = np.zeros(1, np.uint64), np.zeros(1)
-    index = _lookup(features, known)
-    del features
-    strength = np.append(ratio, -np.inf)[index].max(1)
+    order = np.argsort(known)
+    known, ratio = known[order], ratio[order]
+    index = np.stack([_lookup(column, known).astype(np.int32) for column in features.T], 1)
+    del features, parts
+    strength = np.max([np.append(ratio, -np.inf)[column] for column in index.T], axis=0)
     tag = (strength > np.log(6)) & toxic[at]
 
     # Words without a known feature differ only by their tag's neighbours.
@@ -238,14 +240,17 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> SpanModel:
-    """Fit to at most ``max_rows`` rows (``doc_id``, ``text``, ``toxic``), chosen by a hash.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> SpanModel:
+    """Fit to the ``docs`` (``doc_id``, ``text``) of at most ``max_rows`` ``labels``.
 
-    One task fits them and the driver gets the weights alone.  Rows without a
-    label are left out.
+    The labels (``doc_id``, ``toxic``) are chosen by a hash, and so few that their ids
+    are broadcast.  One task fits the texts and the driver gets the weights alone.
     """
-    sample = labelled.where("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    fitted = sample.select("text", "toxic").coalesce(1).mapInArrow(_fit_batches, "model binary").first()
+    chosen = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
+    chosen = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"])
+    rows = rows.repartition(1).sortWithinPartitions("doc_id").select("text", "toxic")
+    fitted = rows.mapInArrow(_fit_batches, "model binary").first()
     if fitted is None:
         raise ValueError("training texts of both labels are needed")
     return pickle.loads(fitted["model"])

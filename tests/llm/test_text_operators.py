@@ -281,7 +281,7 @@ def test_toxicity_on_held_out_texts(spark, empty):
         rows.append((i, " ".join(text), int(toxic)))
     rows += [(900, None, 0), (901, "", 0)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxic_spans.fit_toxicity(table.where("doc_id % 3 > 0"))
+    model = toxic_spans.fit_toxicity(table, table.where("doc_id % 3 > 0"))
     got = by_id(toxic_spans.score_toxicity(table, model))
     wrong = [i for i, _, toxic in rows if i % 3 == 0 and (got[i]["score"] >= toxic_spans.THRESHOLD) != toxic]
     assert len(wrong) <= 6
@@ -289,7 +289,7 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert 0 <= got[900]["score"] == got[901]["score"] < 0.3
     assert toxic_spans.score_toxicity(empty, model).count() == 0
     with pytest.raises(ValueError):
-        toxic_spans.fit_toxicity(table.where("toxic = 0 AND 1 = 0"))
+        toxic_spans.fit_toxicity(table, table.where("toxic IS NULL"))
 
 
 def test_document_digests(spark, data_root):
