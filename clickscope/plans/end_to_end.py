@@ -43,5 +43,5 @@ def run_pipeline(
 
 
 def run_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The model comparison table of a full run (quick model budget)."""
-    return run_pipeline(spark, base_dir, budget=prediction.QUICK_BUDGET).results
+    """The model comparison table of a full run."""
+    return run_pipeline(spark, base_dir).results

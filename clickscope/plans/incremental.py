@@ -137,15 +137,10 @@ class FeatureStore:
         cols = [f.name for f in EVENT_SCHEMA.fields]
         same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(history[c]) for c in cols])
         fresh = rows.dropDuplicates().join(history, same, "left_anti")
-        (
-            fresh.withColumn("batch", F.lit(batch_id))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{self.root}/events")
-        )
-        new_rows = self.spark.read.schema(EVENT_SCHEMA).parquet(f"{self.root}/events/batch={batch_id}")
+        # Written to the batch's own folder, which is readable even without rows.
+        own = f"{self.root}/events/batch={batch_id}"
+        fresh.write.mode("overwrite").parquet(own)
+        new_rows = self.spark.read.schema(EVENT_SCHEMA).parquet(own)
         all_rows = history.unionByName(new_rows)
 
         touched = new_rows.where(F.col("visitorid").isNotNull()).select("visitorid").distinct()
@@ -199,9 +194,10 @@ def daily_batches(events: DataFrame) -> list[tuple[int, DataFrame]]:
     """
     day = F.floor(F.col("timestamp") / F.lit(86_400_000)).cast("bigint")
     days = sorted(r[0] for r in events.select(day.alias("d")).where(F.col("d").isNotNull()).distinct().collect())
-    keyed = events.withColumn("_d", day)
-    out = [(i, keyed.where(F.col("_d") == d).drop("_d")) for i, d in enumerate(days)]
-    out.append((len(days), keyed.where(F.col("_d").isNull()).drop("_d")))
+    # Bounds on the stored column reach the scan, which skips other days' row groups.
+    at, length = F.col("timestamp"), 86_400_000
+    out = [(i, events.where((at >= d * length) & (at < (d + 1) * length))) for i, d in enumerate(days)]
+    out.append((len(days), events.where(at.isNull())))
     return out
 
 

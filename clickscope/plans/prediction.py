@@ -1,10 +1,8 @@
 """Purchase-propensity jobs: training-set preparation, models and their comparison.
 
 ``DEFAULT_BUDGET`` (the project's settings: 20 search draws, 3 search folds,
-5 validation folds, 8 learning-curve sizes, full tree counts) is what
-:func:`predict_conversion` uses unless told otherwise.  The per-query jobs
-below take a ``budget`` too; ``QUICK_BUDGET`` keeps every step but draws 2
-grid points and scales tree counts by 0.1, for interactive runs.
+5 validation folds, 8 learning-curve sizes, full tree counts) is what every
+job below uses unless it is given another ``budget``.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from clickscope.runtime import materialize, work_path
 from clickscope.sources import write_csv
 
 DEFAULT_BUDGET = models.DEFAULT_BUDGET
-QUICK_BUDGET = models.Budget(draws=2, tree_scale=0.1, parallelism=8)
 NEGATIVES_KEPT = 150_000
 
 
@@ -120,29 +117,29 @@ def _score_one(spec: models.ModelSpec, prep: Prepared) -> DataFrame:
     return models.scored_table(spec.name, fitted, prep.test)
 
 
-def logistic_regression(spark: SparkSession, base_dir: str, budget: models.Budget = QUICK_BUDGET) -> DataFrame:
+def logistic_regression(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
     prep = prepare(spark, base_dir)
     return _score_one(models.ModelSpec("logistic", budget=budget), prep)
 
 
-def random_forest(spark: SparkSession, base_dir: str, budget: models.Budget = QUICK_BUDGET) -> DataFrame:
+def random_forest(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
     prep = prepare(spark, base_dir)
     _, best = models.random_search(prep.train, "forest", budget)
     return _score_one(models.ModelSpec("forest", best, budget=budget), prep)
 
 
-def boosted_trees(spark: SparkSession, base_dir: str, budget: models.Budget = QUICK_BUDGET) -> DataFrame:
+def boosted_trees(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
     prep = prepare(spark, base_dir)
     _, best = models.random_search(prep.train, "boosting", budget, pos_weight=prep.pos_weight)
     return _score_one(models.ModelSpec("boosting", best, pos_weight=prep.pos_weight, budget=budget), prep)
 
 
-def stacking(spark: SparkSession, base_dir: str, budget: models.Budget = QUICK_BUDGET) -> DataFrame:
+def stacking(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
     t = tune(prepare(spark, base_dir), budget)
     return _score_one(model_specs(t, budget)[3], t.prepared)
 
 
-def random_search(spark: SparkSession, base_dir: str, budget: models.Budget = QUICK_BUDGET) -> DataFrame:
+def random_search(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
     t = tune(prepare(spark, base_dir), budget)
     return spark.createDataFrame(
         t.forest_rows + t.boosting_rows,
@@ -150,7 +147,7 @@ def random_search(spark: SparkSession, base_dir: str, budget: models.Budget = QU
     )
 
 
-def score_models(spark: SparkSession, base_dir: str, budget: models.Budget = QUICK_BUDGET) -> DataFrame:
+def score_models(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
     t = tune(prepare(spark, base_dir), budget)
     return _score_all(t, budget)
 
@@ -167,13 +164,13 @@ def _score_all(t: Tuned, budget: models.Budget) -> DataFrame:
     return out
 
 
-def cross_val_auc(spark: SparkSession, base_dir: str, budget: models.Budget = QUICK_BUDGET) -> DataFrame:
+def cross_val_auc(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
     t = tune(prepare(spark, base_dir), budget)
     rows = models.cross_val_auc(t.prepared.train, model_specs(t, budget), budget.cv_folds, budget)
     return spark.createDataFrame(rows, "model string, fold int, auc double, mean_auc double, std_auc double")
 
 
-def learning_curve(spark: SparkSession, base_dir: str, budget: models.Budget = QUICK_BUDGET) -> DataFrame:
+def learning_curve(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
     t = tune(prepare(spark, base_dir), budget)
     rows = models.learning_curve(t.prepared.train, model_specs(t, budget), budget)
     return spark.createDataFrame(
@@ -191,7 +188,7 @@ def forest_importance(fitted: models.FittedModel, spark: SparkSession) -> DataFr
     return spark.createDataFrame([(c, v) for c, v, _ in rows], "component string, importance double")
 
 
-def component_importance(spark: SparkSession, base_dir: str, budget: models.Budget = QUICK_BUDGET) -> DataFrame:
+def component_importance(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
     prep = prepare(spark, base_dir)
     _, best = models.random_search(prep.train, "forest", budget)
     fitted = models.fit_model(models.ModelSpec("forest", best, budget=budget), prep.train)
@@ -269,7 +266,7 @@ def predict_conversion(
     return Prediction(results, scored, cv, search, importance, feat_imp)
 
 
-def shap_importance(spark: SparkSession, base_dir: str, budget: models.Budget = QUICK_BUDGET) -> DataFrame:
+def shap_importance(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
     """Mean |SHAP| per component for the tuned forest and boosted trees over all test rows."""
     from clickscope.operators import explain
 
