@@ -174,7 +174,10 @@ def packed_texts(docs: DataFrame) -> DataFrame:
     """``key``, ``doc_id`` and the compressed text."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select(_key().alias("key"), "doc_id", "text")
-    return keyed.mapInArrow(_packed_batches, f"key long, doc_id {kind}, packed binary")
+    packed = keyed.mapInArrow(_packed_batches, f"key long, doc_id {kind}, packed binary")
+    # Keys are never null.  Inner joins add this filter and outer joins don't; with it
+    # in place both need the same exchange, which Spark then makes only once.
+    return packed.where("key IS NOT NULL")
 
 
 @dataclass
