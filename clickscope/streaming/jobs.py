@@ -294,7 +294,8 @@ def run_session_windows(
 ) -> DataFrame:
     """One summary per visitor session under the inactivity rule, late rows included.
 
-    Each micro-batch's distinct rows become one-row session pieces; they are
+    Each micro-batch's distinct rows become session pieces, at most one for each
+    visitor and slot of the gap's length; they are
     merged with the stored sessions of the same visitors only, so a late row
     that bridges two sessions joins them.
     """
@@ -309,15 +310,17 @@ def run_session_windows(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.applied(batch_id):
             return
-        pieces = batch.select(
-            "visitorid",
-            F.col("timestamp").alias("start_t"),
-            F.col("timestamp").alias("end_t"),
-            F.lit(1).cast("bigint").alias("events"),
-            F.col("event").eqNullSafe("view").cast("bigint").alias("views"),
-            F.col("event").eqNullSafe("addtocart").cast("bigint").alias("carts"),
-            F.col("event").eqNullSafe("transaction").cast("bigint").alias("transactions"),
-        )
+        # Rows of one slot are never further apart than the gap, so they share a session.
+        # A busy visitor then brings as many pieces as slots, not as rows, to the merge.
+        slot = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(gap_ms + 1))
+        pieces = batch.groupBy("visitorid", slot.alias("_slot")).agg(
+            F.min("timestamp").alias("start_t"),
+            F.max("timestamp").alias("end_t"),
+            F.count("*").alias("events"),
+            F.count_if(F.col("event").eqNullSafe("view")).alias("views"),
+            F.count_if(F.col("event").eqNullSafe("addtocart")).alias("carts"),
+            F.count_if(F.col("event").eqNullSafe("transaction")).alias("transactions"),
+        ).drop("_slot")
         touched = pieces.select("visitorid").distinct()
         current = table.current()
         mine = current.join(touched, "visitorid", "left_semi")

@@ -39,6 +39,18 @@ def test_late_row_bridges_two_sessions(spark):
     assert (second[0]["events"], second[0]["views"], second[0]["carts"]) == (3, 2, 1)
 
 
+def test_sessions_do_not_depend_on_slots(spark):
+    root = tempfile.mkdtemp(prefix="clickscope-stream-")
+    src, out, ckpt = (os.path.join(root, d) for d in ("src", "out", "ckpt"))
+    os.makedirs(src)
+    # Made up for the test: a row every 10 minutes, from before 1970 on, then a gap of 30 minutes and 1 ms.
+    times = [k * 10 * MIN - 7 for k in range(-6, 19)]
+    late = times[-1] + 30 * MIN + 1
+    _land(src, "a.parquet", [(t, 1, "view", 5) for t in [*times, late, late + 1]], 1_700_000_000)
+    rows = jobs.run_session_windows(spark, src, out, ckpt).collect()
+    assert sorted(r["events"] for r in rows) == [2, len(times)]
+
+
 def test_bot_alert_counts_distinct_rows_once(spark):
     root = tempfile.mkdtemp(prefix="clickscope-stream-")
     src, out, ckpt = (os.path.join(root, d) for d in ("src", "out", "ckpt"))
