@@ -88,26 +88,32 @@ def merge_latest_properties(stored: DataFrame, new_versions: DataFrame) -> DataF
     )
 
 
-def category_intervals(props: DataFrame) -> DataFrame:
-    """Validity intervals of each item's category: [valid_from, valid_to).
+def property_intervals(props: DataFrame, name: str) -> DataFrame:
+    """Each item's ``value`` of one property over [valid_from, valid_to).
 
     Rows at one timestamp resolve to the greatest value text; a null value
-    still starts an interval (with a null category).
+    still starts an interval.
     """
-    cat = (
-        props.where(F.col("property") == CATEGORY_PROPERTY)
+    values = (
+        props.where(F.col("property") == name)
         .groupBy("itemid", "timestamp")
         .agg(F.max("value").alias("value"))
     )
     by_time = Window.partitionBy("itemid").orderBy("timestamp")
-    return cat.select(
+    return values.select(
         "itemid",
         F.col("timestamp").alias("valid_from"),
         F.lead("timestamp").over(by_time).alias("valid_to"),
-        F.expr("try_cast(trim(value) AS BIGINT)").alias("categoryid"),
+        "value",
     )
 
 
+def category_intervals(props: DataFrame) -> DataFrame:
+    """Validity intervals of each item's category: [valid_from, valid_to)."""
+    category = F.expr("try_cast(trim(value) AS BIGINT)").alias("categoryid")
+    return property_intervals(props, CATEGORY_PROPERTY).select("itemid", "valid_from", "valid_to", category)
+
+
 def item_category_asof(clean: DataFrame, props: DataFrame) -> DataFrame:
     """Each clean event with its item's category at the event time.
 

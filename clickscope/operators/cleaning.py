@@ -207,7 +207,7 @@ GROUP BY event ORDER BY events DESC, event
 """
 
 # Shared prefix: deduplicated rows and the bot list at threshold 200.
-_DEDUP_AND_BOTS = """
+CLEAN_ROWS_SQL = """
 WITH d AS (SELECT DISTINCT timestamp, visitorid, event, itemid, transactionid FROM shop_events),
 daily AS (
   SELECT visitorid, floor(timestamp / 86400000.0) AS day, count(*) AS n
@@ -231,7 +231,7 @@ FROM daily GROUP BY visitorid
 HAVING count(*) FILTER (WHERE day IS NOT NULL AND n > 200) > 0
 """
 
-CLEAN_EVENTS_SQL = _DEDUP_AND_BOTS + """
+CLEAN_EVENTS_SQL = CLEAN_ROWS_SQL + """
 SELECT epoch_ms(timestamp) AS timestamp, visitorid, event, itemid, transactionid,
        CAST(epoch_ms(timestamp) AS DATE) AS date
 FROM clean
@@ -243,7 +243,7 @@ SELECT epoch_ms(timestamp) AS timestamp, visitorid, event, itemid, transactionid
 FROM shop_events
 """
 
-EVENT_SUMMARY_SQL = _DEDUP_AND_BOTS + """
+EVENT_SUMMARY_SQL = CLEAN_ROWS_SQL + """
 SELECT CAST((SELECT count(*) FROM d) AS BIGINT) AS events,
        CAST((SELECT count(DISTINCT visitorid) FROM d) AS BIGINT) AS visitors,
        (SELECT CAST(epoch_ms(min(timestamp)) AS DATE) FROM d) AS first_date,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope.operators import activity, catalog, cleaning, features
+from clickscope.operators import activity, catalog, cleaning, features, shopping
 from clickscope.plans.tables import load_category_tree, load_events, load_item_properties
 from clickscope.runtime import materialize, work_path
 from clickscope.sources import write_partitioned_by_date
@@ -148,3 +148,15 @@ def approx_top_items(spark: SparkSession, base_dir: str) -> DataFrame:
 def time_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean events with UTC hour, weekday (Monday = 0), weekend flag and funnel step."""
     return features.add_time_columns(clean_events(spark, base_dir))
+
+
+def order_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return shopping.order_values(clean_events(spark, base_dir), load_item_properties(spark, base_dir))
+
+
+def abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return shopping.abandoned_carts(clean_events(spark, base_dir))
+
+
+def related_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    return shopping.related_items(clean_events(spark, base_dir))
