@@ -4,13 +4,15 @@
 table without rebuilding it:
 
 1. rows already seen (exact repeats, nulls equal) are dropped by a null-safe
-   anti-join against the stored distinct history;
+   anti-join against the stored distinct history of the batch's own time span,
+   as a repeat has the same time;
 2. the new distinct rows are appended to that history;
 3. only the visitors that appear in the batch are recomputed from their
    history -- their daily counts decide whether they are bots (then deleted),
    otherwise their feature rows are replaced;
-4. if the latest event time moved, every stored row's ``recency_days`` is
-   moved with it (stored ``last_t`` makes this a projection).
+4. the stored rows keep each visitor's latest time, and ``table`` derives
+   ``recency_days`` from it, so a later event moves everyone's recency without
+   a rewrite.
 
 Every table version is written into its own folder under the store root and
 a batch is marked applied only after its version is complete, so a batch run
@@ -27,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.operators import cleaning, features
-from clickscope.runtime import materialize
 from clickscope.sources.events import EVENT_SCHEMA
 
 FEATURE_TABLE_COLUMNS = ["visitorid", *features.FEATURE_COLUMNS, "purchased"]
@@ -65,23 +66,6 @@ class BatchLog:
         fs, jvm = self._fs()
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_applied/{batch_id}"), True).close()
 
-    def note(self, batch_id: int, name: str, value) -> None:
-        """Record a small value for a batch as an empty file named after it (no Spark job)."""
-        fs, jvm = self._fs()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_notes/{batch_id}/{name}={value}")
-        fs.create(path, True).close()
-
-    def read_note(self, batch_id: int, name: str):
-        fs, jvm = self._fs()
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_notes/{batch_id}")
-        if not fs.exists(folder):
-            return None
-        for status in fs.listStatus(folder):
-            key, _, value = status.getPath().getName().partition("=")
-            if key == name:
-                return None if value == "None" else int(value)
-        return None
-
 
 class FeatureStore:
     """A stored, batch-idempotent visitor feature table (see module docs)."""
@@ -123,8 +107,16 @@ class FeatureStore:
         return self.spark.read.schema(_feature_schema()).parquet(f"{self.root}/features/{done[-1]}")
 
     def table(self) -> DataFrame:
-        """The current feature table (visitorid, 26 features, purchased)."""
-        return self._stored().select(*FEATURE_TABLE_COLUMNS)
+        """The current feature table (visitorid, 26 features, purchased).
+
+        Recency counts from the latest clean time: that of all visitors in the
+        table and of rows without a visitor, which never become bots.
+        """
+        stored = self._stored()
+        nobody = self.history().where(F.col("visitorid").isNull()).select(F.col("timestamp").alias("last_t"))
+        latest = stored.select("last_t").unionByName(nobody).select(F.max("last_t")).scalar()
+        recency = features.recency_from(latest, F.col("last_t"))
+        return stored.withColumn("recency_days", recency).select(*FEATURE_TABLE_COLUMNS)
 
     # ------------------------------------------------------------ writing
 
@@ -135,8 +127,11 @@ class FeatureStore:
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in EVENT_SCHEMA.fields])
         history = self.history()
         cols = [f.name for f in EVENT_SCHEMA.fields]
-        same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(history[c]) for c in cols])
-        fresh = rows.dropDuplicates().join(history, same, "left_anti")
+        first, last = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
+        at = F.col("timestamp")
+        near = history.where(at.isNull() if first is None else at.isNull() | at.between(first, last))
+        same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(near[c]) for c in cols])
+        fresh = rows.dropDuplicates().join(near, same, "left_anti")
         # Written to the batch's own folder, which is readable even without rows.
         own = f"{self.root}/events/batch={batch_id}"
         fresh.write.mode("overwrite").parquet(own)
@@ -148,37 +143,10 @@ class FeatureStore:
         # History rows are distinct already, so only bot removal is needed.
         bots = cleaning.bot_visitor_ids(their_rows, self.bot_thresh)
         clean = cleaning.type_events(cleaning.remove_bots(their_rows, bots))
-        fresh_feats = materialize(
-            features.user_features(clean, self.gap, anchor_ms=F.lit(0).cast("bigint"), keep_last_time=True)
-        )
+        changed = features.user_features(clean, self.gap, anchor_ms=F.lit(0).cast("bigint"), keep_last_time=True)
         kept = self._stored().join(touched, "visitorid", "left_anti")
-
-        # The anchor is the latest clean time: human visitors' latest times
-        # (bots are gone from the table) and rows without a visitor, which
-        # never become bots, so their maximum only grows.  One job finds both.
-        maxima = (
-            kept.select(F.col("last_t").alias("m"), F.lit(0).alias("kind"))
-            .unionByName(fresh_feats.select(F.col("last_t").alias("m"), F.lit(0).alias("kind")))
-            .unionByName(
-                new_rows.where(F.col("visitorid").isNull()).select(
-                    F.col("timestamp").alias("m"), F.lit(1).alias("kind")
-                )
-            )
-            .groupBy("kind")
-            .agg(F.max("m").alias("m"))
-            .collect()
-        )
-        found = {int(r["kind"]): r["m"] for r in maxima}
-        done = self.log.applied()
-        previous = self.log.read_note(done[-1], "null_max") if done else None
-        null_max = max([v for v in (previous, found.get(1)) if v is not None], default=None)
-        known = [v for v in (found.get(0), null_max) if v is not None]
-        anchor = F.lit(max(known) if known else None).cast("bigint")
-        table = kept.unionByName(fresh_feats.select(*kept.columns)).withColumn(
-            "recency_days", features.recency_from(anchor, F.col("last_t"))
-        )
+        table = kept.unionByName(changed)
         table.write.mode("overwrite").parquet(f"{self.root}/features/{batch_id}")
-        self.log.note(batch_id, "null_max", null_max)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             all_rows.coalesce(max(1, self.spark.sparkContext.defaultParallelism)).write.mode(
                 "overwrite"
