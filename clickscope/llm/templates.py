@@ -8,8 +8,10 @@ item when a run of matching windows covers 13 words, or the whole of a shorter
 item, and the slots agree: one value in the item always stands for one value
 in the document.
 
-A name is a capitalised word that does not begin a sentence.  A window needs at
-least five plain words to count.
+A name is a capitalised word that does not begin a sentence.  Where headings or
+whole texts are capitalised, that says nothing, so each text is read twice: word
+for word in any case, and with slots.  One reading that matches is enough.  A
+window needs at least five plain words to count.
 
 Defined results: null and empty texts match nothing, nor do items without a
 countable window.  Repeated documents or items repeat nothing: there is one row
@@ -19,6 +21,7 @@ for each ``doc_id`` and ``item_id``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,14 +48,13 @@ UNITS = """
 """.split()
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 _DIGIT = np.array([chr(b).isdigit() and b < 0x80 for b in range(256)])
-_CAPITAL = np.array([chr(b).isupper() and b < 0x80 for b in range(256)])
 _GLUE = np.isin(np.arange(256), [*b" \t\v\f\r\"'()[],;:-"])
 
 
 def _word_hash(words: list[str]) -> np.ndarray:
     data = np.frombuffer("".join(words).encode(), np.uint8)
     ends = np.cumsum([len(w) for w in words])
-    return ByteSpans(data, np.array([0, len(data)]), True).hashes(ends - [len(w) for w in words], ends)
+    return ByteSpans(data, np.array([0, len(data)])).hashes(ends - [len(w) for w in words], ends)
 
 
 _UNIT_HASHES = np.sort(_word_hash(UNITS))
@@ -64,13 +66,35 @@ def _within(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def template(spans: ByteSpans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's template value, its own hash, and the text it is in."""
+def _folded(spans: ByteSpans) -> ByteSpans:
+    """The same texts, word for word, without differences of case in any alphabet."""
+    raw = spans.data.tobytes()
+    texts = [
+        raw[a:b].decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+        for a, b in pairwise(spans.offsets.tolist())
+    ]
+    return ByteSpans(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+
+
+def _capitalised(data: np.ndarray, starts: np.ndarray, folded: np.ndarray, folded_starts: np.ndarray) -> np.ndarray:
+    """Whether folding changes the first character of each word."""
+    lead = data[starts]
+    changed = lead != folded[folded_starts]
+    for k, least in enumerate((0xC0, 0xE0, 0xF0), 1):
+        ours, theirs = np.minimum(starts + k, len(data) - 1), np.minimum(folded_starts + k, len(folded) - 1)
+        changed |= (lead >= least) & (data[ours] != folded[theirs])
+    return changed
+
+
+def template(spans: ByteSpans) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+    """Each word's value in every reading and whether it is plain there, its own hash, and the text it is in."""
     starts, ends, texts = spans.words(ALPHANUMERIC)
     if not len(starts):
-        return np.empty(0, np.uint64), np.empty(0, np.uint64), texts
+        return [], np.empty(0, np.uint64), texts
     data = spans.data
-    own = spans.hashes(starts, ends)
+    folded = _folded(spans)
+    folded_starts, folded_ends, _ = folded.words(ALPHANUMERIC)
+    own = folded.hashes(folded_starts, folded_ends)
     number = _DIGIT[data[starts]]
     follows = np.zeros(len(starts), bool)
     follows[1:] = texts[1:] == texts[:-1]
@@ -78,9 +102,7 @@ def template(spans: ByteSpans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     after_number[1:] = number[:-1]
     unit = after_number & follows & _within(own, _UNIT_HASHES)
 
-    second = data[np.minimum(starts + 1, len(data) - 1)]
-    capital = _CAPITAL[data[starts]] | ((data[starts] == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-    name = np.flatnonzero(capital & follows)
+    name = np.flatnonzero(_capitalised(data, starts, folded.data, folded_starts) & follows)
     # Within a sentence, only spaces and light punctuation stand before a word.
     stops = np.concatenate([[0], np.cumsum(~_GLUE[data] & ~ALPHANUMERIC[data])])
     breaks = np.concatenate([[0], np.cumsum(data == 0x0A)])
@@ -90,43 +112,46 @@ def template(spans: ByteSpans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     value[name] = _NAME
     value[unit] = _UNIT
     value[number] = _NUMBER
-    return value, own, texts
+    return [(own, ~(unit | number)), (value, value > _UNIT)], own, texts
 
 
 def _window_batches(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """All countable windows of (id, text) batches, or only those in ``wanted``."""
     for batch in batches:
-        for row, spans in chunks(batch.column(1), fold_case=True):
-            value, own, texts = template(spans)
-            found, first = windows(value, texts, WINDOW)
-            plain = np.concatenate([[0], np.cumsum(value > _UNIT)])
-            keep = plain[first + WINDOW] - plain[first] >= MIN_PLAIN
-            if wanted is not None:
-                keep &= _within(found, wanted)
-            found, first = found[keep], first[keep]
-            if not len(found):
-                continue
-            begins = np.searchsorted(texts, texts[first])
-            inside = first[:, None] + np.arange(WINDOW)
-            slot = value[inside] <= _UNIT
-            offsets = np.concatenate([[0], np.cumsum(slot.sum(1))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(row + texts[first])),
-                    pa.array(found.view(np.int64)),
-                    pa.array((first - begins).astype(np.int32)),
-                    pa.ListArray.from_arrays(offsets, pa.array(own[inside][slot].view(np.int64))),
-                ],
-                names=["id", "window", "at", "slots"],
-            )
+        for row, spans in chunks(batch.column(1)):
+            readings, own, texts = template(spans)
+            for reading, (value, is_plain) in enumerate(readings):
+                found, first = windows(value, texts, WINDOW)
+                found += np.uint64(reading)
+                plain = np.concatenate([[0], np.cumsum(is_plain)])
+                keep = plain[first + WINDOW] - plain[first] >= MIN_PLAIN
+                if wanted is not None:
+                    keep &= _within(found, wanted)
+                found, first = found[keep], first[keep]
+                if not len(found):
+                    continue
+                begins = np.searchsorted(texts, texts[first])
+                inside = first[:, None] + np.arange(WINDOW)
+                slot = value[inside] <= _UNIT
+                offsets = np.concatenate([[0], np.cumsum(slot.sum(1))]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(row + texts[first])),
+                        pa.array(np.full(len(found), reading, np.int32)),
+                        pa.array(found.view(np.int64)),
+                        pa.array((first - begins).astype(np.int32)),
+                        pa.ListArray.from_arrays(offsets, pa.array(own[inside][slot].view(np.int64))),
+                    ],
+                    names=["id", "reading", "window", "at", "slots"],
+                )
 
 
 def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """``id``, ``window`` (hash), ``at`` (first word) and ``slots`` (hashes of the values)."""
+    """``id``, ``reading``, ``window`` (hash), ``at`` (first word) and ``slots`` (hashes of the values)."""
     kind = texts.schema[0].dataType.simpleString()
     return texts.mapInArrow(
         lambda batches: _window_batches(batches, wanted),
-        f"id {kind}, window long, at int, slots array<long>",
+        f"id {kind}, reading int, window long, at int, slots array<long>",
     )
 
 
@@ -136,7 +161,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``n_windows`` (that match), ``share`` (of the
     item's windows) and ``changed`` (whether a slot has another value).
     """
-    items = stored(template_windows(benchmark.select("item_id", "text")).dropDuplicates(["id", "at"]), "item-windows")
+    items = stored(template_windows(benchmark.select("item_id", "text")).dropDuplicates(["id", "reading", "at"]), "item-windows")
     hashes = items.select("window").distinct()
     passes = -(-hashes.count() // HASHES_AT_ONCE)
     found = None
@@ -146,10 +171,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         hits = template_windows(docs.select("doc_id", "text"), wanted)
         found = hits if found is None else found.unionByName(hits)
 
-    sizes = items.groupBy("id").agg(F.count("*").alias("item_windows"))
-    pairs = found.alias("d").join(items.alias("i"), F.col("d.window") == F.col("i.window"))
+    sizes = items.groupBy("id", "reading").agg(F.count("*").alias("item_windows"))
+    pairs = found.alias("d").join(items.alias("i"), ["reading", "window"])
     runs = pairs.groupBy(
-        F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), (F.col("d.at") - F.col("i.at")).alias("shift")
+        F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), "reading", (F.col("d.at") - F.col("i.at")).alias("shift")
     ).agg(
         F.countDistinct("i.at").alias("n_windows"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("doc"))))).alias("values"),
@@ -157,7 +182,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     agree = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item"])))
     changed = F.exists("values", lambda v: v["item"] != v["doc"])
     needed = F.least(F.lit(MIN_WORDS - WINDOW + 1), F.col("item_windows"))
-    runs = runs.join(sizes, runs["item_id"].eqNullSafe(sizes["id"])).where(agree & (F.col("n_windows") >= needed))
+    same_item = runs["item_id"].eqNullSafe(sizes["id"]) & (runs["reading"] == sizes["reading"])
+    runs = runs.join(sizes, same_item).where(agree & (F.col("n_windows") >= needed))
     best = F.max(F.struct("n_windows", (~changed).alias("same"), "item_windows"))
     return runs.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
         "doc_id",

@@ -237,6 +237,17 @@ def test_templates_catch_changed_values(spark, empty):
     assert templates.contaminated(empty, bench).count() == 0
 
 
+def test_templates_ignore_case(spark):
+    # Made-up benchmark questions.
+    item = "Si la niña Ángela compra doce manzanas y después regala cinco de ellas a su vecino Óscar, ¿cuántas le quedan al final?"
+    loud = "WHICH OF THE TWO TRAINS WILL REACH THE OLD STATION BY THE RIVER FIRST IF BOTH LEAVE AT NOON"
+    rng = random.Random(4)
+    texts = [f"{words(rng, 9)} {item.upper()} {words(rng, 9)}", f"{words(rng, 9).upper()} {item.upper()}", item.title(), f"{words(rng, 9)} {loud.lower()}", words(rng, 60).upper()]
+    bench = spark.createDataFrame([(1, item), (2, loud)], "item_id long, text string")
+    found = templates.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench)
+    assert {(r["doc_id"], r["item_id"], r["changed"]) for r in found.collect()} == {(0, 1, False), (1, 1, False), (2, 1, False), (3, 2, False)}
+
+
 def test_secrets(spark):
     # Made-up credentials.
     body = "abcDEF0123456789abcDEF01234567"
