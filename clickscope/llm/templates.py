@@ -8,10 +8,16 @@ item when a run of matching windows covers 13 words, or the whole of a shorter
 item, and the slots agree: one value in the item always stands for one value
 in the document.
 
-A name is a capitalised word that does not begin a sentence.  Where headings or
-whole texts are capitalised, that says nothing, so each text is read twice: word
-for word in any case, and with slots.  One reading that matches is enough.  A
-window needs at least five plain words to count.
+Capitals don't always tell names: they also begin sentences, and headings or whole
+texts can be capitalised.  Each text is therefore read in three ways, and one
+reading that matches is enough:
+
+* word for word, in any case;
+* names are the capitalised words that the benchmark never writes in lower case;
+* names are the capitalised words within sentences, also where they begin others.
+
+A number may hold points and commas, as in 1,200 or 2.5.  A window needs at least
+five plain words to count.
 
 Defined results: null and empty texts match nothing, nor do items without a
 countable window.  Repeated documents or items repeat nothing: there is one row
@@ -28,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.llm.bytespans import ALPHANUMERIC, ByteSpans, chunks, windows
+from clickscope.llm.bytespans import ALPHANUMERIC, ByteSpans, chunks, mix, windows
 from clickscope.runtime import stored
 
 WINDOW = 8
@@ -66,6 +72,17 @@ def _within(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
+def _whole_numbers(spans: ByteSpans) -> ByteSpans:
+    """The same texts with numbers such as 1,200 or 2.5 as one word each."""
+    data = spans.data
+    mark = np.flatnonzero((data[1:-1] == 0x2E) | (data[1:-1] == 0x2C)) + 1
+    mark = mark[_DIGIT[data[mark - 1]] & _DIGIT[data[mark + 1]]]
+    mark = mark[~np.isin(mark, spans.offsets) & ~np.isin(mark + 1, spans.offsets)]
+    data = data.copy()
+    data[mark] = 0xFF  # Never part of UTF-8, and counts as a letter.
+    return ByteSpans(data, spans.offsets)
+
+
 def _folded(spans: ByteSpans) -> ByteSpans:
     """The same texts, word for word, without differences of case in any alphabet."""
     raw = spans.data.tobytes()
@@ -86,8 +103,20 @@ def _capitalised(data: np.ndarray, starts: np.ndarray, folded: np.ndarray, folde
     return changed
 
 
-def template(spans: ByteSpans) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
-    """Each word's value in every reading and whether it is plain there, its own hash, and the text it is in."""
+def _named(own: np.ndarray, texts: np.ndarray, capital: np.ndarray, name: np.ndarray) -> np.ndarray:
+    """The capitalised words that are a ``name`` somewhere in their text and never in lower case there."""
+    key = mix(own + texts.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    names, small = np.unique(key[name]), key[~capital]
+    names = np.setdiff1d(names, small[_within(small, names)])
+    return capital & _within(key, names)
+
+
+def template(spans: ByteSpans, common: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+    """Each word's value in every reading and whether it is plain there, its own hash, and the text it is in.
+
+    ``common`` holds the sorted hashes of words that are no names.
+    """
+    spans = _whole_numbers(spans)
     starts, ends, texts = spans.words(ALPHANUMERIC)
     if not len(starts):
         return [], np.empty(0, np.uint64), texts
@@ -102,24 +131,49 @@ def template(spans: ByteSpans) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.
     after_number[1:] = number[:-1]
     unit = after_number & follows & _within(own, _UNIT_HASHES)
 
-    name = np.flatnonzero(_capitalised(data, starts, folded.data, folded_starts) & follows)
+    capital = _capitalised(data, starts, folded.data, folded_starts)
+    name = np.flatnonzero(capital & follows)
     # Within a sentence, only spaces and light punctuation stand before a word.
     stops = np.concatenate([[0], np.cumsum(~_GLUE[data] & ~ALPHANUMERIC[data])])
     breaks = np.concatenate([[0], np.cumsum(data == 0x0A)])
     name = name[(stops[starts[name]] == stops[ends[name - 1]]) & (breaks[starts[name]] == breaks[ends[name - 1]])]
 
-    value = own.copy()
-    value[name] = _NAME
-    value[unit] = _UNIT
-    value[number] = _NUMBER
-    return [(own, ~(unit | number)), (value, value > _UNIT)], own, texts
+    readings = [(own, ~(unit | number))]
+    within = np.zeros(len(starts), bool)
+    within[name] = True
+    for names in (capital & ~_within(own, common), within | _named(own, texts, capital, name)):
+        value = own.copy()
+        value[names] = _NAME
+        value[unit] = _UNIT
+        value[number] = _NUMBER
+        readings.append((value, value > _UNIT))
+    return readings, own, texts
+
+
+def _lower_case_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, spans in chunks(batch.column(0)):
+            folded = _folded(spans)
+            (starts, _, _), (folded_starts, folded_ends, _) = spans.words(ALPHANUMERIC), folded.words(ALPHANUMERIC)
+            if len(starts):
+                small = ~_capitalised(spans.data, starts, folded.data, folded_starts)
+                found = np.unique(folded.hashes(folded_starts[small], folded_ends[small]))
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["word"])
+
+
+def common_words(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of all words that the texts write in lower case, eight bytes for each."""
+    found = texts.select("text").mapInArrow(_lower_case_words, "word long").distinct().toPandas()
+    return np.sort(found["word"].to_numpy(np.int64).view(np.uint64))
 
 
-def _window_batches(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _window_batches(
+    batches: Iterator[pa.RecordBatch], common: np.ndarray, wanted: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
     """All countable windows of (id, text) batches, or only those in ``wanted``."""
     for batch in batches:
         for row, spans in chunks(batch.column(1)):
-            readings, own, texts = template(spans)
+            readings, own, texts = template(spans, common)
             for reading, (value, is_plain) in enumerate(readings):
                 found, first = windows(value, texts, WINDOW)
                 found += np.uint64(reading)
@@ -146,11 +200,11 @@ def _window_batches(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None
                 )
 
 
-def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+def template_windows(texts: DataFrame, common: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
     """``id``, ``reading``, ``window`` (hash), ``at`` (first word) and ``slots`` (hashes of the values)."""
     kind = texts.schema[0].dataType.simpleString()
     return texts.mapInArrow(
-        lambda batches: _window_batches(batches, wanted),
+        lambda batches: _window_batches(batches, common, wanted),
         f"id {kind}, reading int, window long, at int, slots array<long>",
     )
 
@@ -161,14 +215,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``n_windows`` (that match), ``share`` (of the
     item's windows) and ``changed`` (whether a slot has another value).
     """
-    items = stored(template_windows(benchmark.select("item_id", "text")).dropDuplicates(["id", "reading", "at"]), "item-windows")
+    common = common_words(benchmark)
+    items = template_windows(benchmark.select("item_id", "text"), common).dropDuplicates(["id", "reading", "at"])
+    items = stored(items, "item-windows")
     hashes = items.select("window").distinct()
     passes = -(-hashes.count() // HASHES_AT_ONCE)
     found = None
     for k in range(max(passes, 1)):
         part = hashes.where(F.pmod("window", F.lit(max(passes, 1))) == k)
         wanted = np.sort(part.toPandas()["window"].to_numpy(np.int64).view(np.uint64))
-        hits = template_windows(docs.select("doc_id", "text"), wanted)
+        hits = template_windows(docs.select("doc_id", "text"), common, wanted)
         found = hits if found is None else found.unionByName(hits)
 
     sizes = items.groupBy("id", "reading").agg(F.count("*").alias("item_windows"))

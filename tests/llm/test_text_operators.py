@@ -248,6 +248,19 @@ def test_templates_ignore_case(spark):
     assert {(r["doc_id"], r["item_id"], r["changed"]) for r in found.collect()} == {(0, 1, False), (1, 1, False), (2, 1, False), (3, 2, False)}
 
 
+def test_templates_catch_names_that_begin_sentences_and_long_numbers(spark):
+    # Made-up benchmark questions.  The names of the second are words of the third.
+    tom = "Tom has 5 red apples in a basket. Tom gives 3 apples to Ann. How many apples does Tom have left?"
+    mark = "Mark has 950 old coins in a box. Mark sells 3 coins to Ann. How many coins does Mark have left?"
+    plain = "the teacher will mark every answer that is not written with a pencil on the first page"
+    ben = tom.replace("Tom", "Ben")
+    will = mark.replace("Mark", "Will").replace("950", "1,200").replace("3", "2.5")
+    texts = [ben, will, ben.upper(), ben.replace("does Ben", "does Eve"), "It costs 5", ".5 or 3,"]
+    bench = spark.createDataFrame([(1, tom), (2, mark), (3, plain)], "item_id long, text string")
+    found = templates.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), bench)
+    assert {(r["doc_id"], r["item_id"], r["changed"]) for r in found.collect()} == {(0, 1, True), (1, 2, True), (2, 1, True)}
+
+
 def test_secrets(spark):
     # Made-up credentials.
     body = "abcDEF0123456789abcDEF01234567"
