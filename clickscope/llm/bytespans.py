@@ -60,6 +60,20 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which ``run_hashes`` gets the hash of any run of ``values``."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table(_BASE, len(values)), out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of values; equal runs give equal hashes."""
+    h = sums[ends] - sums[starts]
+    h *= _power_table(_INVERSE, len(sums))[starts]
+    return mix(h)
+
+
 class ByteSpans:
     """The bytes of consecutive texts, with hashes of arbitrary substrings.
 
@@ -75,13 +89,9 @@ class ByteSpans:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each substring; equal bytes give equal hashes."""
-        n = len(self.data)
         if self._sums is None:
-            self._sums = np.zeros(n + 1, np.uint64)
-            np.cumsum(self._values[self.data] * _power_table(_BASE, n), out=self._sums[1:])
-        h = self._sums[ends] - self._sums[starts]
-        h *= _power_table(_INVERSE, n + 1)[starts]
-        return mix(h)
+            self._sums = running_sums(self._values[self.data])
+        return run_hashes(self._sums, starts, ends)
 
     def words(self, kind: np.ndarray = ~BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all runs of bytes of a ``kind``, and the text each is in."""

@@ -16,11 +16,12 @@ reading that matches is enough:
 * names are the capitalised words that the benchmark never writes in lower case;
 * names are the capitalised words within sentences, also where they begin others.
 
-A number may hold points and commas, as in 1,200 or 2.5.  A window needs at least
-five plain words to count.
+A number may hold points and commas, as in 1,200 or 2.5.  A window needs at
+least five plain words to count.  Items without such a window, short ones and mere
+arithmetic, are found where a document holds all of their words in a row.
 
 Defined results: null and empty texts match nothing, nor do items without a
-countable window.  Repeated documents or items repeat nothing: there is one row
+letter or digit.  An item of one word is found wherever that word stands.  Repeated documents or items repeat nothing: there is one row
 for each ``doc_id`` and ``item_id``.
 """
 
@@ -34,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.llm.bytespans import ALPHANUMERIC, ByteSpans, chunks, mix, windows
+from clickscope.llm.bytespans import ALPHANUMERIC, ByteSpans, chunks, mix, run_hashes, running_sums, windows
 from clickscope.runtime import stored
 
 WINDOW = 8
@@ -167,6 +168,15 @@ def common_words(texts: DataFrame) -> np.ndarray:
     return np.sort(found["word"].to_numpy(np.int64).view(np.uint64))
 
 
+def _countable(reading: int, value: np.ndarray, plain: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first words of all windows with enough plain words."""
+    found, first = windows(value, texts, WINDOW)
+    found += np.uint64(reading)
+    upto = np.concatenate([[0], np.cumsum(plain)])
+    keep = upto[first + WINDOW] - upto[first] >= MIN_PLAIN
+    return found[keep], first[keep]
+
+
 def _window_batches(
     batches: Iterator[pa.RecordBatch], common: np.ndarray, wanted: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:
@@ -174,14 +184,11 @@ def _window_batches(
     for batch in batches:
         for row, spans in chunks(batch.column(1)):
             readings, own, texts = template(spans, common)
-            for reading, (value, is_plain) in enumerate(readings):
-                found, first = windows(value, texts, WINDOW)
-                found += np.uint64(reading)
-                plain = np.concatenate([[0], np.cumsum(is_plain)])
-                keep = plain[first + WINDOW] - plain[first] >= MIN_PLAIN
+            for reading, (value, plain) in enumerate(readings):
+                found, first = _countable(reading, value, plain, texts)
                 if wanted is not None:
-                    keep &= _within(found, wanted)
-                found, first = found[keep], first[keep]
+                    keep = _within(found, wanted)
+                    found, first = found[keep], first[keep]
                 if not len(found):
                     continue
                 begins = np.searchsorted(texts, texts[first])
@@ -209,11 +216,81 @@ def template_windows(texts: DataFrame, common: np.ndarray, wanted: np.ndarray |
     )
 
 
+def _whole_batches(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The word sequences of (id, text) batches for texts without a countable window."""
+    for batch in batches:
+        for row, spans in chunks(batch.column(1)):
+            readings, own, texts = template(spans, common)
+            if not readings:
+                continue
+            _, first = _countable(0, *readings[0], texts)
+            starts = np.flatnonzero(np.diff(texts, prepend=-1))
+            ends = np.append(starts[1:], len(texts))
+            short = ~np.isin(texts[starts], texts[first])
+            starts, ends = starts[short], ends[short]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(row + texts[starts])),
+                    pa.array(run_hashes(running_sums(own), starts, ends).view(np.int64)),
+                    pa.array(own[starts].view(np.int64)),
+                    pa.array((ends - starts).astype(np.int32)),
+                ],
+                names=["item_id", "words", "opening", "length"],
+            )
+
+
+def _held_batches(
+    batches: Iterator[pa.RecordBatch], common: np.ndarray, wanted: np.ndarray, openings: np.ndarray, lengths: list[int]
+) -> Iterator[pa.RecordBatch]:
+    """The ``wanted`` word sequences that (id, text) batches hold, once for each text."""
+    for batch in batches:
+        for row, spans in chunks(batch.column(1)):
+            _, own, texts = template(spans, common)
+            sums, opening = running_sums(own), np.flatnonzero(_within(own, openings))
+            for length in lengths:
+                first = opening[opening + length <= len(own)]
+                first = first[texts[first] == texts[first + length - 1]]
+                found = run_hashes(sums, first, first + length)
+                keep = _within(found, wanted)
+                held = np.unique(np.stack([texts[first[keep]].astype(np.uint64), found[keep]]), axis=1)
+                if held.size:
+                    ids = batch.column(0).take(pa.array(row + held[0].astype(np.int64)))
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(held[1].view(np.int64))], names=["doc_id", "words"])
+
+
+def _hold_whole(docs: DataFrame, benchmark: DataFrame, common: np.ndarray) -> DataFrame | None:
+    """The documents that hold items without a countable window, if there are such items."""
+    kind = benchmark.schema["item_id"].dataType.simpleString()
+    whole = benchmark.select("item_id", "text").mapInArrow(
+        lambda batches: _whole_batches(batches, common), f"item_id {kind}, words long, opening long, length int"
+    )
+    whole = stored(whole, "short-items")
+    sorted_hashes = lambda rows, name: np.sort(rows.toPandas()[name].to_numpy(np.int64).view(np.uint64))
+    lengths = sorted(r["length"] for r in whole.select("length").distinct().collect())
+    if not lengths:
+        return None
+    openings = sorted_hashes(whole.select("opening").distinct(), "opening")
+    hashes = whole.select("words").distinct()
+    passes = -(-hashes.count() // HASHES_AT_ONCE)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    held = None
+    for k in range(passes):
+        wanted = sorted_hashes(hashes.where(F.pmod("words", F.lit(passes)) == k), "words")
+        found = docs.select("doc_id", "text").mapInArrow(
+            lambda batches, wanted=wanted: _held_batches(batches, common, wanted, openings, lengths), f"doc_id {kind}, words long"
+        )
+        held = found if held is None else held.unionByName(found)
+    return held.join(whole, "words").select("doc_id", "item_id").distinct().select(
+        "doc_id", "item_id", F.lit(1).cast("long").alias("n_windows"), F.lit(1.0).alias("share"), F.lit(False).alias("changed")
+    )
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold a benchmark item, perhaps with other slot values.
 
     Returns ``doc_id``, ``item_id``, ``n_windows`` (that match), ``share`` (of the
-    item's windows) and ``changed`` (whether a slot has another value).
+    item's windows) and ``changed`` (whether a slot has another value).  An item
+    without a countable window counts as one window.
     """
     common = common_words(benchmark)
     items = template_windows(benchmark.select("item_id", "text"), common).dropDuplicates(["id", "reading", "at"])
@@ -241,10 +318,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     same_item = runs["item_id"].eqNullSafe(sizes["id"]) & (runs["reading"] == sizes["reading"])
     runs = runs.join(sizes, same_item).where(agree & (F.col("n_windows") >= needed))
     best = F.max(F.struct("n_windows", (~changed).alias("same"), "item_windows"))
-    return runs.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
+    found = runs.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
         "doc_id",
         "item_id",
         F.col("best.n_windows").alias("n_windows"),
         (F.col("best.n_windows") / F.col("best.item_windows")).alias("share"),
         (~F.col("best.same")).alias("changed"),
     )
+    whole = _hold_whole(docs, benchmark, common)
+    return found if whole is None else found.unionByName(whole)

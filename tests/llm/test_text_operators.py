@@ -261,6 +261,17 @@ def test_templates_catch_names_that_begin_sentences_and_long_numbers(spark):
     assert {(r["doc_id"], r["item_id"], r["changed"]) for r in found.collect()} == {(0, 1, True), (1, 2, True), (2, 1, True)}
 
 
+def test_templates_find_short_items_and_arithmetic(spark):
+    # Made-up benchmark questions.
+    items = ["Who wrote Faust?", "12 + 5 * 3 - 4 / 2 + 19 - 6 * 7 + 1 = ?", "Ann, Bob, 3, 4, 5, 6, 7, 8 and Eve", "?!", "", None]
+    rng = random.Random(5)
+    texts = [f"{words(rng, 30)} who wrote FAUST {words(rng, 30)}", f"so {items[1]} {items[1]}", items[1].replace("19", "18"), f"x {items[2]}", "who wrote", "Faust", "", None]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = templates.contaminated(rows, bench).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["changed"]) for r in found) == [(0, 0, False), (1, 1, False), (3, 2, False)]
+
+
 def test_secrets(spark):
     # Made-up credentials.
     body = "abcDEF0123456789abcDEF01234567"
