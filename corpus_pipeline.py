@@ -5,8 +5,9 @@ kept, and returns a DataFrame.  ``run`` writes each result to the shared folder
 named by ``spark.checkpoint.dir`` and reads it again for the next stage, so a lost
 executor never costs more than the stage at hand.
 
-A row without a ``doc_id`` can't be named by a verdict and stays; rows that repeat
-a ``doc_id`` share its verdict, and one of them stays after exact deduplication.
+A row without a ``doc_id`` can't be named by a verdict and stays.  Rows that repeat
+a ``doc_id`` share its verdict, but exact deduplication judges each by its own text
+and keeps one of those that repeat both.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickscope.llm import jobs
 from clickscope.llm.byte_bpe import ByteBpe
-from clickscope.llm.exact_copies import exact_copies
+from clickscope.llm.exact_copies import exact_copies, text_digest
 from clickscope.llm.similar_texts import similar_texts
 from clickscope.llm.templates import contaminated
 from clickscope.llm.toxic_spans import THRESHOLD, score_toxicity
@@ -36,10 +37,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
-    verdicts = exact_copies(docs)
-    kept = _without(docs, verdicts.where("NOT kept"))
-    repeated = verdicts.where("kept AND group_size > 1 AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    verdicts = exact_copies(docs).withColumnRenamed("digest", "text_digest")
+    copies = verdicts.where("NOT kept").select("doc_id", "text_digest").distinct()
+    kept = docs.withColumn("text_digest", text_digest(F.col("text"))).join(copies, ["doc_id", "text_digest"], "left_anti")
+    again = verdicts.where("kept AND group_size > 1 AND doc_id IS NOT NULL").groupBy("doc_id", "text_digest").count()
+    if not again.where("count > 1").isEmpty():
+        longest = F.max_by(F.struct(*docs.columns), F.coalesce(F.char_length("text"), F.lit(0)))
+        named = kept.where("doc_id IS NOT NULL").groupBy("doc_id", "text_digest").agg(longest.alias("row"))
+        return named.select("row.*").unionByName(kept.where("doc_id IS NULL").select(docs.columns))
+    return kept.select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
