@@ -59,9 +59,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the token ids of each text as ``token_ids``, and their number as ``n_tokens``."""
-    encoded = docs.withColumn("token_ids", ByteBpe(spark).encode("text"))
-    return encoded.withColumn("n_tokens", F.size("token_ids"))
+    """Add each text's token ids as ``token_ids``, their number as ``n_tokens``, and ``restored``.
+
+    ``restored`` tells whether the ids decode to the bytes of the text; a null text counts as empty.
+    """
+    bpe = ByteBpe(spark)
+    encoded = docs.withColumn("token_ids", bpe.encode("text"))
+    same = bpe.decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.withColumn("n_tokens", F.size("token_ids")).withColumn("restored", same)
 
 
 STAGES = [

@@ -1,6 +1,11 @@
 """Stages of the corpus pipeline on small made-up tables."""
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 import corpus_pipeline
+from clickscope.llm.byte_bpe import ByteBpe
 
 
 def test_exact_dedup_judges_repeated_and_missing_ids_by_text(spark):
@@ -9,3 +14,15 @@ def test_exact_dedup_judges_repeated_and_missing_ids_by_text(spark):
     kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
     expected = [(1, "a b"), (1, "c"), (2, "d"), (None, "e"), (None, "e"), (None, "f")]
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_tokenizing_tells_whether_ids_give_back_the_text(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "one é\n"), (2, ""), (3, None)], "doc_id long, text string")
+    assert [r["restored"] for r in corpus_pipeline.tokenize(spark, docs, "").collect()] == [True] * 3
+
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def wrong(texts: pa.Array) -> pa.Array:
+        return pa.array([[0]] * len(texts), pa.list_(pa.int32()))
+
+    monkeypatch.setattr(ByteBpe, "encode", lambda self, text: wrong(text))
+    assert [r["restored"] for r in corpus_pipeline.tokenize(spark, docs, "").collect()] == [False] * 3
