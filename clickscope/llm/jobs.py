@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickscope.llm import chat_format, secret_scan
 from clickscope.llm.byte_bpe import ByteBpe
 from clickscope.llm.exact_copies import exact_copies
+from clickscope.llm.harmonic_packing import pack_harmonically
 from clickscope.llm.packing import pack_documents
 from clickscope.llm.repeated_bytes import remove_repeats
 from clickscope.llm.shards import assign_shards
@@ -135,3 +136,22 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def pack_by_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in harmonically packed sequences, with a checksum of its ids."""
+    packed = pack_harmonically(load(spark, folder, "documents"))
+    pieces = F.arrays_zip("doc_ids", "starts", "lengths", "offsets", "doc_tokens")
+    listed = F.transform(
+        pieces,
+        lambda p: F.struct(
+            p["doc_ids"].alias("doc_id"),
+            p["starts"].alias("start"),
+            p["lengths"].cast("long").alias("length"),
+            F.crc32(F.substring("ids", 4 * p["offsets"] + 1, 4 * p["lengths"])).alias("ids_crc32"),
+            p["doc_tokens"].alias("doc_tokens"),
+            F.col("sequence_id"),
+            p["offsets"].cast("long").alias("offset"),
+        ),
+    )
+    return packed.select(F.inline(listed))
