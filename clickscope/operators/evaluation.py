@@ -159,9 +159,9 @@ def score_cumulatives(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFr
     )
 
 
-def roc_auc(scored: DataFrame) -> DataFrame:
+def roc_auc(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
     """Exact ROC AUC per model (ties count one half); null with one class."""
-    cum = score_cumulatives(scored)
+    cum = score_cumulatives(scored, buckets)
     auc = cum.groupBy("model").agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("_w"),
         F.first("P").alias("P"),

@@ -1,193 +1,105 @@
-"""SHAP values of tree ensembles (path-dependent TreeSHAP), computed on Spark.
+"""SHAP values of forests and boosted trees (path-dependent TreeSHAP).
 
-The fitted model is saved and its node table -- one row per tree node with
-split, children and training counts -- is read back as a DataFrame.  Each
-root-to-leaf path is reduced to the distinct features it tests: for feature
-f, ``z_f`` is the share of training rows that follow the path's splits on f
-and ``o_f(x)`` is 1 when x satisfies them.  With the path-dependent value
-function v(S) = sum over leaves of value * prod(o_f for f in S, z_f
-otherwise), the Shapley value of feature i is
+Each leaf of a tree is reduced to the distinct features that its path tests: for
+feature f, ``z_f`` is the share of training rows that follow the path's splits on f, and
+``o_f(x)`` is 1 when x satisfies them.  With the path-dependent value function
+v(S) = sum over leaves of value * prod(o_f for f in S, z_f otherwise), the Shapley value
+of feature i is
 
     phi_i(x) = sum over leaves containing i of
                value * (o_i - z_i) * sum_s w(s, d) * [t^s] prod_{f != i} (z_f + o_f t)
 
-with w(s, d) = s! (d - s - 1)! / d! and d the leaf's distinct features.  The
-polynomial is built once per leaf and divided by each factor, so a batch of
-rows costs O(leaves x d^2) vector operations.  The leaf tables are broadcast
-(their size is the model's, not the data's) and rows are scored in parallel
-by ``mapInPandas``.
+with w(s, d) = s! (d - s - 1)! / d! and d the leaf's distinct features.  The polynomial is
+built once per leaf and divided by each factor, so a batch of rows costs
+O(leaves x d^2) vector operations.  Trees come to the rows a part at a time (see
+:func:`clickscope.operators.models.sum_over_trees`).
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import cache
+from math import factorial
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.runtime import work_path
+from clickscope.operators.models import sum_over_trees
+from clickscope.operators.trees import Tree
 
 
-@dataclass
-class Leaf:
+class Leaf(NamedTuple):
     features: np.ndarray  # distinct features on the path
     zero: np.ndarray  # z_f per feature
-    low: np.ndarray  # x_f must be > low
+    low: np.ndarray  # the bin of x_f must be > low
     high: np.ndarray  # and <= high
     value: float
 
 
-def _node_tables(spark: SparkSession, model):
-    path = work_path(spark, "tree-model")
-    model.write().overwrite().save(path)
-    nodes = spark.read.parquet(f"{path}/data").select(
-        "treeID",
-        F.col("nodeData.id").alias("id"),
-        F.col("nodeData.prediction").alias("prediction"),
-        F.col("nodeData.impurityStats").alias("stats"),
-        F.col("nodeData.rawCount").alias("count"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.col("nodeData.split.leftCategoriesOrThreshold").alias("threshold"),
-    )
-    weights = {
-        int(r[0]): float(r[2]) for r in spark.read.parquet(f"{path}/treesMetadata").collect()
-    }
-    return nodes, weights
-
-
-def tree_leaves(spark: SparkSession, model, kind: str) -> tuple[list[list[Leaf]], float]:
-    """Leaves of every tree and the ensemble's constant offset.
-
-    ``kind`` is 'forest' (explain the averaged positive-class probability)
-    or 'boosting' (explain the log-odds, twice MLlib's margin).
-    """
-    nodes, weights = _node_tables(spark, model)
-    by_tree: dict[int, dict[int, dict]] = {}
-    for r in nodes.collect():
-        by_tree.setdefault(int(r["treeID"]), {})[int(r["id"])] = r.asDict()
-    n_trees = len(by_tree)
-    trees = []
-    for tid in sorted(by_tree):
-        table = by_tree[tid]
-        scale = 1.0 / n_trees if kind == "forest" else 2.0 * weights.get(tid, 1.0)
-        leaves: list[Leaf] = []
-        root = min(table)
-        stack = [(root, {})]
-        while stack:
-            nid, conds = stack.pop()
-            node = table[nid]
-            if node["left"] is None or node["left"] < 0:
-                if kind == "forest":
-                    stats = node["stats"]
-                    total = float(sum(stats))
-                    value = (stats[1] / total) if total > 0 and len(stats) > 1 else 0.0
-                else:
-                    value = float(node["prediction"])
-                feats = sorted(conds)
-                leaves.append(
-                    Leaf(
-                        np.array(feats, dtype=int),
-                        np.array([conds[f][0] for f in feats], dtype=float),
-                        np.array([conds[f][1] for f in feats], dtype=float),
-                        np.array([conds[f][2] for f in feats], dtype=float),
-                        scale * value,
-                    )
-                )
-                continue
-            f = int(node["feature"])
-            thr = float(node["threshold"][0])
-            parent = float(node["count"])
-            for child, go_left in ((node["left"], True), (node["right"], False)):
-                share = float(table[child]["count"]) / parent if parent > 0 else 0.0
-                z, lo, hi = conds.get(f, (1.0, -np.inf, np.inf))
-                nxt = dict(conds)
-                nxt[f] = (z * share, lo, min(hi, thr)) if go_left else (z * share, max(lo, thr), hi)
-                stack.append((child, nxt))
-        trees.append(leaves)
-    return trees, 0.0
-
-
-def _make_kernel():
-    """The per-batch SHAP routine as a closure, so it ships to workers by value.
-
-    Leaves are passed as plain tuples (features, zero, low, high, value).
+def tree_leaves(tree: Tree) -> Iterator[Leaf]:
+    """The leaves of a tree with what their paths ask of each feature."""
+    nodes = list(zip(*(column.tolist() for column in tree)))
+    names = Tree._fields
+    feature, cut, left, value, weight = (names.index(n) for n in ("feature", "cut", "left", "value", "weight"))
+    stack: list[tuple[int, dict]] = [(0, {})]
+    while stack:
+        at, path = stack.pop()
+        node = nodes[at]
+        f = node[feature]
+        if f < 0:
+            asked = [np.array(c) for c in zip(*path.values())] or [np.empty(0)] * 3
+            yield Leaf(np.array(list(path), int), *asked, node[value])
+            continue
+        zero, low, high = path.get(f, (1.0, -np.inf, np.inf))
+        for child, new in ((node[left], (low, min(high, node[cut]))), (node[left] + 1, (max(low, node[cut]), high))):
+            stack.append((child, path | {f: (zero * nodes[child][weight] / node[weight], *new)}))
+
+
+@cache
+def _orders(d: int) -> np.ndarray:
+    """The share of feature orders in which s of the d - 1 other features come first."""
+    return np.array([factorial(s) * factorial(d - s - 1) / factorial(d) for s in range(d)])
+
+
+def shap_batch(tree: Tree, bins: np.ndarray) -> np.ndarray:
+    """SHAP values (rows x features) of one tree, with its expected value as a last column."""
+    n, width = bins.shape
+    phi = np.zeros((n, width + 1))
+    for features, zero, low, high, value in tree_leaves(tree):
+        d = len(features)
+        phi[:, -1] += value * zero.prod()
+        if d == 0 or value == 0.0:
+            continue
+        x = bins[:, features]
+        ones = ((x > low) & (x <= high)).astype(float)
+        poly = np.ones((n, 1))
+        for j in range(d):
+            longer = np.zeros((n, j + 2))
+            longer[:, :-1] += poly * zero[j]
+            longer[:, 1:] += poly * ones[:, j : j + 1]
+            poly = longer
+        for j in range(d):
+            z = zero[j]
+            by_zero = poly[:, :d] / z if z > 0 else np.zeros((n, d))
+            by_one = np.zeros((n, d))
+            by_one[:, d - 1] = poly[:, d]
+            for k in range(d - 1, 0, -1):
+                by_one[:, k - 1] = poly[:, k] - z * by_one[:, k]
+            others = np.where(ones[:, j : j + 1] > 0, by_one, by_zero)
+            phi[:, features[j]] += value * (ones[:, j] - z) * (others @ _orders(d))
+    return phi
+
+
+def shap_values(rows: DataFrame, grown: DataFrame, edges: np.ndarray) -> DataFrame:
+    """``rows`` with ``shap``, a value for each component, and the model's ``expected`` value.
+
+    Together they add up to a forest's score, or the log-odds of boosted trees.
     """
-    import math as _math
-
-    import numpy as _np
-
-    def weights(d):
-        return _np.array(
-            [_math.factorial(s) * _math.factorial(d - s - 1) / _math.factorial(d) for s in range(d)]
-        )
-
-    def kernel(x, trees, n_features):
-        phi = _np.zeros((len(x), n_features))
-        base = 0.0
-        for leaves in trees:
-            for feats, zero, low, high, value in leaves:
-                d = len(feats)
-                base += value * float(_np.prod(zero)) if d else value
-                if d == 0 or value == 0.0:
-                    continue
-                xf = x[:, feats]
-                ones = ((xf > low) & (xf <= high)).astype(float)
-                poly = _np.ones((len(x), 1))
-                for j in range(d):
-                    nxt = _np.zeros((len(x), poly.shape[1] + 1))
-                    nxt[:, :-1] += poly * zero[j]
-                    nxt[:, 1:] += poly * ones[:, j:j + 1]
-                    poly = nxt
-                w = weights(d)
-                for j in range(d):
-                    z = zero[j]
-                    by_zero = poly[:, :d] / z if z > 0 else _np.zeros((len(x), d))
-                    by_one = _np.zeros((len(x), d))
-                    by_one[:, d - 1] = poly[:, d]
-                    for k in range(d - 1, 0, -1):
-                        by_one[:, k - 1] = poly[:, k] - z * by_one[:, k]
-                    q = _np.where(ones[:, j:j + 1] > 0, by_one, by_zero)
-                    phi[:, feats[j]] += value * (ones[:, j] - z) * (q @ w)
-        return phi, base
-
-    return kernel
-
-
-def _as_tuples(trees: list[list[Leaf]]):
-    return [[(lf.features, lf.zero, lf.low, lf.high, lf.value) for lf in leaves] for leaves in trees]
-
-
-def shap_batch(x: np.ndarray, trees: list[list[Leaf]], n_features: int) -> tuple[np.ndarray, float]:
-    """SHAP values (rows x features) and the expected value for a batch of rows."""
-    return _make_kernel()(x, _as_tuples(trees), n_features)
-
-
-def shap_values(df: DataFrame, model, kind: str, vec: str = "features", key: str = "row_key") -> DataFrame:
-    """(key, shap array, expected) for every row of ``df`` (an MLlib vector column)."""
-    spark = df.sparkSession
-    trees, _ = tree_leaves(spark, model, kind)
-    n_features = int(model.numFeatures)
-    shared = spark.sparkContext.broadcast(_as_tuples(trees))
-    kernel = _make_kernel()
-    from pyspark.ml.functions import vector_to_array
-
-    rows = df.select(key, vector_to_array(F.col(vec)).alias("_x"))
-
-    def run(batches):
-        ts = shared.value
-        for batch in batches:
-            x = np.array(batch["_x"].tolist(), dtype=float).reshape(len(batch), n_features)
-            phi, base = kernel(x, ts, n_features)
-            yield pd.DataFrame({key: batch[key], "shap": list(phi), "expected": base})
-
-    key_type = df.schema[key].dataType.simpleString()
-    tasks = max(1, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks).mapInPandas(run, f"{key} {key_type}, shap array<double>, expected double")
+    d = len(edges)
+    found = sum_over_trees(rows, grown, edges, shap_batch, d + 1)
+    return found.withColumns({"shap": F.slice("total", 1, d), "expected": F.col("total")[d]}).drop("total")
 
 
 def shap_importance(shap: DataFrame, model_name: str, n_features: int) -> DataFrame:
@@ -198,4 +110,3 @@ def shap_importance(shap: DataFrame, model_name: str, n_features: int) -> DataFr
     return shap.sparkSession.createDataFrame(
         [r[:3] for r in rows], "model string, component string, mean_abs_shap double"
     )
-

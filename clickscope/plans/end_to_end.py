@@ -23,7 +23,7 @@ class RunOutputs:
 
 def run_pipeline(
     spark: SparkSession, base_dir: str, output_dir: str | None = None,
-    budget=prediction.DEFAULT_BUDGET, leak_free: bool = False,
+    leak_free: bool = False,
 ) -> RunOutputs:
     """Clean, featurize, diagnose, reduce, segment and compare the models.
 
@@ -38,7 +38,7 @@ def run_pipeline(
     validation = diagnostics.validate_features(model_inputs)
     high = diagnostics.high_correlations(diagnostics.correlation_matrix(model_inputs))
     seg = segment_visitors(reduced.features, reduced.projected, f"{out}/segments")
-    pred = prediction.predict_conversion(spark, base_dir, budget, f"{out}/results", reduced=reduced)
+    pred = prediction.predict_conversion(spark, base_dir, f"{out}/results", reduced=reduced)
     return RunOutputs(pred.results, validation, high, seg, pred)
 
 

@@ -1,24 +1,20 @@
-"""Purchase-propensity jobs: training-set preparation, models and their comparison.
-
-``DEFAULT_BUDGET`` (the project's settings: 20 search draws, 3 search folds,
-5 validation folds, 8 learning-curve sizes, full tree counts) is what every
-job below uses unless it is given another ``budget``.
-"""
+"""Purchase-propensity jobs: training-set preparation, models and their comparison."""
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.operators import evaluation, models, oversampling, reduction, sampling
+from clickscope.operators import evaluation, explain, models, oversampling, reduction, sampling
 from clickscope.operators.features import MODEL_INPUTS
 from clickscope.plans.segmentation import reduce_visitors
-from clickscope.runtime import materialize, work_path
+from clickscope.runtime import materialize, stored
 from clickscope.sources import write_csv
 
-DEFAULT_BUDGET = models.DEFAULT_BUDGET
 NEGATIVES_KEPT = 150_000
 
 
@@ -31,8 +27,7 @@ class Prepared:
     balance: DataFrame
     pos_weight: float
     smoted: DataFrame  # visitorid, pca, purchased, synthetic, row_key
-    train: DataFrame  # row_key, features, label
-    test: DataFrame  # row_key, features, label
+    test: DataFrame  # row_id, pca, label
 
 
 def prepare(
@@ -51,16 +46,10 @@ def prepare(
     train_rows = with_split.where(F.col("split") == "train").drop("split")
     test_rows = with_split.where(F.col("split") == "test").drop("split")
     smoted = materialize(oversampling.smote(train_rows))
-    train = materialize(models.training_frame(smoted))
-    test = materialize(
-        models.training_frame(test_rows.withColumn("row_key", F.col("visitorid")))
-    )
-    labels = {int(r[0]) for r in test.select(F.col("label").cast("int")).distinct().collect()}
-    if len(labels) < 2:
-        import warnings
-
+    test = materialize(test_rows.select(F.col("visitorid").alias("row_id"), "pca", F.col("purchased").cast("int").alias("label")))
+    if test.select("label").distinct().count() < 2:
         warnings.warn("the test rows hold a single class", stacklevel=2)
-    return Prepared(red.projected, red.pca, down, split, balance, pos_weight, smoted, train, test)
+    return Prepared(red.projected, red.pca, down, split, balance, pos_weight, smoted, test)
 
 
 def downsample_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,112 +76,115 @@ def smote(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
+SEARCH_SCHEMA = "model string, draw int, params string, mean_auc double, best boolean"
+CV_SCHEMA = "model string, fold int, auc double, mean_auc double, std_auc double"
+CURVE_SCHEMA = (
+    "model string, fraction double, train_rows bigint, train_auc_mean double, "
+    "train_auc_std double, val_auc_mean double, val_auc_std double"
+)
+
 
 @dataclass
 class Tuned:
+    """A prepared training set with the best settings of the tree models, fitted on all of it."""
+
     prepared: Prepared
-    forest_rows: list
-    forest_params: dict
-    boosting_rows: list
-    boosting_params: dict
+    data: models.Training
+    search: DataFrame
+    params: dict[str, dict]
+    trees: dict[str, DataFrame]
 
 
-def tune(prep: Prepared, budget: models.Budget) -> Tuned:
-    f_rows, f_best = models.random_search(prep.train, "forest", budget)
-    b_rows, b_best = models.random_search(prep.train, "boosting", budget, pos_weight=prep.pos_weight)
-    return Tuned(prep, f_rows, f_best, b_rows, b_best)
+def tune(spark: SparkSession, prep: Prepared, families: tuple[str, ...] = models.BASES) -> Tuned:
+    """Search each family's grid and refit its best point."""
+    data = models.training_table(prep.smoted)
+    found = models.random_search(spark, data, prep.pos_weight, {f: models.GRIDS[f] for f in families})
+    trees = {f: models.fit_trees(spark, data, f, params, prep.pos_weight) for f, params in found.best.items()}
+    return Tuned(prep, data, spark.createDataFrame(found.rows, SEARCH_SCHEMA), found.best, trees)
 
 
-def model_specs(t: Tuned, budget: models.Budget) -> list[models.ModelSpec]:
-    return [
-        models.ModelSpec("logistic", budget=budget),
-        models.ModelSpec("forest", t.forest_params, budget=budget),
-        models.ModelSpec("boosting", t.boosting_params, pos_weight=t.prepared.pos_weight, budget=budget),
-        models.stacking_spec(t.forest_params, t.boosting_params, t.prepared.pos_weight, budget),
-    ]
+def _scored_table(family: str, scored: DataFrame) -> DataFrame:
+    """(model, row_id, label, score, prediction) of scored test rows."""
+    prediction = (F.col("score") > 0.5).cast("int").alias("prediction")
+    return scored.select(F.lit(models.MODEL_NAMES[family]).alias("model"), "row_id", "label", "score", prediction)
 
 
-def _score_one(spec: models.ModelSpec, prep: Prepared) -> DataFrame:
-    fitted = models.fit_model(spec, prep.train)
-    return models.scored_table(spec.name, fitted, prep.test)
+def _logistic(prep: Prepared) -> DataFrame:
+    return _scored_table("logistic", models.logistic_scores(prep.smoted, prep.test))
 
 
-def logistic_regression(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
-    prep = prepare(spark, base_dir)
-    return _score_one(models.ModelSpec("logistic", budget=budget), prep)
+def _trees(t: Tuned, family: str) -> DataFrame:
+    return _scored_table(family, models.tree_scores(t.prepared.test, t.trees[family], t.data.edges, family))
 
 
-def random_forest(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
-    prep = prepare(spark, base_dir)
-    _, best = models.random_search(prep.train, "forest", budget)
-    return _score_one(models.ModelSpec("forest", best, budget=budget), prep)
+def _stacking(spark: SparkSession, t: Tuned, forest: DataFrame, boosting: DataFrame) -> DataFrame:
+    """The stacking ensemble's test scores, from those of its base models."""
+    fits = models.stacking_fits("test", t.params, (), t.prepared.pos_weight)
+    weights = models.fit_stacking(models.fold_scores(spark, t.data, fits)).drop("cell")
+    both = forest.select("row_id", "label", F.col("score").alias("f")).join(boosting.select("row_id", F.col("score").alias("b")), "row_id")
+    # The weights are a single row.
+    scored = both.join(F.broadcast(stored(weights, "stacking")), F.lit(True))
+    return _scored_table("stacking", scored.withColumn("score", models.stacked(F.col("f"), F.col("b"))))
 
 
-def boosted_trees(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
-    prep = prepare(spark, base_dir)
-    _, best = models.random_search(prep.train, "boosting", budget, pos_weight=prep.pos_weight)
-    return _score_one(models.ModelSpec("boosting", best, pos_weight=prep.pos_weight, budget=budget), prep)
+def score_tuned(spark: SparkSession, t: Tuned) -> DataFrame:
+    """The test visitors as scored by all four models."""
+    bases = {family: stored(_trees(t, family), f"{family}-scores") for family in models.BASES}
+    parts = [_logistic(t.prepared), *bases.values(), _stacking(spark, t, **bases)]
+    return stored(reduce(DataFrame.unionByName, parts), "model-scores")
 
 
-def stacking(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
-    t = tune(prepare(spark, base_dir), budget)
-    return _score_one(model_specs(t, budget)[3], t.prepared)
+def logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _logistic(prepare(spark, base_dir))
 
 
-def random_search(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
-    t = tune(prepare(spark, base_dir), budget)
-    return spark.createDataFrame(
-        t.forest_rows + t.boosting_rows,
-        "model string, draw int, params string, mean_auc double, best boolean",
-    )
+def random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _trees(tune(spark, prepare(spark, base_dir), ("forest",)), "forest")
 
 
-def score_models(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
-    t = tune(prepare(spark, base_dir), budget)
-    return _score_all(t, budget)
+def boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _trees(tune(spark, prepare(spark, base_dir), ("boosting",)), "boosting")
 
 
-def _score_all(t: Tuned, budget: models.Budget) -> DataFrame:
-    from concurrent.futures import ThreadPoolExecutor
+def stacking(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = tune(spark, prepare(spark, base_dir))
+    return _stacking(spark, t, *(stored(_trees(t, family), f"{family}-scores") for family in models.BASES))
 
-    specs = model_specs(t, budget)
-    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
-        parts = list(pool.map(lambda s: materialize(_score_one(s, t.prepared)), specs))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
+def random_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tune(spark, prepare(spark, base_dir)).search
 
-def cross_val_auc(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
-    t = tune(prepare(spark, base_dir), budget)
-    rows = models.cross_val_auc(t.prepared.train, model_specs(t, budget), budget.cv_folds, budget)
-    return spark.createDataFrame(rows, "model string, fold int, auc double, mean_auc double, std_auc double")
 
+def score_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    return score_tuned(spark, tune(spark, prepare(spark, base_dir)))
+
+
+def _validated(spark: SparkSession, t: Tuned) -> DataFrame:
+    return spark.createDataFrame(models.cross_val_auc(spark, t.data, t.params, t.prepared.pos_weight), CV_SCHEMA)
+
+
+def cross_val_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _validated(spark, tune(spark, prepare(spark, base_dir)))
 
-def learning_curve(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
-    t = tune(prepare(spark, base_dir), budget)
-    rows = models.learning_curve(t.prepared.train, model_specs(t, budget), budget)
-    return spark.createDataFrame(
-        rows,
-        "model string, fraction double, train_rows bigint, train_auc_mean double, "
-        "train_auc_std double, val_auc_mean double, val_auc_std double",
-    )
 
+def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = tune(spark, prepare(spark, base_dir))
+    return spark.createDataFrame(models.learning_curve(spark, t.data, t.params, t.prepared.pos_weight), CURVE_SCHEMA)
 
-def forest_importance(fitted: models.FittedModel, spark: SparkSession) -> DataFrame:
-    """(component 'PC1'.., importance) of a fitted forest, largest first."""
-    imp = fitted.model.featureImportances.toArray()
-    rows = [(f"PC{i + 1}", float(v), i) for i, v in enumerate(imp)]
-    rows.sort(key=lambda r: (-r[1], r[2]))
-    return spark.createDataFrame([(c, v) for c, v, _ in rows], "component string, importance double")
 
+def component_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = tune(spark, prepare(spark, base_dir), ("forest",))
+    return models.forest_importance(t.trees["forest"], len(t.data.edges))
 
-def component_importance(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
-    prep = prepare(spark, base_dir)
-    _, best = models.random_search(prep.train, "forest", budget)
-    fitted = models.fit_model(models.ModelSpec("forest", best, budget=budget), prep.train)
-    return forest_importance(fitted, spark)
+
+def shap_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean absolute SHAP value of each component for the forest and the boosted trees, over all test visitors."""
+    t = tune(spark, prepare(spark, base_dir))
+    parts = []
+    for family in models.BASES:
+        values = stored(explain.shap_values(t.prepared.test, t.trees[family], t.data.edges), "shap")
+        parts.append(explain.shap_importance(values, models.MODEL_NAMES[family], len(t.data.edges)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---------------------------------------------------------------- comparison
@@ -226,6 +218,61 @@ def model_results(scored: DataFrame, cv: DataFrame) -> DataFrame:
     )
 
 
+FITTED_REPORT_COLUMNS = ["model", "rule", "threshold", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "f2"]
+
+
+@dataclass
+class FittedReports:
+    """What the evaluation says about fitted models, by model."""
+
+    rules: DataFrame  # at the default and at the best cut-offs
+    classes: DataFrame
+    roc: DataFrame
+    precision_recall: DataFrame
+    calibration: DataFrame
+    sweep: DataFrame
+    mcnemar: DataFrame
+
+
+def judge(scored: DataFrame) -> FittedReports:
+    """All evaluation reports on scored rows, which should be a stored table."""
+    sweep = evaluation.threshold_sweep(scored)
+    best = evaluation.best_thresholds(sweep)
+    rule = lambda name, threshold, above: F.struct(F.lit(name).alias("rule"), threshold.alias("threshold"), F.lit(above).alias("above"))
+    rules = F.array(
+        rule("default", F.lit(0.5), True), rule("best_f1", F.col("f1_threshold"), False), rule("best_f2", F.col("f2_threshold"), False)
+    )
+    # One row for each model and rule.
+    cut = scored.join(F.broadcast(best.select("model", F.inline(rules))), "model")
+    buys = F.when(F.col("above"), F.col("score") > F.col("threshold")).otherwise(F.col("score") >= F.col("threshold"))
+    y = F.col("label") == 1
+    counted = cut.groupBy("model", "rule", "threshold").agg(
+        F.count_if(buys & y).alias("tp"), F.count_if(buys & ~y).alias("fp"), F.count_if(~buys & y).alias("fn"), F.count_if(~buys & ~y).alias("tn")
+    )
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    share = lambda part, whole: F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")), F.lit(0.0))
+    judged = counted.withColumns({
+        "precision": share(tp, tp + fp), "recall": share(tp, tp + fn),
+        "f1": share(2 * tp, 2 * tp + fp + fn), "f2": share(5 * tp, 5 * tp + 4 * fn + fp),
+    })
+    return FittedReports(
+        judged.select(*FITTED_REPORT_COLUMNS), evaluation.classification_report(scored), evaluation.roc_curve(scored),
+        evaluation.pr_curve(scored), evaluation.calibration_curve(scored), sweep, evaluation.mcnemar(scored),
+    )
+
+
+def fitted_model_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four fitted models at the default cut-off and at those of the best F1 and F2.
+
+    The other reports are written beside it in the shared folder.
+    """
+    reports = judge(score_models(spark, base_dir))
+    for name, table in vars(reports).items():
+        if name != "rules":
+            stored(table, f"report-{name.replace('_', '-')}")
+    return reports.rules
+
+
 @dataclass
 class Prediction:
     results: DataFrame
@@ -236,46 +283,18 @@ class Prediction:
     feature_importance: DataFrame
 
 
-def predict_conversion(
-    spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET,
-    output_dir: str | None = None, reduced=None,
-) -> Prediction:
+def predict_conversion(spark: SparkSession, base_dir: str, output_dir: str | None = None, reduced=None) -> Prediction:
     """Prepare, tune, fit, evaluate and compare the four models; write the results table.
 
-    ``reduced`` (from :func:`reduce_visitors`) reuses checkpointed features and
-    PCA vectors instead of recomputing them from the raw log.
+    ``reduced`` (from :func:`reduce_visitors`) reuses features and PCA vectors instead of
+    computing them from the raw log.
     """
-    t = tune(prepare(spark, base_dir, reduced=reduced), budget)
-    specs = model_specs(t, budget)
-    scored = materialize(_score_all(t, budget))
-    cv_rows = models.cross_val_auc(t.prepared.train, specs, budget.cv_folds, budget)
-    cv = spark.createDataFrame(cv_rows, "model string, fold int, auc double, mean_auc double, std_auc double")
-    results = materialize(model_results(scored, cv))
-    forest = models.fit_model(specs[1], t.prepared.train)
-    importance = forest_importance(forest, spark)
-    loadings = reduction.loadings_table(t.prepared.pca, MODEL_INPUTS, spark)
-    comp = importance.select(
-        F.expr("CAST(substring(component, 3) AS INT)").alias("component"), "importance"
-    )
-    feat_imp = evaluation.feature_importance(loadings, comp, MODEL_INPUTS)
-    search = spark.createDataFrame(
-        t.forest_rows + t.boosting_rows, "model string, draw int, params string, mean_auc double, best boolean"
-    )
+    t = tune(spark, prepare(spark, base_dir, reduced=reduced))
+    scored, cv = score_tuned(spark, t), _validated(spark, t)
+    results = stored(model_results(scored, cv), "model-results")
+    importance = models.forest_importance(t.trees["forest"], len(t.data.edges))
+    numbered = importance.select(F.expr("CAST(substring(component, 3) AS INT)").alias("component"), "importance")
+    by_feature = evaluation.feature_importance(reduction.loadings_table(t.prepared.pca, MODEL_INPUTS, spark), numbered, MODEL_INPUTS)
     if output_dir is not None:
         write_csv(results, output_dir, single_file=True)
-    return Prediction(results, scored, cv, search, importance, feat_imp)
-
-
-def shap_importance(spark: SparkSession, base_dir: str, budget: models.Budget = DEFAULT_BUDGET) -> DataFrame:
-    """Mean |SHAP| per component for the tuned forest and boosted trees over all test rows."""
-    from clickscope.operators import explain
-
-    t = tune(prepare(spark, base_dir), budget)
-    specs = model_specs(t, budget)
-    out = None
-    for spec, kind in ((specs[1], "forest"), (specs[2], "boosting")):
-        fitted = models.fit_model(spec, t.prepared.train)
-        shap = materialize(explain.shap_values(t.prepared.test, fitted.model, kind))
-        table = explain.shap_importance(shap, spec.name, int(fitted.model.numFeatures))
-        out = table if out is None else out.unionByName(table)
-    return out
+    return Prediction(results, scored, cv, t.search, importance, by_feature)

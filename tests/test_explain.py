@@ -5,34 +5,36 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
-from clickscope.operators import explain
+from clickscope.operators import explain, models, trees
+
+PARAMS = {
+    "forest": {"n_estimators": 3, "max_depth": 3, "min_samples_split": 2, "max_features": "sqrt"},
+    "boosting": {"n_estimators": 3, "max_depth": 3, "learning_rate": 0.2, "subsample": 0.9, "colsample_bytree": 1.0, "reg_alpha": 0.1, "reg_lambda": 1},
+}
 
 
 @pytest.fixture(scope="module")
-def data(spark):
+def table(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=(300, 3))
     x[:, 2] = 1.0  # a constant feature, made up for the test
     y = ((x[:, 0] + 0.5 * x[:, 1]) > 0).astype(int)
-    rows = [(i, Vectors.dense(x[i]), float(y[i])) for i in range(len(x))]
-    return spark.createDataFrame(rows, ["row_key", "features", "label"])
+    rows = [(i, [float(v) for v in x[i]], int(y[i])) for i in range(len(x))]
+    return spark.createDataFrame(rows, "row_key long, pca array<double>, purchased int")
 
 
-def _brute_force(x, trees, n):
+def _brute_force(x, grown, n):
     """Exact Shapley values of the path-dependent value function."""
+    leaves = [leaf for tree in grown for leaf in explain.tree_leaves(tree)]
+
     def value(subset):
         total = 0.0
-        for leaves in trees:
-            for leaf in leaves:
-                w = leaf.value
-                for f, z, lo, hi in zip(leaf.features, leaf.zero, leaf.low, leaf.high):
-                    w *= float(lo < x[f] <= hi) if f in subset else z
-                total += w
+        for leaf in leaves:
+            w = leaf.value
+            for f, z, lo, hi in zip(leaf.features, leaf.zero, leaf.low, leaf.high):
+                w *= float(lo < x[f] <= hi) if f in subset else z
+            total += w
         return total
 
     phi = np.zeros(n)
@@ -45,24 +47,18 @@ def _brute_force(x, trees, n):
     return phi
 
 
-@pytest.mark.parametrize("kind", ["forest", "boosting"])
-def test_shap_adds_up_and_matches_brute_force(spark, data, kind):
-    est = (
-        RandomForestClassifier(numTrees=3, maxDepth=3, seed=1)
-        if kind == "forest"
-        else GBTClassifier(maxIter=3, maxDepth=3, seed=1)
-    )
-    model = est.fit(data)
-    shap = explain.shap_values(data, model, kind).collect()
-    pred = model.transform(data)
-    if kind == "forest":
-        out = {r["row_key"]: r["p"] for r in pred.select("row_key", vector_to_array("probability")[1].alias("p")).collect()}
-    else:
-        out = {r["row_key"]: 2.0 * r["m"] for r in pred.select("row_key", vector_to_array("rawPrediction")[1].alias("m")).collect()}
-    for r in shap:
-        assert r["expected"] + sum(r["shap"]) == pytest.approx(out[r["row_key"]], abs=1e-9)
+@pytest.mark.parametrize("family", ["forest", "boosting"])
+def test_shap_adds_up_and_matches_brute_force(spark, table, family, monkeypatch):
+    monkeypatch.setattr(models, "NODES_AT_ONCE", 10)  # so that trees come in several parts
+    data = models.training_table(table)
+    grown = models.fit_trees(spark, data, family, PARAMS[family])
+    scored = explain.shap_values(models.tree_scores(table, grown, data.edges, family), grown, data.edges).collect()
+    assert len(scored) == 300
+    for r in scored:
+        total = r["expected"] + sum(r["shap"])
+        assert (total if family == "forest" else 1 / (1 + math.exp(-total))) == pytest.approx(r["score"], abs=1e-9)
         assert r["shap"][2] == pytest.approx(0.0, abs=1e-12)
-    trees, _ = explain.tree_leaves(spark, model, kind)
-    xs = {r["row_key"]: r["f"] for r in data.select("row_key", vector_to_array("features").alias("f")).collect()}
-    for r in shap[:5]:
-        assert np.allclose(r["shap"], _brute_force(np.array(xs[r["row_key"]]), trees, 3), atol=1e-9)
+    local = [trees.Tree(*(np.array(v) for v in r.asDict().values())) for r in grown.drop("tree").collect()]
+    for r in scored[:5]:
+        bins = trees.to_bins(np.array([r["pca"]], np.float32), data.edges)[0]
+        assert np.allclose(r["shap"], _brute_force(bins, local, 3), atol=1e-9)
