@@ -61,17 +61,17 @@ def node_orders(path: np.ndarray, d: int, seed: int) -> np.ndarray:
 def grow(
     bins: np.ndarray, first: np.ndarray, second: np.ndarray, orders: Callable[[np.ndarray], np.ndarray], tried: int,
     depth: int | None, least_rows: int = 2, least_second: float = _NOTHING, l1: float = 0.0, l2: float = 0.0, shares: bool = False,
-) -> Tree:
-    """One tree, whose ``value`` is still ``first``.
+) -> tuple[Tree, np.ndarray]:
+    """One tree, whose ``value`` is still ``first``, and the leaf of each row.
 
     ``orders`` gives an order of features for each node's path, or one for all.  The
     best split of the first ``tried`` counts; a node that none of them splits goes on to
     the next.  ``shares`` says that ``first`` is a part of ``second``, so that a node with
     all or nothing of it is done.
     """
-    n, d = bins.shape
-    flat = bins.ravel()
-    rows, node, path = np.arange(n) * d, np.zeros(n, np.int64), np.ones(1, np.uint64)
+    n = len(bins)
+    columns = bins.T.astype(np.int64)
+    rows, node, path, leaf = np.arange(n), np.zeros(n, np.int64), np.ones(1, np.uint64), np.zeros(n, np.int64)
     known, levels = 1, []
 
     def strength(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -85,15 +85,18 @@ def grow(
             able &= np.minimum(all_a, all_b - all_a) > _NOTHING
         if depth is not None and len(levels) >= depth:
             able[:] = False
-        order, whole, every = orders(path), strength(all_a, all_b), np.arange(nodes)
+        order, whole, every, place = orders(path), strength(all_a, all_b), np.arange(nodes), np.arange(len(node))
         gain, feature, cut = np.zeros(nodes), np.full(nodes, -1), np.zeros(nodes, np.int64)
         for turn in range(order.shape[1]):
             todo = able if turn < tried else able & (feature < 0)
             if not todo.any():
                 break
-            some = slice(None) if todo.all() else todo[node]
+            some = slice(None) if todo.all() else np.flatnonzero(todo[node])
             at = node[some]
-            key = at * BINS + flat[rows[some] + (order[at, turn] if len(order) > 1 else order[0, turn])]
+            if len(order) == 1:
+                key = columns[order[0, turn], some] + at * BINS
+            else:
+                key = columns.take(place[some] + order[:, turn].take(at) * len(node)) + at * BINS
             left_a = np.bincount(key, first[some], nodes * BINS).reshape(nodes, BINS).cumsum(1)[:, :-1]
             left_b = np.bincount(key, second[some], nodes * BINS).reshape(nodes, BINS).cumsum(1)[:, :-1]
             right_b = all_b[:, None] - left_b
@@ -107,12 +110,16 @@ def grow(
         split = feature >= 0
         left = np.where(split, known + 2 * (np.cumsum(split) - 1), 0)
         levels.append(Tree(feature, cut, left, held, all_a, all_b, gain))
-        inner = split[node]
-        rows, node, first, second = rows[inner], node[inner], first[inner], second[inner]
-        node = left[node] - known + (flat[rows + feature[node]] > cut[node])
+        if not split.all():
+            inner = np.flatnonzero(split[node])
+            rows, node, first, second = rows[inner], node[inner], first[inner], second[inner]
+            columns, place = columns.take(inner, 1), place[: len(inner)]
+        node = left.take(node) + (columns.take(place + feature.take(node) * len(node)) > cut.take(node))
+        leaf[rows] = node
+        node -= known
         path = (path[split, None] * np.uint64(2) + np.arange(2, dtype=np.uint64)).ravel()
         known += len(path)
-    return Tree(*map(np.concatenate, zip(*levels)))
+    return Tree(*map(np.concatenate, zip(*levels))), leaf
 
 
 def features_tried(params: dict, d: int) -> int:
@@ -132,7 +139,7 @@ def grow_forest(bins: np.ndarray, label: np.ndarray, weight: np.ndarray, params:
         times = np.bincount(np.random.default_rng([seed, number]).integers(0, len(bins), len(bins)), minlength=len(bins))
         rows = np.flatnonzero(times)
         drawn = times[rows] * weight[rows]
-        tree = grow(
+        tree, _ = grow(
             bins[rows], drawn * label[rows], drawn, lambda path, number=number: node_orders(path, d, seed + number), tried,
             params["max_depth"], params["min_samples_split"], shares=True,
         )
@@ -145,16 +152,18 @@ def grow_boosted(bins: np.ndarray, label: np.ndarray, weight: np.ndarray, params
     margin = np.zeros(n)
     for number in range(params["n_estimators"]):
         rng = np.random.default_rng([seed, number])
-        rows = np.flatnonzero(rng.random(n) < params["subsample"])
+        drawn = rng.random(n) < params["subsample"]
+        rows, rest = np.flatnonzero(drawn), np.flatnonzero(~drawn)
         columns = np.sort(rng.permutation(d)[: max(1, int(params["colsample_bytree"] * d))])[None]
         chance = 1 / (1 + np.exp(-margin[rows]))
-        tree = grow(
+        tree, leaf = grow(
             bins[rows], weight[rows] * (chance - label[rows]), weight[rows] * chance * (1 - chance), lambda path, c=columns: c, d,
             params["max_depth"], least_second=1.0, l1=params["reg_alpha"], l2=params["reg_lambda"],
         )
         step = -params["learning_rate"] / np.maximum(tree.weight + params["reg_lambda"], _NOTHING)
         tree = tree._replace(value=step * shrunk(tree.value, params["reg_alpha"]))
-        margin += leaf_values(tree, bins)
+        margin[rows] += tree.value[leaf]
+        margin[rest] += leaf_values(tree, bins[rest])
         yield tree
 
 
