@@ -27,9 +27,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.operators.sampling import smallest_by_hash
-from clickscope.runtime import join_bounded
+from clickscope.runtime import join_bounded, materialize
 
 SILHOUETTE_SAMPLE = 10_000
+#: Sampled rows that a task of a fit reads.
+ROWS_PER_TASK = 10_000
 SEGMENT_NAMES = ("High-Value Buyers", "Cart Abandoners", "Active Browsers", "Inactive Users")
 
 
@@ -73,12 +75,13 @@ def fit_kmeans_many(
 ) -> dict[int, KMeansResult]:
     """Best fit for each k in ``ks``; all (k, restart) fits share one pool of jobs.
 
-    ``df`` should be materialized; it is read once per iteration of each fit.
+    ``df`` should be materialized; all fits share one copy of its vectors in memory.
     """
-    vectors = df.select(array_to_vector(vec).alias("v"))
+    vectors = df.select(array_to_vector(vec).alias("v")).persist()
     jobs = [(k, seed + r) for k in ks for r in range(restarts)]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
         fits = list(pool.map(lambda j: _fit_once(vectors, j[0], j[1], max_iter, tol), jobs))
+    vectors.unpersist()
     return {
         k: _best_fit([f for (kk, _), f in zip(jobs, fits) if kk == k]) for k in ks
     }
@@ -98,12 +101,11 @@ def kmeans_assign(
 ):
     """Cluster every row; returns (visitorid, cluster) and the fitted result.
 
-    k must be below the number of rows; the fitted centers assign new rows
-    with :meth:`KMeansResult.assign`.
+    The fitted centers assign new rows with :meth:`KMeansResult.assign`.  A k that
+    isn't below the number of rows is skipped: no row is assigned, and there is no result.
     """
-    n = df.count()
-    if k >= n:
-        raise ValueError(f"k = {k} is not below the number of rows ({n})")
+    if k >= df.count():
+        return df.select(key, F.lit(0).alias("cluster")).limit(0), None
     result = fit_kmeans(df, k, restarts, seed, vec)
     return result.assign(df, vec, key), result
 
@@ -272,6 +274,8 @@ def kmeans_scan(
     Every metric is computed on the partition that the kept fit assigns.
     """
     n = sample.count()
+    # A sorted sample lies in one partition; each fit should run on several.
+    sample = materialize(sample.repartition(-(-n // ROWS_PER_TASK) or 1))
     s_rows = silhouette_sample(sample, silhouette_size, key)
     usable = [k for k in ks if k < n]
     fits = fit_kmeans_many(sample, usable, restarts, seed, vec) if usable else {}

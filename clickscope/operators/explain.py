@@ -7,11 +7,11 @@ v(S) = sum over leaves of value * prod(o_f for f in S, z_f otherwise), the Shapl
 of feature i is
 
     phi_i(x) = sum over leaves containing i of
-               value * (o_i - z_i) * sum_s w(s, d) * [t^s] prod_{f != i} (z_f + o_f t)
+               value * (o_i - z_i) * integral from 0 to 1 of prod_{f != i} (z_f (1 - t) + o_f t) dt
 
-with w(s, d) = s! (d - s - 1)! / d! and d the leaf's distinct features.  The polynomial is
-built once per leaf and divided by each factor, so a batch of rows costs
-O(leaves x d^2) vector operations.  Trees come to the rows a part at a time (see
+The integrand is a polynomial of degree d - 1, with d the leaf's distinct features, so
+Gaussian quadrature at d / 2 points is exact.  Rows that satisfy the same splits
+of a path share their values.  Trees come to the rows a part at a time (see
 :func:`clickscope.operators.models.sum_over_trees`).
 """
 
@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from math import factorial
 from typing import NamedTuple
 
 import numpy as np
@@ -58,9 +57,10 @@ def tree_leaves(tree: Tree) -> Iterator[Leaf]:
 
 
 @cache
-def _orders(d: int) -> np.ndarray:
-    """The share of feature orders in which s of the d - 1 other features come first."""
-    return np.array([factorial(s) * factorial(d - s - 1) / factorial(d) for s in range(d)])
+def _quadrature(d: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points and weights that integrate polynomials of degree ``d - 1`` from 0 to 1."""
+    points, weights = np.polynomial.legendre.leggauss(-(-d // 2))
+    return (points[:, None] + 1) / 2, weights[:, None] / 2
 
 
 def shap_batch(tree: Tree, bins: np.ndarray) -> np.ndarray:
@@ -68,27 +68,16 @@ def shap_batch(tree: Tree, bins: np.ndarray) -> np.ndarray:
     n, width = bins.shape
     phi = np.zeros((n, width + 1))
     for features, zero, low, high, value in tree_leaves(tree):
-        d = len(features)
         phi[:, -1] += value * zero.prod()
-        if d == 0 or value == 0.0:
+        if len(features) == 0 or value == 0.0:
             continue
-        x = bins[:, features]
-        ones = ((x > low) & (x <= high)).astype(float)
-        poly = np.ones((n, 1))
-        for j in range(d):
-            longer = np.zeros((n, j + 2))
-            longer[:, :-1] += poly * zero[j]
-            longer[:, 1:] += poly * ones[:, j : j + 1]
-            poly = longer
-        for j in range(d):
-            z = zero[j]
-            by_zero = poly[:, :d] / z if z > 0 else np.zeros((n, d))
-            by_one = np.zeros((n, d))
-            by_one[:, d - 1] = poly[:, d]
-            for k in range(d - 1, 0, -1):
-                by_one[:, k - 1] = poly[:, k] - z * by_one[:, k]
-            others = np.where(ones[:, j : j + 1] > 0, by_one, by_zero)
-            phi[:, features[j]] += value * (ones[:, j] - z) * (others @ _orders(d))
+        x, places = bins[:, features], np.arange(len(features))
+        kinds, kind = np.unique(((x > low) & (x <= high)) @ (1 << places), return_inverse=True)
+        ones = kinds[:, None] >> places & 1
+        t, weights = _quadrature(len(features))
+        factors = zero * (1 - t) + ones[:, None] * t
+        others = (weights * factors.prod(2, keepdims=True) / factors).sum(1)
+        phi[:, features] += (value * (ones - zero) * others)[kind]
     return phi
 
 
@@ -98,7 +87,9 @@ def shap_values(rows: DataFrame, grown: DataFrame, edges: np.ndarray) -> DataFra
     Together they add up to a forest's score, or the log-odds of boosted trees.
     """
     d = len(edges)
-    found = sum_over_trees(rows, grown, edges, shap_batch, d + 1)
+    # Far more work than reading the rows, so that every core should have some.
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    found = sum_over_trees(spread, grown, edges, shap_batch, d + 1)
     return found.withColumns({"shap": F.slice("total", 1, d), "expected": F.col("total")[d]}).drop("total")
 
 

@@ -2,54 +2,59 @@
 
 from __future__ import annotations
 
+import json
 import warnings
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.operators import evaluation, explain, models, oversampling, reduction, sampling
+from clickscope.operators import evaluation, explain, models, oversampling, sampling
 from clickscope.operators.features import MODEL_INPUTS
 from clickscope.plans.segmentation import reduce_visitors
 from clickscope.runtime import materialize, stored
-from clickscope.sources import write_csv
 
 NEGATIVES_KEPT = 150_000
 
 
+#: Keeps the table of a named step and returns it; a run that goes on from an earlier one
+#: gives back what it has instead of calling the function.
+Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
+
+
+def keep_new(step: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Store a step's table in the shared folder."""
+    return stored(make(), step)
+
+
 @dataclass
 class Prepared:
-    projected: DataFrame
-    pca: reduction.PCAModel
-    downsampled: DataFrame
-    split: DataFrame
-    balance: DataFrame
     pos_weight: float
     smoted: DataFrame  # visitorid, pca, purchased, synthetic, row_key
     test: DataFrame  # row_id, pca, label
 
 
-def prepare(
-    spark: SparkSession, base_dir: str, negatives: int = NEGATIVES_KEPT, reduced=None
-) -> Prepared:
-    """Downsample, split and oversample; ``reduced`` reuses an earlier reduction."""
-    red = reduced if reduced is not None else reduce_visitors(spark, base_dir)
-    down = materialize(sampling.downsample_negatives(red.projected, negatives))
-    split = materialize(sampling.stratified_split(down))
-    balance = materialize(sampling.class_balance(split))
-    row = balance.where((F.col("split") == "train") & (F.col("label") == 1)).select("pos_weight").first()
-    if row is None:
-        row = balance.where(F.col("split") == "train").select("pos_weight").first()
-    pos_weight = float(row["pos_weight"]) if row is not None else 1.0
-    with_split = down.join(split.select("visitorid", "split"), "visitorid")
-    train_rows = with_split.where(F.col("split") == "train").drop("split")
-    test_rows = with_split.where(F.col("split") == "test").drop("split")
-    smoted = materialize(oversampling.smote(train_rows))
-    test = materialize(test_rows.select(F.col("visitorid").alias("row_id"), "pca", F.col("purchased").cast("int").alias("label")))
+def prepare(projected: DataFrame, keep: Keep = keep_new) -> Prepared:
+    """Downsample, split and oversample the visitors' PCA vectors."""
+
+    def split() -> DataFrame:
+        down = materialize(sampling.downsample_negatives(projected, NEGATIVES_KEPT))
+        return down.join(sampling.stratified_split(down).select("visitorid", "split"), "visitorid")
+
+    visitors = keep("split-visitors", split)
+    weights = sampling.class_balance(visitors).where("split = 'train'").agg(F.max("pos_weight")).first()[0]
+    train = visitors.where("split = 'train'").drop("split")
+    smoted = keep("training-rows", lambda: oversampling.smote(train))
+    test = visitors.where("split = 'test'").select(F.col("visitorid").alias("row_id"), "pca", F.col("purchased").cast("int").alias("label"))
     if test.select("label").distinct().count() < 2:
         warnings.warn("the test rows hold a single class", stacklevel=2)
-    return Prepared(red.projected, red.pca, down, split, balance, pos_weight, smoted, test)
+    return Prepared(float(weights or 1.0), smoted, test)
+
+
+def prepared(spark: SparkSession, base_dir: str) -> Prepared:
+    return prepare(reduce_visitors(spark, base_dir).projected)
 
 
 def downsample_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,7 +76,7 @@ def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def smote(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepare(spark, base_dir).smoted.select("visitorid", "pca", "purchased", "synthetic")
+    return prepared(spark, base_dir).smoted.select("visitorid", "pca", "purchased", "synthetic")
 
 
 # ---------------------------------------------------------------- models
@@ -95,12 +100,15 @@ class Tuned:
     trees: dict[str, DataFrame]
 
 
-def tune(spark: SparkSession, prep: Prepared, families: tuple[str, ...] = models.BASES) -> Tuned:
+def tune(spark: SparkSession, prep: Prepared, families: tuple[str, ...] = models.BASES, keep: Keep = keep_new) -> Tuned:
     """Search each family's grid and refit its best point."""
     data = models.training_table(prep.smoted)
-    found = models.random_search(spark, data, prep.pos_weight, {f: models.GRIDS[f] for f in families})
-    trees = {f: models.fit_trees(spark, data, f, params, prep.pos_weight) for f, params in found.best.items()}
-    return Tuned(prep, data, spark.createDataFrame(found.rows, SEARCH_SCHEMA), found.best, trees)
+    grids = {f: models.GRIDS[f] for f in families}
+    search = keep("search", lambda: spark.createDataFrame(models.random_search(spark, data, prep.pos_weight, grids), SEARCH_SCHEMA))
+    best = {r["model"]: json.loads(r["params"]) for r in search.where("best").collect()}
+    params = {f: best[models.MODEL_NAMES[f]] for f in families}
+    trees = {f: keep(f"{f}-trees", lambda f=f: models.fit_trees(spark, data, f, params[f], prep.pos_weight)) for f in families}
+    return Tuned(prep, data, search, params, trees)
 
 
 def _scored_table(family: str, scored: DataFrame) -> DataFrame:
@@ -130,33 +138,32 @@ def _stacking(spark: SparkSession, t: Tuned, forest: DataFrame, boosting: DataFr
 def score_tuned(spark: SparkSession, t: Tuned) -> DataFrame:
     """The test visitors as scored by all four models."""
     bases = {family: stored(_trees(t, family), f"{family}-scores") for family in models.BASES}
-    parts = [_logistic(t.prepared), *bases.values(), _stacking(spark, t, **bases)]
-    return stored(reduce(DataFrame.unionByName, parts), "model-scores")
+    return reduce(DataFrame.unionByName, [_logistic(t.prepared), *bases.values(), _stacking(spark, t, **bases)])
 
 
 def logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _logistic(prepare(spark, base_dir))
+    return _logistic(prepared(spark, base_dir))
 
 
 def random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _trees(tune(spark, prepare(spark, base_dir), ("forest",)), "forest")
+    return _trees(tune(spark, prepared(spark, base_dir), ("forest",)), "forest")
 
 
 def boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _trees(tune(spark, prepare(spark, base_dir), ("boosting",)), "boosting")
+    return _trees(tune(spark, prepared(spark, base_dir), ("boosting",)), "boosting")
 
 
 def stacking(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = tune(spark, prepare(spark, base_dir))
+    t = tune(spark, prepared(spark, base_dir))
     return _stacking(spark, t, *(stored(_trees(t, family), f"{family}-scores") for family in models.BASES))
 
 
 def random_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tune(spark, prepare(spark, base_dir)).search
+    return tune(spark, prepared(spark, base_dir)).search
 
 
 def score_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    return score_tuned(spark, tune(spark, prepare(spark, base_dir)))
+    return score_tuned(spark, tune(spark, prepared(spark, base_dir)))
 
 
 def _validated(spark: SparkSession, t: Tuned) -> DataFrame:
@@ -164,22 +171,22 @@ def _validated(spark: SparkSession, t: Tuned) -> DataFrame:
 
 
 def cross_val_auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _validated(spark, tune(spark, prepare(spark, base_dir)))
+    return _validated(spark, tune(spark, prepared(spark, base_dir)))
 
 
 def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = tune(spark, prepare(spark, base_dir))
+    t = tune(spark, prepared(spark, base_dir))
     return spark.createDataFrame(models.learning_curve(spark, t.data, t.params, t.prepared.pos_weight), CURVE_SCHEMA)
 
 
 def component_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = tune(spark, prepare(spark, base_dir), ("forest",))
+    t = tune(spark, prepared(spark, base_dir), ("forest",))
     return models.forest_importance(t.trees["forest"], len(t.data.edges))
 
 
 def shap_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean absolute SHAP value of each component for the forest and the boosted trees, over all test visitors."""
-    t = tune(spark, prepare(spark, base_dir))
+    t = tune(spark, prepared(spark, base_dir))
     parts = []
     for family in models.BASES:
         values = stored(explain.shap_values(t.prepared.test, t.trees[family], t.data.edges), "shap")
@@ -266,7 +273,7 @@ def fitted_model_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The other reports are written beside it in the shared folder.
     """
-    reports = judge(score_models(spark, base_dir))
+    reports = judge(stored(score_models(spark, base_dir), "model-scores"))
     for name, table in vars(reports).items():
         if name != "rules":
             stored(table, f"report-{name.replace('_', '-')}")
@@ -283,18 +290,17 @@ class Prediction:
     feature_importance: DataFrame
 
 
-def predict_conversion(spark: SparkSession, base_dir: str, output_dir: str | None = None, reduced=None) -> Prediction:
-    """Prepare, tune, fit, evaluate and compare the four models; write the results table.
+def predict_conversion(spark: SparkSession, projected: DataFrame, loadings: DataFrame, keep: Keep = keep_new) -> Prediction:
+    """Prepare, tune, fit, evaluate and compare the four models.
 
-    ``reduced`` (from :func:`reduce_visitors`) reuses features and PCA vectors instead of
-    computing them from the raw log.
+    ``projected`` has the visitors' PCA vectors and ``loadings`` the part of each input
+    in each component.
     """
-    t = tune(spark, prepare(spark, base_dir, reduced=reduced))
-    scored, cv = score_tuned(spark, t), _validated(spark, t)
-    results = stored(model_results(scored, cv), "model-results")
+    t = tune(spark, prepare(projected, keep), keep=keep)
+    scored = keep("model-scores", lambda: score_tuned(spark, t))
+    cv = keep("cross-validation", lambda: _validated(spark, t))
+    results = keep("model-results", lambda: model_results(scored, cv).coalesce(1))
     importance = models.forest_importance(t.trees["forest"], len(t.data.edges))
     numbered = importance.select(F.expr("CAST(substring(component, 3) AS INT)").alias("component"), "importance")
-    by_feature = evaluation.feature_importance(reduction.loadings_table(t.prepared.pca, MODEL_INPUTS, spark), numbered, MODEL_INPUTS)
-    if output_dir is not None:
-        write_csv(results, output_dir, single_file=True)
+    by_feature = evaluation.feature_importance(loadings, numbered, MODEL_INPUTS)
     return Prediction(results, scored, cv, t.search, importance, by_feature)

@@ -111,8 +111,7 @@ def kmeans_assign(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kmeans_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    sample = materialize(sample_rows(spark, base_dir))
-    return clustering.kmeans_scan(sample, SCAN_KS, SCAN_RESTARTS)
+    return clustering.kmeans_scan(materialize(sample_rows(spark, base_dir)), SCAN_KS, SCAN_RESTARTS)
 
 
 @dataclass

@@ -124,9 +124,9 @@ def test_learning_curve(spark, data):
 def test_search(spark, data):
     grids = {"forest": {"n_estimators": [2, 4], "max_depth": [1, None], "min_samples_split": [2, 5], "max_features": ["sqrt", "log2"]}}
     found = models.random_search(spark, data, 1.0, grids, draws=12)
-    assert len(found.rows) == 12 and len({r[2] for r in found.rows}) == 12 and sum(r[4] for r in found.rows) == 1
-    best = next(r for r in found.rows if r[4])
-    assert best[3] == max(r[3] for r in found.rows)
+    assert len(found) == 12 and len({r[2] for r in found}) == 12 and sum(r[4] for r in found) == 1
+    best = next(r for r in found if r[4])
+    assert best[3] == max(r[3] for r in found)
     with pytest.raises(ValueError, match="empty"):
         models.random_search(spark, data, 1.0, {"forest": {}})
 
