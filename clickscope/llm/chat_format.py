@@ -9,11 +9,11 @@ put in its place are recorded beside the text.  The template is
 
 Control strings inside a text, those of other common templates too, are
 escaped by a backslash after their first character, so that a text can't forge a
-turn.  The escape is reversible: ``read_turns`` gives back the exact texts.
+turn.  Neighbouring texts are joined first, as a control string may lie across them.  The escape is reversible: ``read_turns`` gives back the exact texts.
 
 Defined results: a null role, text or list of parts is empty.  Turns are ordered
 by number, nulls first, and on a tie by role and content; repeated turns all
-stay.  A conversation becomes one string, so one task holds it.
+stay.  Turns without a ``conv_id`` form one conversation.  A conversation becomes one string, so one task holds it.
 """
 
 from __future__ import annotations
@@ -48,10 +48,20 @@ def text_part(text: Column) -> Column:
     ).cast(PART_TYPE)
 
 
-def _visit(part: Column) -> Column:
-    """A text as it is, anything else as the placeholder of its type."""
-    placeholder = F.concat(F.lit("<|"), part["type"], F.lit("|>"))
-    return F.when(part["type"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder)
+def _visit(seen: Column, part: Column) -> Column:
+    """Add a part: a text to the run of texts at the end, anything else as the placeholder of its type."""
+    is_text = part["type"] == "text"
+    placeholder = F.concat(seen["done"], escape(seen["texts"]), F.lit("<|"), part["type"], F.lit("|>"))
+    run = F.concat(seen["texts"], F.coalesce(part["text"], F.lit("")))
+    return F.struct(
+        F.when(is_text, seen["done"]).otherwise(placeholder).alias("done"),
+        F.when(is_text, run).otherwise("").alias("texts"),
+    )
+
+
+def _content(parts: Column) -> Column:
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("texts"))
+    return F.aggregate(parts, nothing, _visit, lambda seen: F.concat(seen["done"], escape(seen["texts"])))
 
 
 def _attachment(part: Column) -> Column:
@@ -74,7 +84,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
         "turn",
         role.alias("role"),
         F.concat(F.lit(TURN), escape(role), F.lit(TEXT)).alias("head"),
-        F.array_join(F.transform(parts, _visit), "").alias("content"),
+        _content(parts).alias("content"),
         F.transform(F.filter(parts, lambda p: p["type"] != "text"), _attachment).alias("attachments"),
     )
     length = F.char_length("head") + F.char_length("content") + len(END)

@@ -9,7 +9,8 @@ appended.  The index side of that join is never shuffled.
 Defined results: a null text counts as empty, and all empty texts are equal.
 Within a batch the longest original text stays, on a tie the smallest
 ``doc_id``; a null ``doc_id`` comes last.  A text that an earlier batch brought
-keeps that batch's document.  Rows that repeat a ``doc_id`` and its text are
+keeps that batch's document, also when that document comes again, so a batch may be
+added twice.  Rows that repeat a ``doc_id`` and its text are
 copies of one document and carry the same verdict.
 """
 
@@ -51,7 +52,7 @@ class DigestIndex:
 
         Returns ``doc_id``, ``digest``, ``keep_id`` (the document that stands for
         the text), ``group_size`` (rows of the batch with that text, and the
-        indexed document if there is one) and ``kept``.
+        indexed document if it isn't among them) and ``kept``.
         """
         prints = stored(
             docs.select(
@@ -67,17 +68,20 @@ class DigestIndex:
             "digest-groups",
         )
         index = self.spark.table(self.table)
-        known = groups.join(index.hint("merge"), "digest").select(
-            "digest", "keep_id", (F.col("n") + 1).alias("size"), F.lit(True).alias("old")
-        )
-        known = stored(known, "known-texts")
+        known = stored(groups.join(index.hint("merge"), "digest").select("digest", "keep_id", "n"), "known-texts")
+        # The indexed document may be in the batch again.
+        named = known.select(F.col("digest").alias("text"), "keep_id")
+        same = (F.col("digest") == F.col("text")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+        again = prints.join(named, same, "left_semi")
+        known = known.join(again.select("digest", F.lit(0).alias("more")).distinct(), "digest", "left")
+        known = known.select("digest", "keep_id", (F.col("n") + F.coalesce("more", F.lit(1))).alias("size"))
         new = groups.join(index.hint("merge"), "digest", "left_anti")
         new = new.select("digest", F.col("first_id").alias("keep_id"))
         new.repartition(self.buckets, "digest").write.insertInto(self.table)
 
         # Texts that one row holds alone need no look-up.
         repeated = groups.where("n > 1").join(known, "digest", "left_anti")
-        repeated = repeated.select("digest", F.col("first_id").alias("keep_id"), F.col("n").alias("size"), F.lit(False).alias("old"))
+        repeated = repeated.select("digest", F.col("first_id").alias("keep_id"), F.col("n").alias("size"))
         verdicts = stored(known.unionByName(repeated), "text-verdicts")
         copy = F.col("size").isNotNull()
         return prints.join(verdicts, "digest", "left").select(
@@ -85,13 +89,19 @@ class DigestIndex:
             "digest",
             F.when(copy, F.col("keep_id")).otherwise(F.col("doc_id")).alias("keep_id"),
             F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
-            (~copy | (~F.col("old") & F.col("doc_id").eqNullSafe(F.col("keep_id")))).alias("kept"),
+            (~copy | F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
         )
 
+    def close(self) -> None:
+        """Forget the index's name in the catalog; its files stay."""
+        self.spark.sql(f"DROP TABLE {self.table}")
+
 
 def exact_copies(docs: DataFrame) -> DataFrame:
     """Judge all documents of a table by one another, with an index of their own."""
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = DigestIndex(spark, work_path(spark, "digest-index"), buckets, docs.schema["doc_id"].dataType.simpleString())
-    return index.add(docs)
+    judged = index.add(docs)
+    index.close()
+    return judged

@@ -83,8 +83,16 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, int
     return out, n
 
 
-def pack(doc_ids: pa.Array, ids: pa.ListArray, size: int, padding: int, first_id: int = 0) -> pa.RecordBatch:
-    """Pack one round of documents; ``padding`` fills the ends of the sequences."""
+def _unsigned(largest: int) -> type:
+    """The number type of 2 bytes, or of 4 if ``largest`` needs them."""
+    return np.uint16 if largest < 2**16 else np.uint32
+
+
+def pack(doc_ids: pa.Array, ids: pa.ListArray, size: int, padding: int, first_id: int = 0, last_token: int = 0) -> pa.RecordBatch:
+    """Pack one round of documents; ``padding`` fills the ends of the sequences.
+
+    ``last_token`` is the highest id of the vocabulary.
+    """
     counts = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     flat = ids.flatten().to_numpy(zero_copy_only=False)
     pieces = -(-counts // size)
@@ -102,10 +110,9 @@ def pack(doc_ids: pa.Array, ids: pa.ListArray, size: int, padding: int, first_id
     at = sequence * size + upto - length - filled[sequence]
     within = np.arange(upto[-1] if len(upto) else 0) - np.repeat(upto - length, length)
     place = np.repeat(at, length) + within
-    kind = np.uint16 if padding < 2**16 else np.uint32
-    matrix = np.full(n * size, padding, kind)
+    matrix = np.full(n * size, padding, _unsigned(max(padding, last_token)))
     matrix[place] = flat[np.repeat(source, length) + within]
-    positions = np.zeros(n * size, kind)
+    positions = np.zeros(n * size, _unsigned(size - 1))
     positions[place] = within
 
     # Cumulative lengths begin with 0, so each sequence has one more than it has pieces.
@@ -134,7 +141,8 @@ def _pack_batches(
     for batch in batches:
         for row, spans in chunks(batch.column(1), size=ROUND_BYTES):
             part = batch.slice(row, len(spans.offsets) - 1)
-            packed = pack(part.column(0), vocabulary().encode(part.column(1)), size, padding, next_id)
+            known = vocabulary()
+            packed = pack(part.column(0), known.encode(part.column(1)), size, padding, next_id, len(known.sizes) - 1)
             next_id += len(packed)
             yield packed
 
@@ -143,7 +151,7 @@ def pack_documents(docs: DataFrame, bpe: ByteBpe, size: int = SEQUENCE_TOKENS, p
     """One row per packed sequence of ``size`` tokens.
 
     ``ids`` and ``position_ids`` are rows of the id and position matrices: little-endian
-    unsigned numbers of 2 bytes, or 4 if ``padding`` needs them.  Positions start
+    unsigned numbers of 2 bytes, or 4 if the vocabulary, ``padding`` or ``size`` needs them.  Positions start
     again at 0 with each piece.  ``cu_seqlens`` are the pieces' cumulative lengths;
     ``doc_ids`` and ``doc_offsets`` say which tokens of which document a piece holds.
     """

@@ -11,8 +11,8 @@ first: a word of a toxic text is toxic if it, or a beginning of it, is far more
 frequent in toxic texts than in clean ones.
 
 Defined results: null and empty texts hold no words and get the score of a text
-without toxic words.  A training set without both labels can't be fitted and
-raises ``ValueError``.
+without toxic words.  A training set with one label gives every text that label as its
+score, and an empty one gives 0.
 """
 
 from __future__ import annotations
@@ -149,11 +149,16 @@ def _telling(column: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> tuple[
     return known[telling], np.log(rate[telling])
 
 
+def one_label(toxic: bool) -> SpanModel:
+    """The model for texts that all have one label."""
+    return SpanModel(np.zeros(1, np.uint64), np.array([0.0, -30.0]), np.zeros((2, 2)), -30.0, np.array([30.0 if toxic else -30.0, 0, 0, 0, 0]))
+
+
 def fit_spans(texts: pa.Array, toxic: np.ndarray, steps: int = 20) -> SpanModel:
     """Fit the field to texts with one label each."""
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
-        raise ValueError("training texts of both labels are needed")
+        return one_label(bool(len(toxic) and toxic[0]))
     parts = []
     for row, spans in chunks(texts, fold_case=True):
         features, _, _, at = _word_features(spans)
@@ -251,9 +256,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"])
     rows = rows.repartition(1).sortWithinPartitions("doc_id").select("text", "toxic")
     fitted = rows.mapInArrow(_fit_batches, "model binary").first()
-    if fitted is None:
-        raise ValueError("training texts of both labels are needed")
-    return pickle.loads(fitted["model"])
+    return pickle.loads(fitted["model"]) if fitted else one_label(False)
 
 
 def score_toxicity(docs: DataFrame, model: SpanModel) -> DataFrame:
