@@ -9,15 +9,17 @@ table without rebuilding it:
 2. the new distinct rows are appended to that history;
 3. only the visitors that appear in the batch are recomputed from their
    history -- their daily counts decide whether they are bots (then deleted),
-   otherwise their feature rows are replaced;
+   otherwise their feature rows are replaced.  Only these visitors' rows are
+   written, and a reader takes each visitor's last ones;
 4. the stored rows keep each visitor's latest time, and ``table`` derives
    ``recency_days`` from it, so a later event moves everyone's recency without
    a rewrite.
 
-Every table version is written into its own folder under the store root and
-a batch is marked applied only after its version is complete, so a batch run
-twice is applied once and a job killed half-way resumes cleanly.  The store
-root lives under the shared checkpoint folder (or any shared path).
+Every batch is written into its own folder under the store root and marked
+applied only after it is complete, so a batch run twice is applied once and a job
+killed half-way resumes cleanly.  Batches may come in any order; marks keep the one in
+which they were applied.  The store root lives under the shared checkpoint folder
+(or any shared path).
 """
 
 from __future__ import annotations
@@ -45,7 +47,7 @@ def _feature_schema() -> T.StructType:
 
 
 class BatchLog:
-    """Applied-batch markers in ``<root>/_applied/<id>``; a marker is written last."""
+    """Applied-batch markers in ``<root>/_applied/<place>-<id>``; a marker is written last."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -56,15 +58,17 @@ class BatchLog:
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
     def applied(self) -> list[int]:
+        """The batches in the order of their application."""
         fs, jvm = self._fs()
         marks = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_applied")
         if not fs.exists(marks):
             return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(marks))
+        return [int(name.split("-")[1]) for name in sorted(s.getPath().getName() for s in fs.listStatus(marks))]
 
     def mark(self, batch_id: int) -> None:
         fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_applied/{batch_id}"), True).close()
+        name = f"{len(self.applied()):010d}-{batch_id}"
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_applied/{name}"), True).close()
 
 
 class FeatureStore:
@@ -87,24 +91,25 @@ class FeatureStore:
         batches) plus one folder per batch since, so reading lists a bounded
         number of folders however many batches were applied.
         """
+        return self._read("events", EVENT_SCHEMA)
+
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        """What all batches wrote under ``name``: the last compacted table and the batches since."""
         done = self.log.applied()
         if not done:
-            return self.spark.createDataFrame([], EVENT_SCHEMA)
-        base = self._base_upto(done)
-        paths = [f"{self.root}/events/batch={b}" for b in done if base is None or b > base]
-        if base is not None:
-            paths.insert(0, f"{self.root}/base/{base}")
-        return self.spark.read.schema(EVENT_SCHEMA).parquet(*paths)
-
-    def _base_upto(self, done: list[int]):
-        bases = [b for b in done if b % COMPACT_EVERY == COMPACT_EVERY - 1]
-        return bases[-1] if bases else None
+            return self.spark.createDataFrame([], schema)
+        compacted = len(done) // COMPACT_EVERY * COMPACT_EVERY
+        paths = [f"{self.root}/{name}/batch={b}" for b in done[compacted:]]
+        if compacted:
+            paths.append(f"{self.root}/{name}-base/{done[compacted - 1]}")
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _stored(self) -> DataFrame:
-        done = self.log.applied()
-        if not done:
-            return self.spark.createDataFrame([], _feature_schema())
-        return self.spark.read.schema(_feature_schema()).parquet(f"{self.root}/features/{done[-1]}")
+        """Each visitor's last rows; that of a bot has no features."""
+        names = [f.name for f in _feature_schema().fields]
+        rows = self._read("features", _feature_schema().add("place", T.IntegerType()))
+        last = rows.groupBy("visitorid").agg(F.max_by(F.struct(*names[1:]), "place").alias("row"))
+        return last.where("row.purchased IS NOT NULL").select("visitorid", "row.*")
 
     def table(self) -> DataFrame:
         """The current feature table (visitorid, 26 features, purchased).
@@ -122,7 +127,8 @@ class FeatureStore:
 
     def apply(self, batch_id: int, rows: DataFrame) -> bool:
         """Apply one batch of raw rows; returns False when it was applied before."""
-        if batch_id in set(self.log.applied()):
+        done = self.log.applied()
+        if batch_id in done:
             return False
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in EVENT_SCHEMA.fields])
         history = self.history()
@@ -144,13 +150,14 @@ class FeatureStore:
         bots = cleaning.bot_visitor_ids(their_rows, self.bot_thresh)
         clean = cleaning.type_events(cleaning.remove_bots(their_rows, bots))
         changed = features.user_features(clean, self.gap, anchor_ms=F.lit(0).cast("bigint"), keep_last_time=True)
-        kept = self._stored().join(touched, "visitorid", "left_anti")
-        table = kept.unionByName(changed)
-        table.write.mode("overwrite").parquet(f"{self.root}/features/{batch_id}")
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            all_rows.coalesce(max(1, self.spark.sparkContext.defaultParallelism)).write.mode(
-                "overwrite"
-            ).parquet(f"{self.root}/base/{batch_id}")
+        place = F.lit(len(done)).alias("place")
+        touched.join(changed, "visitorid", "left").select("*", place).write.mode("overwrite").parquet(f"{self.root}/features/batch={batch_id}")
+        if (len(done) + 1) % COMPACT_EVERY == 0:
+            new_features = self.spark.read.schema(_feature_schema()).parquet(f"{self.root}/features/batch={batch_id}")
+            kept = self._stored().join(touched, "visitorid", "left_anti").unionByName(new_features.where("purchased IS NOT NULL"))
+            for name, table in (("events", all_rows), ("features", kept.select("*", place))):
+                table = table.coalesce(max(1, self.spark.sparkContext.defaultParallelism))
+                table.write.mode("overwrite").parquet(f"{self.root}/{name}-base/{batch_id}")
         self.log.mark(batch_id)
         return True
 

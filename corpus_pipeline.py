@@ -37,13 +37,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
-    verdicts = exact_copies(docs).withColumnRenamed("digest", "text_digest")
-    copies = verdicts.where("NOT kept").select("doc_id", "text_digest").distinct()
-    kept = docs.withColumn("text_digest", text_digest(F.col("text"))).join(copies, ["doc_id", "text_digest"], "left_anti")
-    again = verdicts.where("kept AND group_size > 1 AND doc_id IS NOT NULL").groupBy("doc_id", "text_digest").count()
+    name = "text_digest"
+    while name in docs.columns:  # a column of the documents stays as it is
+        name += "_"
+    verdicts = exact_copies(docs).withColumnRenamed("digest", name)
+    copies = verdicts.where("NOT kept").select("doc_id", name).distinct()
+    kept = docs.withColumn(name, text_digest(F.col("text"))).join(copies, ["doc_id", name], "left_anti")
+    again = verdicts.where("kept AND group_size > 1 AND doc_id IS NOT NULL").groupBy("doc_id", name).count()
     if not again.where("count > 1").isEmpty():
         longest = F.max_by(F.struct(*docs.columns), F.coalesce(F.char_length("text"), F.lit(0)))
-        named = kept.where("doc_id IS NOT NULL").groupBy("doc_id", "text_digest").agg(longest.alias("row"))
+        named = kept.where("doc_id IS NOT NULL").groupBy("doc_id", name).agg(longest.alias("row"))
         return named.select("row.*").unionByName(kept.where("doc_id IS NULL").select(docs.columns))
     return kept.select(docs.columns)
 
@@ -62,6 +65,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each text's token ids as ``token_ids``, their number as ``n_tokens``, and ``restored``.
 
     ``restored`` tells whether the ids decode to the bytes of the text; a null text counts as empty.
+    Columns of these names that the documents have are replaced.
     """
     bpe = ByteBpe(spark)
     encoded = docs.withColumn("token_ids", bpe.encode("text"))

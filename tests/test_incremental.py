@@ -1,5 +1,8 @@
 """The stored feature table under repeats, empty batches and late bots."""
 
+import pytest
+
+from clickscope.plans import incremental
 from clickscope.plans.incremental import FeatureStore
 from clickscope.runtime import work_path
 
@@ -27,3 +30,24 @@ def test_repeats_empty_batches_and_bots(spark):
     more = [(20_000 * DAY + i * 1000, 2, "view", i, None) for i in range(3, 6)]
     assert store.apply(3, make(more))  # visitor 2 turns out to be a bot
     assert [r[0] for r in rows_of(store)] == [1]
+
+
+@pytest.mark.parametrize("every", [2, 16])
+def test_batches_may_come_in_any_order(spark, monkeypatch, every):
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", every)
+    make = lambda rows: spark.createDataFrame(rows, SCHEMA)
+    batches = {
+        5: [(20_005 * DAY, 1, "view", 7, None), (20_005 * DAY + 5, 2, "addtocart", 7, None)],
+        3: [(20_003 * DAY, 3, "transaction", 8, 1), (20_003 * DAY, 1, "view", 9, None)],
+        4: [(20_004 * DAY, 2, "view", 8, None)],
+        1: [(20_001 * DAY, 4, "view", 8, None)],
+        2: [(20_001 * DAY, 4, "view", 8, None), (20_002 * DAY, 1, "view", 8, None)],
+    }
+    tables = []
+    for order in (batches, sorted(batches)):
+        store = FeatureStore(spark, work_path(spark, "store-test"))
+        for batch in order:
+            assert store.apply(batch, make(batches[batch]))
+        assert store.log.applied() == list(order) and store.history().count() == 7
+        tables.append(rows_of(store))
+    assert tables[0] == tables[1] and [r[0] for r in tables[0]] == [1, 2, 3, 4]
