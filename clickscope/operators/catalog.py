@@ -140,7 +140,7 @@ def item_category_asof(clean: DataFrame, props: DataFrame) -> DataFrame:
 
 
 def category_paths(
-    tree: DataFrame, levels_per_check: int = 16, broadcast_max_rows: int = 2_000_000
+    tree: DataFrame, levels_per_check: int = 16, broadcast_max_rows: int = 100_000
 ) -> DataFrame:
     """Root, depth and root-to-category path of every listed category.
 

@@ -97,13 +97,16 @@ def bot_users(dedup: DataFrame, bot_thresh: int = DEFAULT_BOT_THRESH) -> DataFra
 
 
 def bot_visitor_ids(dedup: DataFrame, bot_thresh: int = DEFAULT_BOT_THRESH) -> DataFrame:
-    """Distinct ids of bot visitors (see :func:`bot_users`)."""
-    daily = daily_activity(dedup)
-    return (
-        daily.where(F.col("day").isNotNull() & (F.col("events") > bot_thresh))
-        .select("visitorid")
-        .distinct()
-    )
+    """Distinct ids of bot visitors (see :func:`bot_users`).
+
+    No condition here concerns a column of ``dedup`` alone, and the id can't be null.
+    Otherwise the optimizer would filter the rows before their deduplication, which
+    could then not be shared with the rows that the bots are removed from.
+    """
+    daily = dedup.groupBy("visitorid", ms_to_date("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("events"))
+    known = F.col("visitorid").isNotNull() & F.col("day").isNotNull()
+    heavy = daily.groupBy("visitorid").agg(F.max(F.when(known, F.col("events")).otherwise(0)).alias("most"))
+    return heavy.where(F.col("most") > bot_thresh).select(F.coalesce("visitorid", F.lit(0)).alias("visitorid"))
 
 
 def remove_bots(dedup: DataFrame, bot_ids: DataFrame) -> DataFrame:

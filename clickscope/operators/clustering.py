@@ -53,6 +53,17 @@ class KMeansResult:
     def assign(self, df: DataFrame, vec: str = "pca", key: str = "visitorid") -> DataFrame:
         return df.select(key, self.assign_column(vec).cast("int").alias("cluster"))
 
+    def table(self, spark) -> DataFrame:
+        """The centers as a table, one row per cluster, to assign later rows."""
+        rows = [(i, [float(v) for v in center], self.cost) for i, center in enumerate(self.centers)]
+        return spark.createDataFrame(rows, "cluster int, center array<double>, cost double").coalesce(1)
+
+    @staticmethod
+    def load(table: DataFrame) -> KMeansResult:
+        """What :meth:`table` was made from."""
+        rows = table.orderBy("cluster").collect()
+        return KMeansResult(len(rows), np.array([r["center"] for r in rows]), rows[0]["cost"])
+
 
 def _fit_once(vectors: DataFrame, k: int, seed: int, max_iter: int, tol: float):
     model = KMeans(

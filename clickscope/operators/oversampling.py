@@ -27,7 +27,7 @@ from clickscope.operators.sampling import bucketed_rank
 from clickscope.runtime import materialize
 
 DEFAULT_NEIGHBOURS = 5
-KNN_BROADCAST_MAX_ROWS = 2_000_000
+KNN_BROADCAST_MAX_ROWS = 100_000
 KNN_ROWS_PER_SLAB = 20_000
 
 

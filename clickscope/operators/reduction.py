@@ -163,6 +163,25 @@ def loadings_table(model: PCAModel, cols, spark) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, component int, loading double")
 
 
+FIT_SCHEMA = "place int, feature string, mean double, std double, component array<double>, ratio double, kept boolean"
+
+
+def fit_table(scaler: Scaler, model: PCAModel, spark) -> DataFrame:
+    """A fitted reduction as a table, one row per input and component, to apply to later visitors."""
+    rows = [
+        (i, c, m, s, [float(v) for v in model.components[i]], float(model.ratios[i]), i < model.kept)
+        for i, (c, m, s) in enumerate(zip(scaler.columns, scaler.means, scaler.stds))
+    ]
+    return spark.createDataFrame(rows, FIT_SCHEMA).coalesce(1)
+
+
+def load_fit(table: DataFrame) -> tuple[Scaler, PCAModel]:
+    """What :func:`fit_table` was made from."""
+    rows = table.orderBy("place").collect()
+    scaler = Scaler(*([r[name] for r in rows] for name in ("feature", "mean", "std")))
+    return scaler, PCAModel(np.array([r["component"] for r in rows]), np.array([r["ratio"] for r in rows]), sum(r["kept"] for r in rows))
+
+
 def reduce_dimensions(features: DataFrame, cols=None, variance_share: float = DEFAULT_VARIANCE_SHARE):
     """Standardize the inputs and project them; returns (DataFrame, Scaler, PCAModel)."""
     _check_share(variance_share)

@@ -9,10 +9,12 @@ single time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickscope.functions.timecols import DAY_MS
 from clickscope.operators import activity, catalog, cleaning, features, shopping
 from clickscope.plans.tables import load_category_tree, load_events, load_item_properties
-from clickscope.runtime import materialize, work_path
+from clickscope.runtime import materialize, stored, work_path
 from clickscope.sources import write_partitioned_by_date
 
 BOT_THRESH = cleaning.DEFAULT_BOT_THRESH
@@ -32,12 +34,21 @@ def clean_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_events(load_events(spark, base_dir))
 
 
+def _stored_by_date(events: DataFrame, name: str) -> DataFrame:
+    """Store events as a table partitioned by date and read it back."""
+    path = work_path(events.sparkSession, name)
+    write_partitioned_by_date(events, path)
+    return events.sparkSession.read.schema(events.schema).parquet(path).select(*events.columns)
+
+
 def ingest_raw_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type every raw row and store it as a table partitioned by date."""
-    typed = cleaning.ingest_raw_events(load_events(spark, base_dir))
-    path = work_path(spark, "raw_events")
-    write_partitioned_by_date(typed, path)
-    return spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
+    return _stored_by_date(cleaning.ingest_raw_events(load_events(spark, base_dir)), "raw-events")
+
+
+def store_clean_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean events as a table partitioned by date."""
+    return _stored_by_date(clean_events(spark, base_dir), "clean-events")
 
 
 def dedup_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,6 +79,11 @@ def user_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.user_features(clean_table(spark, base_dir))
 
 
+def store_user_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table, one row per visitor, as a stored table."""
+    return stored(features.user_features(clean_events(spark, base_dir)), "user-features")
+
+
 def sessionize(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.sessionize(clean_events(spark, base_dir))
 
@@ -108,6 +124,15 @@ def item_latest_properties(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.item_latest_properties(load_item_properties(spark, base_dir))
 
 
+def update_latest_properties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the last week's snapshots into the stored table of what was current before them."""
+    props = load_item_properties(spark, base_dir)
+    last = props.agg(F.max("timestamp")).first()[0]
+    new = F.col("timestamp") > F.lit((last or 0) - 7 * DAY_MS)
+    before = stored(catalog.item_latest_properties(props.where(~new)), "latest-properties")
+    return stored(catalog.merge_latest_properties(before, catalog.property_versions(props.where(new))), "latest-properties")
+
+
 def item_category_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.item_category_asof(
         clean_events(spark, base_dir), load_item_properties(spark, base_dir)

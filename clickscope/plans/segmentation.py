@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickscope.operators import clustering, diagnostics, features, reduction, sampling
 from clickscope.plans.events import user_feature_table
-from clickscope.runtime import materialize, work_path
+from clickscope.runtime import materialize, stored, work_path
 from clickscope.sources import write_csv
 
 SCAN_SAMPLE = 50_000
@@ -98,7 +98,10 @@ def pca_variance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reduce_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reduce_visitors(spark, base_dir).projected
+    """The visitors' PCA vectors; the fitted scaling and components are kept for later visitors."""
+    reduced = reduce_visitors(spark, base_dir)
+    stored(reduction.fit_table(reduced.scaler, reduced.pca, spark), "reduction")
+    return reduced.projected
 
 
 def sample_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,7 +109,10 @@ def sample_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kmeans_assign(spark: SparkSession, base_dir: str) -> DataFrame:
-    assign, _ = clustering.kmeans_assign(reduce_dimensions(spark, base_dir), k=4, restarts=FINAL_RESTARTS)
+    """A cluster for each visitor; the centers are kept for later visitors."""
+    assign, centers = clustering.kmeans_assign(reduce_dimensions(spark, base_dir), k=4, restarts=FINAL_RESTARTS)
+    if centers is not None:
+        stored(centers.table(spark), "cluster-centers")
     return assign
 
 

@@ -59,3 +59,13 @@ def test_user_features_shuffles_clean_rows_once_by_visitor(spark, sf_dir):
     assert not any("Exchange" in line for line in lines[top:window])
     below = next(line for line in lines[window:] if "Exchange" in line)
     assert "hashpartitioning(visitorid" in below
+
+
+def test_clean_events_shuffle_the_raw_log_once(spark, sf_dir):
+    """Counting bots and dropping their rows share one deduplication."""
+    clean = jobs.clean_events(spark, sf_dir)
+    clean.collect()
+    final = physical_plan(clean).split("== Initial Plan ==")[0]
+    whole_rows = [line for line in final.splitlines() if "Exchange hashpartitioning(timestamp" in line]
+    assert len(whole_rows) == 2 and sum("ReusedExchange" in line for line in whole_rows) == 1
+    assert final.count("FileScan") == 1
