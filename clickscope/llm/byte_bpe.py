@@ -36,7 +36,7 @@ _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
 _WHITE_SPACE = [
     *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
     0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
-]
+]
 #: Endings that the pattern splits off after an apostrophe.
 _CONTRACTIONS = [b"s", b"t", b"re", b"ve", b"m", b"ll", b"d"]
 _NO_PAIR = np.int64(2**62)

@@ -75,7 +75,7 @@ def _search(
     size = max(1, anchors["vector"].combine_chunks().value_lengths().to_numpy().max())
     sent = rows.sparkSession.sparkContext.broadcast((
         anchors["id"].to_numpy(), anchors["label"].to_numpy(), _matrix(anchors["vector"].combine_chunks(), size, scale),
-    ))
+    ))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor_ids, labels, matrix = sent.value
@@ -127,7 +127,7 @@ def _mine_block(rows: DataFrame, anchors: pa.Table, positives: int, negatives: i
     ).select(
         "anchor_id", "positive_id", (F.col("at") + 1).alias("rank"), F.col("hit.id").alias("negative_id"),
         "positive_score", F.col("hit.score").alias("negative_score"),
-    )
+    )
 
 
 def mine_hard_negatives(

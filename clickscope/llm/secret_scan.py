@@ -39,7 +39,7 @@ _KEYWORDS = {
     "apikey": "assign", "api_key": "assign", "akia": "access",
     "ghp_": "github", "gho_": "github", "ghu_": "github", "ghs_": "github", "ghr_": "github",
     "npm_": "npm",
-}
+}
 _PATTERNS = {
     "assign": re.compile(
         r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",

@@ -36,7 +36,7 @@ def rows():
     made = [(i, [rng.choice([-0.5, 0.0, 0.25, 0.5, 0.96]) for _ in range(6)], rng.randrange(4), None, "k") for i in range(300)]
     made += [(i, [0.5] * 6, i % 4, None, "k") for i in range(300, 400)]
     odd = [(400, None, 1), (405, [0.1, None], 1), (410, [float("nan")] * 6, 1), (415, [0.5] * 6, None), (None, [0.5] * 6, 1),
-           (420, [], 1), (425, [0.5], 2), (430, [0.5] * 6, 9), (435, [-0.5] * 6, 8), (436, [0.5] * 6, 8)]
+           (420, [], 1), (425, [0.5], 2), (430, [0.5] * 6, 9), (435, [-0.5] * 6, 8), (436, [0.5] * 6, 8)]
     return made + [(*r, None, "k") for r in odd]
 
 
