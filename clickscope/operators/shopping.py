@@ -7,7 +7,7 @@ pairs of items within one session.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.operators.catalog import property_intervals
@@ -21,6 +21,12 @@ PRICE_PATTERN = r"\An[0-9]+(\.[0-9]+)?\z"
 RELATED_ITEMS = 10
 
 
+def price_of(value: Column) -> Column:
+    """The number in a logged price, or null if it isn't one."""
+    text = F.trim(value)
+    return F.when(text.rlike(PRICE_PATTERN), F.substring(text, 2, F.length(text)).try_cast("double"))
+
+
 def order_values(clean: DataFrame, props: DataFrame) -> DataFrame:
     """One row per order, valued at the item prices valid at the time.
 
@@ -30,10 +36,8 @@ def order_values(clean: DataFrame, props: DataFrame) -> DataFrame:
     lines = clean.where((F.col("event") == "transaction") & F.col("transactionid").isNotNull()).select(
         "transactionid", "visitorid", "itemid", "timestamp", F.unix_millis("timestamp").alias("t")
     )
-    text = F.trim("value")
-    price = F.when(text.rlike(PRICE_PATTERN), F.substring(text, 2, F.length(text)).try_cast("double"))
     prices = property_intervals(props, PRICE_PROPERTY).select(
-        F.col("itemid").alias("priced_item"), "valid_from", "valid_to", price.alias("price")
+        F.col("itemid").alias("priced_item"), "valid_from", "valid_to", price_of(F.col("value")).alias("price")
     )
     valid = (
         (F.col("itemid") == F.col("priced_item"))

@@ -142,7 +142,7 @@ def grow_forest(bins: np.ndarray, label: np.ndarray, weight: np.ndarray, params:
         tree, _ = grow(
             bins[rows], drawn * label[rows], drawn, lambda path, number=number: node_orders(path, d, seed + number), tried,
             params["max_depth"], params["min_samples_split"], shares=True,
-        )
+        )
         yield tree._replace(value=tree.value / np.maximum(tree.weight, _NOTHING))
 
 
@@ -159,7 +159,7 @@ def grow_boosted(bins: np.ndarray, label: np.ndarray, weight: np.ndarray, params
         tree, leaf = grow(
             bins[rows], weight[rows] * (chance - label[rows]), weight[rows] * chance * (1 - chance), lambda path, c=columns: c, d,
             params["max_depth"], least_second=1.0, l1=params["reg_alpha"], l2=params["reg_lambda"],
-        )
+        )
         step = -params["learning_rate"] / np.maximum(tree.weight + params["reg_lambda"], _NOTHING)
         tree = tree._replace(value=step * shrunk(tree.value, params["reg_alpha"]))
         margin[rows] += tree.value[leaf]

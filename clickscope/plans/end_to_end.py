@@ -93,7 +93,7 @@ def run_pipeline(spark: SparkSession, base_dir: str, folder: str | None = None,
     return RunOutputs(
         predicted.results, validation, high, segments, predicted,
         run.export("user-segments-csv", segments), run.export("model-results-csv", predicted.results, single_file=True),
-    )
+    )
 
 
 def run_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ single time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions.timecols import DAY_MS
-from clickscope.operators import activity, catalog, cleaning, features, shopping
+from clickscope.operators import activity, catalog, cleaning, demand, features, shopping
 from clickscope.plans.tables import load_category_tree, load_events, load_item_properties
 from clickscope.runtime import materialize, stored, work_path
 from clickscope.sources import write_partitioned_by_date
@@ -124,11 +124,16 @@ def item_latest_properties(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.item_latest_properties(load_item_properties(spark, base_dir))
 
 
+def _of_last_week(props: DataFrame) -> Column:
+    """Whether a snapshot was taken in the last 7 days of the log."""
+    last = props.agg(F.max("timestamp")).first()[0]
+    return F.col("timestamp") > F.lit((last or 0) - 7 * DAY_MS)
+
+
 def update_latest_properties(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the last week's snapshots into the stored table of what was current before them."""
     props = load_item_properties(spark, base_dir)
-    last = props.agg(F.max("timestamp")).first()[0]
-    new = F.col("timestamp") > F.lit((last or 0) - 7 * DAY_MS)
+    new = _of_last_week(props)
     before = stored(catalog.item_latest_properties(props.where(~new)), "latest-properties")
     return stored(catalog.merge_latest_properties(before, catalog.property_versions(props.where(new))), "latest-properties")
 
@@ -185,3 +190,19 @@ def abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def related_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return shopping.related_items(clean_events(spark, base_dir))
+
+
+def missed_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.missed_demand(clean_events(spark, base_dir), load_item_properties(spark, base_dir))
+
+
+def price_change_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.price_change_effects(clean_table(spark, base_dir), load_item_properties(spark, base_dir))
+
+
+def item_property_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the history of all but the last week's snapshots, then correct it by these."""
+    props = load_item_properties(spark, base_dir)
+    new = _of_last_week(props)
+    history = stored(demand.property_history(props.where(~new)), "property-history")
+    return stored(demand.correct_history(history, props.where(~new), props.where(new)), "property-history")

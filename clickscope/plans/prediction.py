@@ -261,11 +261,11 @@ def judge(scored: DataFrame) -> FittedReports:
     judged = counted.withColumns({
         "precision": share(tp, tp + fp), "recall": share(tp, tp + fn),
         "f1": share(2 * tp, 2 * tp + fp + fn), "f2": share(5 * tp, 5 * tp + 4 * fn + fp),
-    })
+    })
     return FittedReports(
         judged.select(*FITTED_REPORT_COLUMNS), evaluation.classification_report(scored), evaluation.roc_curve(scored),
         evaluation.pr_curve(scored), evaluation.calibration_curve(scored), sweep, evaluation.mcnemar(scored),
-    )
+    )
 
 
 def fitted_model_reports(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from clickscope.operators import explain, models, trees
 PARAMS = {
     "forest": {"n_estimators": 3, "max_depth": 3, "min_samples_split": 2, "max_features": "sqrt"},
     "boosting": {"n_estimators": 3, "max_depth": 3, "learning_rate": 0.2, "subsample": 0.9, "colsample_bytree": 1.0, "reg_alpha": 0.1, "reg_lambda": 1},
-}
+}
 
 
 @pytest.fixture(scope="module")

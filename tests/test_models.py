@@ -9,7 +9,7 @@ from clickscope.operators import evaluation, models, trees
 FOREST = {"n_estimators": 10, "max_depth": None, "min_samples_split": 2, "max_features": "sqrt"}
 BOOSTING = {
     "n_estimators": 10, "max_depth": 3, "learning_rate": 0.3, "subsample": 1.0, "colsample_bytree": 1.0, "reg_alpha": 0, "reg_lambda": 1,
-}
+}
 PARAMS = {"forest": FOREST, "boosting": BOOSTING}
 
 
@@ -70,7 +70,7 @@ def test_settings_that_share_trees_score_like_separate_forests(data):
     points = {
         f"{depth} {least} {n}": FOREST | {"max_depth": depth, "min_samples_split": least, "n_estimators": n}
         for depth in (2, 5, None) for least in (2, 10) for n in (4, 9)
-    }
+    }
     subset = (("but", 3, 1),), ((("fold", 3, 1),),)
     together = {name: score for name, _, _, score in models.fit_and_score(data, models.Fit("", "forest", points, *subset))}
     for name, point in points.items():

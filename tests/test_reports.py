@@ -18,7 +18,7 @@ def raw(spark):
         (MONDAY, 1, "view", 5, None), (MONDAY, 1, "view", 5, None), (MONDAY + 3_600_000, 1, "addtocart", 5, None),
         (MONDAY + DAY, 1, "transaction", 5, 9), (MONDAY + 5 * DAY, 2, "view", 6, None), (MONDAY, None, "view", 6, None),
         *[(MONDAY + 2 * DAY + i, 3, "view", i, None) for i in range(4)],
-    ]
+    ]
     return spark.createDataFrame(rows, RAW)
 
 
