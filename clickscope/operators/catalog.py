@@ -32,7 +32,8 @@ def property_versions(props: DataFrame) -> DataFrame:
     return props.select("itemid", "property", "timestamp", "value").dropDuplicates()
 
 
-def _latest_from_versions(versions: DataFrame) -> DataFrame:
+def latest_from_versions(versions: DataFrame) -> DataFrame:
+    """The current-value table of distinct snapshot pairs."""
     latest = versions.groupBy("itemid", "property").agg(
         F.max(F.struct("timestamp", "value")).alias("latest"),
         F.count(F.lit(1)).cast("bigint").alias("versions"),
@@ -53,39 +54,26 @@ def item_latest_properties(props: DataFrame) -> DataFrame:
     lowest); updated_at: that timestamp; versions: distinct (timestamp, value)
     pairs.  Repeats and arrival order change nothing.
     """
-    return _latest_from_versions(property_versions(props))
+    return latest_from_versions(property_versions(props))
+
+
+def combine_latest(tables: DataFrame) -> DataFrame:
+    """One current-value table from the rows of several, made of different snapshot pairs.
+
+    The value of the greatest timestamp stays, on a tie the greatest value, and versions add up.
+    """
+    latest = F.max(F.struct("updated_at", "value"))
+    merged = tables.groupBy("itemid", "property").agg(latest.alias("latest"), F.sum("versions").alias("versions"))
+    return merged.select("itemid", "property", "latest.value", "latest.updated_at", "versions")
 
 
 def merge_latest_properties(stored: DataFrame, new_versions: DataFrame) -> DataFrame:
     """Fold snapshot pairs not seen before into a stored current-value table.
 
-    ``stored`` has the columns of :func:`item_latest_properties`;
-    ``new_versions`` holds (itemid, property, timestamp, value) pairs that are
-    new (a stream deduplicates them against everything already applied).
-    A stored value is replaced only by a later pair -- greater timestamp, or
-    equal timestamp with a greater value -- and versions add up.
+    ``stored`` has the columns of :func:`item_latest_properties`; ``new_versions`` holds
+    (itemid, property, timestamp, value) pairs that are new.
     """
-    batch = new_versions.groupBy("itemid", "property").agg(
-        F.max(F.struct("timestamp", "value")).alias("b_latest"),
-        F.count(F.lit(1)).cast("bigint").alias("b_versions"),
-    )
-    current = stored.select(
-        "itemid",
-        "property",
-        F.struct(F.unix_millis("updated_at").alias("timestamp"), F.col("value")).alias("s_latest"),
-        F.col("versions").alias("s_versions"),
-    )
-    merged = current.join(batch, on=["itemid", "property"], how="full_outer")
-    best = F.greatest(F.col("s_latest"), F.col("b_latest"))
-    return merged.select(
-        "itemid",
-        "property",
-        best.getField("value").alias("value"),
-        ms_to_timestamp(best.getField("timestamp")).alias("updated_at"),
-        (F.coalesce(F.col("s_versions"), F.lit(0)) + F.coalesce(F.col("b_versions"), F.lit(0)))
-        .cast("bigint")
-        .alias("versions"),
-    )
+    return combine_latest(stored.unionByName(latest_from_versions(new_versions)))
 
 
 def property_intervals(props: DataFrame, name: str) -> DataFrame:

@@ -31,10 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.operators import cleaning, features
+from clickscope.sources.batches import BatchLog, BatchTable
 from clickscope.sources.events import EVENT_SCHEMA
 
 FEATURE_TABLE_COLUMNS = ["visitorid", *features.FEATURE_COLUMNS, "purchased"]
-COMPACT_EVERY = 16
 
 
 def _feature_schema() -> T.StructType:
@@ -46,29 +46,9 @@ def _feature_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-class BatchLog:
-    """Applied-batch markers in ``<root>/_applied/<place>-<id>``; a marker is written last."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-    def applied(self) -> list[int]:
-        """The batches in the order of their application."""
-        fs, jvm = self._fs()
-        marks = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_applied")
-        if not fs.exists(marks):
-            return []
-        return [int(name.split("-")[1]) for name in sorted(s.getPath().getName() for s in fs.listStatus(marks))]
-
-    def mark(self, batch_id: int) -> None:
-        fs, jvm = self._fs()
-        name = f"{len(self.applied()):010d}-{batch_id}"
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_applied/{name}"), True).close()
+def _latest_features(rows: DataFrame) -> DataFrame:
+    """Each visitor's last rows; that of a bot has no features, but still replaces earlier ones."""
+    return rows.groupBy("visitorid").agg(F.max_by(F.struct(*rows.columns[1:]), "place").alias("row")).select("visitorid", "row.*")
 
 
 class FeatureStore:
@@ -78,38 +58,16 @@ class FeatureStore:
         self, spark: SparkSession, root: str, bot_thresh: int = cleaning.DEFAULT_BOT_THRESH,
         session_gap_s: int = features.DEFAULT_SESSION_GAP_S,
     ):
-        self.spark, self.root = spark, root.rstrip("/")
         self.bot_thresh, self.gap = bot_thresh, session_gap_s
-        self.log = BatchLog(spark, self.root)
+        self.log = BatchLog(spark, root)
+        self.events = BatchTable(self.log, "events", EVENT_SCHEMA, lambda rows: rows)
+        self.features = BatchTable(self.log, "features", _feature_schema().add("place", T.IntegerType()), _latest_features)
 
     # ------------------------------------------------------------ reading
 
     def history(self) -> DataFrame:
-        """All distinct raw rows applied so far.
-
-        Rows live in a compacted base (rewritten every ``COMPACT_EVERY``
-        batches) plus one folder per batch since, so reading lists a bounded
-        number of folders however many batches were applied.
-        """
-        return self._read("events", EVENT_SCHEMA)
-
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        """What all batches wrote under ``name``: the last compacted table and the batches since."""
-        done = self.log.applied()
-        if not done:
-            return self.spark.createDataFrame([], schema)
-        compacted = len(done) // COMPACT_EVERY * COMPACT_EVERY
-        paths = [f"{self.root}/{name}/batch={b}" for b in done[compacted:]]
-        if compacted:
-            paths.append(f"{self.root}/{name}-base/{done[compacted - 1]}")
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _stored(self) -> DataFrame:
-        """Each visitor's last rows; that of a bot has no features."""
-        names = [f.name for f in _feature_schema().fields]
-        rows = self._read("features", _feature_schema().add("place", T.IntegerType()))
-        last = rows.groupBy("visitorid").agg(F.max_by(F.struct(*names[1:]), "place").alias("row"))
-        return last.where("row.purchased IS NOT NULL").select("visitorid", "row.*")
+        """All distinct raw rows applied so far."""
+        return self.events.read()
 
     def table(self) -> DataFrame:
         """The current feature table (visitorid, 26 features, purchased).
@@ -117,7 +75,7 @@ class FeatureStore:
         Recency counts from the latest clean time: that of all visitors in the
         table and of rows without a visitor, which never become bots.
         """
-        stored = self._stored()
+        stored = self.features.read().where("purchased IS NOT NULL")
         nobody = self.history().where(F.col("visitorid").isNull()).select(F.col("timestamp").alias("last_t"))
         latest = stored.select("last_t").unionByName(nobody).select(F.max("last_t")).scalar()
         recency = features.recency_from(latest, F.col("last_t"))
@@ -138,10 +96,7 @@ class FeatureStore:
         near = history.where(at.isNull() if first is None else at.isNull() | at.between(first, last))
         same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(near[c]) for c in cols])
         fresh = rows.dropDuplicates().join(near, same, "left_anti")
-        # Written to the batch's own folder, which is readable even without rows.
-        own = f"{self.root}/events/batch={batch_id}"
-        fresh.write.mode("overwrite").parquet(own)
-        new_rows = self.spark.read.schema(EVENT_SCHEMA).parquet(own)
+        new_rows = self.events.write(batch_id, fresh)
         all_rows = history.unionByName(new_rows)
 
         touched = new_rows.where(F.col("visitorid").isNotNull()).select("visitorid").distinct()
@@ -150,14 +105,7 @@ class FeatureStore:
         bots = cleaning.bot_visitor_ids(their_rows, self.bot_thresh)
         clean = cleaning.type_events(cleaning.remove_bots(their_rows, bots))
         changed = features.user_features(clean, self.gap, anchor_ms=F.lit(0).cast("bigint"), keep_last_time=True)
-        place = F.lit(len(done)).alias("place")
-        touched.join(changed, "visitorid", "left").select("*", place).write.mode("overwrite").parquet(f"{self.root}/features/batch={batch_id}")
-        if (len(done) + 1) % COMPACT_EVERY == 0:
-            new_features = self.spark.read.schema(_feature_schema()).parquet(f"{self.root}/features/batch={batch_id}")
-            kept = self._stored().join(touched, "visitorid", "left_anti").unionByName(new_features.where("purchased IS NOT NULL"))
-            for name, table in (("events", all_rows), ("features", kept.select("*", place))):
-                table = table.coalesce(max(1, self.spark.sparkContext.defaultParallelism))
-                table.write.mode("overwrite").parquet(f"{self.root}/{name}-base/{batch_id}")
+        self.features.write(batch_id, touched.join(changed, "visitorid", "left").withColumn("place", F.lit(len(done))))
         self.log.mark(batch_id)
         return True
 

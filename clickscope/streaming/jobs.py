@@ -8,13 +8,15 @@ call resumes after a stop and a later call picks up new files.
 
 Nothing is dropped for lateness unless a job says so: deduplication keeps
 every distinct row in the state store, and jobs whose results change when
-late rows arrive (alerts, sessions, hourly counts) merge each micro-batch
-into a stored table inside ``foreachBatch``.  Merges are idempotent: a batch
-id already applied (a batch replayed after a failure) is skipped.
+late rows arrive (alerts, sessions, hourly counts) add each micro-batch's
+own rows to a :class:`BatchTable` inside ``foreachBatch``.  A batch id already
+applied (a batch replayed after a failure) is skipped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +25,8 @@ from clickscope.functions.timecols import HOUR_MS, ms_to_date
 from clickscope.operators import catalog
 from clickscope.operators.cleaning import DEFAULT_BOT_THRESH, RAW_COLUMNS
 from clickscope.operators.features import DEFAULT_SESSION_GAP_S
-from clickscope.plans.incremental import BatchLog, FeatureStore
+from clickscope.plans.incremental import FeatureStore
+from clickscope.sources.batches import BatchLog, BatchTable
 from clickscope.sources.events import EVENT_SCHEMA, ITEM_PROPERTY_SCHEMA
 
 
@@ -38,27 +41,8 @@ def _run(writer) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-class VersionedTable:
-    """A table rewritten per applied batch: ``<root>/v/<batch>`` plus markers."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-        self.log = BatchLog(spark, self.root)
-
-    def current(self) -> DataFrame:
-        done = self.log.applied()
-        if not done:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v/{done[-1]}")
-
-    def commit(self, batch_id: int, table: DataFrame) -> None:
-        table.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
-            "overwrite"
-        ).parquet(f"{self.root}/v/{batch_id}")
-        self.log.mark(batch_id)
-
-    def applied(self, batch_id: int) -> bool:
-        return batch_id in set(self.log.applied())
+def _kept(spark: SparkSession, output: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]) -> BatchTable:
+    return BatchTable(BatchLog(spark, output), "rows", schema, merge)
 
 
 # ---------------------------------------------------------------- deduplication
@@ -106,27 +90,14 @@ def run_bot_alerts(
     counts = rows.groupBy("visitorid", ms_to_date("timestamp").alias("date")).agg(
         F.count(F.lit(1)).alias("events")
     )
-    table = VersionedTable(spark, output, ALERT_SCHEMA)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.applied(batch_id):
-            return
-        hot = batch.where(F.col("events") > bot_thresh)
-        current = table.current()
-        merged = current.join(hot.withColumnRenamed("events", "_new"), ["visitorid", "date"], "full_outer")
-        table.commit(
-            batch_id,
-            merged.select(
-                "visitorid", "date", F.greatest(F.col("events"), F.col("_new")).alias("events")
-            ),
-        )
+    highest = lambda rows: rows.groupBy("visitorid", "date").agg(F.max("events").alias("events"))
+    table = _kept(spark, output, ALERT_SCHEMA, highest)
 
-    _run(
-        counts.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-    )
-    return table.current()
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.apply(batch_id, lambda: batch.where(F.col("events") > bot_thresh))
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", checkpoint))
+    return table.read()
 
 
 # ---------------------------------------------------------------- hourly funnel
@@ -169,27 +140,21 @@ def run_hourly_funnel(spark: SparkSession, source: str, output: str, checkpoint:
         .dropDuplicates(RAW_COLUMNS)
         .where(F.col("timestamp").isNotNull())
     )
-    table = VersionedTable(spark, output, HOURLY_VISITOR_SCHEMA)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.applied(batch_id):
-            return
-        part = batch.groupBy(
-            F.floor(F.col("timestamp") / F.lit(HOUR_MS)).cast("bigint").alias("hour"), "visitorid"
-        ).agg(
+    merge = lambda rows: rows.groupBy("hour", "visitorid").agg(*(F.sum(c).alias(c) for c in ("n", "v", "c", "tr")))
+    table = _kept(spark, output, HOURLY_VISITOR_SCHEMA, merge)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        hour = F.floor(F.col("timestamp") / F.lit(HOUR_MS)).cast("bigint")
+        part = batch.groupBy(hour.alias("hour"), "visitorid").agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col("event") == "view").alias("v"),
             F.count_if(F.col("event") == "addtocart").alias("c"),
             F.count_if(F.col("event") == "transaction").alias("tr"),
         )
-        both = table.current().unionByName(part)
-        table.commit(
-            batch_id,
-            both.groupBy("hour", "visitorid").agg(*[F.sum(c).alias(c) for c in ("n", "v", "c", "tr")]),
-        )
+        table.apply(batch_id, lambda: part)
 
-    _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
-    return _hourly_rollup(table.current())
+    _run(rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
+    return _hourly_rollup(table.read())
 
 
 # ---------------------------------------------------------------- late rows
@@ -200,7 +165,7 @@ LATE_SCHEMA = T.StructType(
         T.StructField("hour", T.LongType()),
         T.StructField("events", T.LongType()),
         T.StructField("dropped", T.LongType()),
-        T.StructField("watermark", T.LongType()),
+        T.StructField("latest", T.LongType()),
     ]
 )
 
@@ -221,33 +186,27 @@ def run_late_event_drops(
         .dropDuplicates(RAW_COLUMNS)
         .where(F.col("timestamp").isNotNull())
     )
-    table = VersionedTable(spark, output, LATE_SCHEMA)
+    merge = lambda rows: rows.groupBy("hour").agg(
+        F.sum("events").alias("events"), F.sum("dropped").alias("dropped"), F.max("latest").alias("latest")
+    )
+    table = _kept(spark, output, LATE_SCHEMA, merge)
+    closed = lambda latest: (F.col("hour") + 1) * HOUR_MS <= F.lit(latest) - allowed_lateness_ms
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.applied(batch_id):
-            return
-        current = table.current()
-        wm = current.agg(F.max("watermark")).first()[0]
+    def add(batch: DataFrame, batch_id: int) -> None:
         hour = F.floor(F.col("timestamp") / F.lit(HOUR_MS)).cast("bigint")
-        late = F.lit(False) if wm is None else ((hour + 1) * HOUR_MS <= F.lit(wm))
-        part = batch.groupBy(hour.alias("hour")).agg(
-            F.count_if(~late).alias("events"), F.count_if(late).alias("dropped")
-        )
-        seen = batch.agg(F.max("timestamp")).first()[0]
-        marks = [v for v in (wm, None if seen is None else seen - allowed_lateness_ms) if v is not None]
-        new_wm = max(marks) if marks else None
-        merged = current.select("hour", "events", "dropped").unionByName(part).groupBy("hour").agg(
-            F.sum("events").alias("events"), F.sum("dropped").alias("dropped")
+        late = F.coalesce(closed(table.read().agg(F.max("latest")).first()[0]), F.lit(False))
+        part = batch.withColumn("hour", hour).groupBy("hour").agg(
+            F.count_if(~late).alias("events"), F.count_if(late).alias("dropped"), F.max("timestamp").alias("latest")
         )
-        table.commit(batch_id, merged.withColumn("watermark", F.lit(new_wm).cast("bigint")))
+        table.apply(batch_id, lambda: part)
 
-    _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
-    final = table.current()
+    _run(rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
+    final = table.read()
     return final.select(
         F.timestamp_millis(F.col("hour") * HOUR_MS).alias("window_start"),
-        F.col("events").cast("bigint"),
-        F.col("dropped").cast("bigint"),
-        ((F.col("hour") + 1) * HOUR_MS <= F.col("watermark")).alias("closed"),
+        "events",
+        "dropped",
+        closed(final.agg(F.max("latest")).first()[0]).alias("closed"),
     )
 
 
@@ -294,10 +253,9 @@ def run_session_windows(
 ) -> DataFrame:
     """One summary per visitor session under the inactivity rule, late rows included.
 
-    Each micro-batch's distinct rows become session pieces, at most one for each
-    visitor and slot of the gap's length; they are
-    merged with the stored sessions of the same visitors only, so a late row
-    that bridges two sessions joins them.
+    Each micro-batch's distinct rows become session pieces, at first one for each
+    visitor and slot of the gap's length.  Pieces of several batches merge by the same
+    rule, so a late row that bridges two sessions joins them.
     """
     gap_ms = gap_seconds * 1000
     rows = (
@@ -305,11 +263,9 @@ def run_session_windows(
         .dropDuplicates(RAW_COLUMNS)
         .where(F.col("visitorid").isNotNull() & F.col("timestamp").isNotNull())
     )
-    table = VersionedTable(spark, output, SESSION_SCHEMA)
+    table = _kept(spark, output, SESSION_SCHEMA, lambda pieces: merge_sessions(pieces, gap_ms))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.applied(batch_id):
-            return
+    def add(batch: DataFrame, batch_id: int) -> None:
         # Rows of one slot are never further apart than the gap, so they share a session.
         # A busy visitor then brings as many pieces as slots, not as rows, to the merge.
         slot = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(gap_ms + 1))
@@ -321,15 +277,10 @@ def run_session_windows(
             F.count_if(F.col("event").eqNullSafe("addtocart")).alias("carts"),
             F.count_if(F.col("event").eqNullSafe("transaction")).alias("transactions"),
         ).drop("_slot")
-        touched = pieces.select("visitorid").distinct()
-        current = table.current()
-        mine = current.join(touched, "visitorid", "left_semi")
-        others = current.join(touched, "visitorid", "left_anti")
-        merged = merge_sessions(mine.unionByName(pieces), gap_ms)
-        table.commit(batch_id, others.unionByName(merged.select(*others.columns)))
-
-    _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
-    return table.current().select(
+        table.apply(batch_id, lambda: merge_sessions(pieces, gap_ms))
+
+    _run(rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
+    return table.read().select(
         "visitorid",
         F.timestamp_millis("start_t").alias("session_start"),
         F.timestamp_millis("end_t").alias("session_end"),
@@ -361,15 +312,13 @@ def run_item_property_upsert(spark: SparkSession, source: str, output: str, chec
     pairs = read_stream(spark, source, ITEM_PROPERTY_SCHEMA).dropDuplicates(
         ["itemid", "property", "timestamp", "value"]
     )
-    table = VersionedTable(spark, output, LATEST_SCHEMA)
+    table = _kept(spark, output, LATEST_SCHEMA, catalog.combine_latest)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.applied(batch_id):
-            return
-        table.commit(batch_id, catalog.merge_latest_properties(table.current(), batch))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.apply(batch_id, lambda: catalog.latest_from_versions(batch))
 
-    _run(pairs.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
-    return table.current()
+    _run(pairs.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
+    return table.read()
 
 
 # ---------------------------------------------------------------- features

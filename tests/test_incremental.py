@@ -1,10 +1,12 @@
 """The stored feature table under repeats, empty batches and late bots."""
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clickscope.plans import incremental
 from clickscope.plans.incremental import FeatureStore
 from clickscope.runtime import work_path
+from clickscope.sources import batches as batch_tables
 
 SCHEMA = "timestamp long, visitorid long, event string, itemid long, transactionid long"
 DAY = 86_400_000
@@ -34,7 +36,7 @@ def test_repeats_empty_batches_and_bots(spark):
 
 @pytest.mark.parametrize("every", [2, 16])
 def test_batches_may_come_in_any_order(spark, monkeypatch, every):
-    monkeypatch.setattr(incremental, "COMPACT_EVERY", every)
+    monkeypatch.setattr(batch_tables, "FAN_IN", every)
     make = lambda rows: spark.createDataFrame(rows, SCHEMA)
     batches = {
         5: [(20_005 * DAY, 1, "view", 7, None), (20_005 * DAY + 5, 2, "addtocart", 7, None)],
@@ -51,3 +53,22 @@ def test_batches_may_come_in_any_order(spark, monkeypatch, every):
         assert store.log.applied() == list(order) and store.history().count() == 7
         tables.append(rows_of(store))
     assert tables[0] == tables[1] and [r[0] for r in tables[0]] == [1, 2, 3, 4]
+
+
+def test_batches_merge_by_width(spark, monkeypatch):
+    monkeypatch.setattr(batch_tables, "FAN_IN", 2)
+    log = batch_tables.BatchLog(spark, work_path(spark, "batch-table"))
+    add_up = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    table = batch_tables.BatchTable(log, "sums", T.StructType().add("k", "long").add("n", "long"), add_up)
+    assert table.read().count() == 0
+    expected = {}
+    for place, batch in enumerate([4, 0, 9, 2, 7, 1, 3]):
+        rows = [(k, batch + k) for k in range(place % 3)]
+        for k, n in rows:
+            expected[k] = expected.get(k, 0) + n
+        table.write(batch, spark.createDataFrame([(0, 100)], table.schema))  # a try that stopped before its mark
+        for _ in range(2):
+            table.apply(batch, lambda: spark.createDataFrame(rows, table.schema))
+        assert {r["k"]: r["n"] for r in table.read().collect()} == expected
+    # Seven batches are one folder of four, one of two and one of one.
+    assert len({f.rsplit("/", 1)[0] for f in table.read().inputFiles()}) <= 3
