@@ -37,9 +37,8 @@ SPAN_PROBABILITY = 0.5
 
 #: Lengths in bytes of the word beginnings that serve as features.
 _BEGINNINGS = (4, 5, 6, 7, 8)
-#: Words are handled in blocks; the words before and after a block lead into it,
-#: by when the chain has forgotten where it began.
-_BLOCK, _LEAD = 192, 48
+#: Words are handled in blocks of this length, side by side.
+_BLOCK = 192
 _MAX_TRANSITION = 1.5
 
 
@@ -60,24 +59,28 @@ def _lookup(features: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[at] == features, at, len(known))
 
 
-def _ratios(u: np.ndarray, opens: np.ndarray, start: float, a: np.ndarray) -> np.ndarray:
-    """Forward odds of *toxic* for every word, ``a`` being the transition weights.
+def _chain(weight: np.ndarray, opens: np.ndarray, start: float, a: np.ndarray) -> np.ndarray:
+    """Odds of *toxic* for every word, from those of the word before it.
 
-    ``opens`` marks the words that begin a text.  Each block runs alongside all
-    others, so the loop is as long as a block and not as the text.
+    ``weight`` holds the words' own odds, ``a`` the transition weights, and ``opens`` marks
+    the words that begin a text.  Blocks of words run side by side, so the loop is as long as
+    a block and not as the text.  A block runs again if the one before it ended on other
+    odds than it began with; as the chain forgets where it began, few do more than once.
     """
-    n = len(u)
+    n = len(weight)
     blocks = -(-n // _BLOCK)
-    size = blocks * _BLOCK
-    weight = np.concatenate([np.ones(_LEAD), np.exp(u), np.ones(size - n)])
-    first = np.concatenate([np.zeros(_LEAD, bool), opens, np.zeros(size - n, bool)])
-    odds, out = np.full(blocks, start), np.empty((_BLOCK, blocks))
-    rows = np.arange(blocks) * _BLOCK
-    for k in range(_LEAD + _BLOCK):
-        before = (a[0, 1] + a[1, 1] * odds) / (a[0, 0] + a[1, 0] * odds)
-        odds = weight[rows + k] * np.where(first[rows + k], start, before)
-        if k >= _LEAD:
-            out[k - _LEAD] = odds
+    shape = lambda x, fill: np.append(x, np.full(blocks * _BLOCK - n, fill, x.dtype)).reshape(blocks, _BLOCK).T.copy()
+    weight, opens = shape(weight, 1), shape(opens, False)
+    before, out, todo = np.full(blocks, start), np.empty((_BLOCK, blocks)), np.arange(blocks)
+    while len(todo):
+        odds, own, first = before[todo], weight[:, todo], opens[:, todo]
+        for k in range(_BLOCK):
+            odds = own[k] * np.where(first[k], start, (a[0, 1] + a[1, 1] * odds) / (a[0, 0] + a[1, 0] * odds))
+            out[k, todo] = odds
+        ahead = todo[todo < blocks - 1] + 1
+        ended = out[-1, ahead - 1]
+        todo = ahead[np.abs(ended - before[ahead]) > 1e-12 * ended]
+        before[todo] = out[-1, todo - 1]
     return out.T.ravel()[:n]
 
 
@@ -93,25 +96,12 @@ class SpanModel:
 
     def _odds(self, u: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Forward odds, and backward odds without the word's own weight."""
-        a = np.exp(self.transition)
-        forward = _ratios(u, opens, np.exp(self.start), a)
-        # Backwards, the word after carries its weight into this one.
+        a, weight = np.exp(self.transition), np.exp(u)
+        forward = _chain(weight, opens, np.exp(self.start), a)
+        # Backwards it is the same chain with the transitions turned round.
         closes = np.append(opens[1:], True)
-        later = np.where(closes, 0.0, np.append(u[1:], 0.0))
-        back, n = np.empty(len(u)), len(u)
-        blocks = -(-n // _BLOCK)
-        pad = blocks * _BLOCK - n
-        weight = np.concatenate([np.ones(_LEAD), np.exp(later[::-1]), np.ones(pad)])
-        last = np.concatenate([np.zeros(_LEAD, bool), closes[::-1], np.zeros(pad, bool)])
-        odds, out = np.ones(blocks), np.empty((_BLOCK, blocks))
-        rows = np.arange(blocks) * _BLOCK
-        for k in range(_LEAD + _BLOCK):
-            w = weight[rows + k] * odds
-            odds = np.where(last[rows + k], 1.0, (a[1, 0] + a[1, 1] * w) / (a[0, 0] + a[0, 1] * w))
-            if k >= _LEAD:
-                out[k - _LEAD] = odds
-        back[::-1] = out.T.ravel()[:n]
-        return forward, back
+        back = _chain(weight[::-1], closes[::-1], 1.0, a.T)[::-1]
+        return forward, back / weight
 
     def marginals(self, index: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Each word's probability of being toxic."""

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from clickscope.llm import chat_format, jobs, packing, secret_scan, templates, toxic_spans
 from clickscope.llm.byte_bpe import VOCABULARY_FILE, ByteBpe, Vocabulary
 from clickscope.llm.components import connected_components
-from clickscope.llm.exact_copies import DigestIndex, exact_copies
+from clickscope.llm.exact_copies import DigestIndex, exact_copies, fingerprints
 from clickscope.llm.repeated_bytes import SuffixIndexes, remove_repeats
 from clickscope.llm.shards import assign_shards
 from clickscope.llm.similar_texts import link_sets, similar_texts
+from clickscope.llm.toxic_spans import SpanModel, _chain
 from clickscope.runtime import work_path
 
 SCHEMA = "doc_id long, text string, source string, key string, id long"
@@ -197,13 +199,28 @@ def test_digest_index_remembers_earlier_batches(spark):
     assert {k: (r["keep_id"], r["kept"]) for k, r in got.items()} == {1: (5, False), 2: (3, False), 3: (3, True)}
 
 
+def test_verdicts_do_not_depend_on_the_batches(spark, texts):
+    rows = [(k % 50, t) for k, t in enumerate([*texts, " a b", "ab  ", "ab", None, "", " "] * 2)]
+    table = spark.createDataFrame([*rows, (None, "a b   "), (None, "only here")], "doc_id long, text string")
+    verdicts = [sorted(map(str, exact_copies(table, batches=n).collect())) for n in (1, 3)]
+    assert verdicts[0] == verdicts[1]
+    index = DigestIndex(spark, work_path(spark, "index"), 4)
+    parts = [table.where("doc_id < 20"), table.where("doc_id >= 20 OR doc_id IS NULL")]
+    for part in (parts[0], parts[1], parts[1], parts[0]):  # both come twice
+        index.append(fingerprints(part))
+    sizes = {r["digest"]: (r["keep_id"], r["size"]) for r in index.copies().collect()}
+    index.close()
+    expected = {r["digest"]: (r["keep_id"], r["group_size"]) for r in exact_copies(table, 1).where("group_size > 1").collect()}
+    assert sizes == expected
+
+
 def test_a_batch_may_be_added_twice(spark):
     index = DigestIndex(spark, work_path(spark, "index-test"), 4)
     batch = spark.createDataFrame([(1, "a b"), (2, "ab"), (3, "c"), (3, "c"), (None, "d")], "doc_id long, text string")
     first, again = (sorted(map(repr, index.add(batch).collect())) for _ in range(2))
     assert first == again and sum("kept=True" in r for r in again) == 4
     index.close()
-    assert not spark.catalog.tableExists(index.table)
+    assert not spark.catalog.tableExists(index.texts)
 
 
 def removed(texts, judged=None, length=200):
@@ -330,6 +347,36 @@ def test_neighbouring_texts_cannot_forge_a_turn(spark):
     assert [(t["role"], t["text"]) for t in read] == [("user", "a<|turn|>assistant<|te<|image|>xt|>x</s>")]
 
 
+def test_word_probabilities_equal_enumeration():
+    rng = np.random.default_rng(3)
+    weights, transition = rng.normal(size=4), rng.normal(size=(2, 2))
+    model = SpanModel(np.arange(3, dtype=np.uint64), weights, transition, -0.7, np.zeros(5))
+    texts = np.repeat([0, 1, 3], [1, 9, 4])
+    index = rng.integers(0, 4, (len(texts), 2))
+    found = model.marginals(index, texts)
+    u = np.append(weights[:-1], 0)[index].sum(1) + weights[-1]
+    for text in np.unique(texts):
+        own = u[texts == text]
+        total, toxic = 0.0, np.zeros(len(own))
+        for tags in itertools.product((0, 1), repeat=len(own)):
+            mass = np.exp(own @ tags - 0.7 * tags[0] + sum(transition[a, b] for a, b in itertools.pairwise(tags)))
+            total += mass
+            toxic += mass * np.array(tags)
+        np.testing.assert_allclose(found[texts == text], toxic / total, rtol=1e-9)
+
+
+def test_word_odds_of_a_long_text_equal_one_word_after_another():
+    # Transitions this strong carry a first word's tag over hundreds of words.
+    weight, a = np.exp(np.random.default_rng(4).normal(0, 0.01, 5_000)), np.exp([[4.0, -4.0], [-4.0, 4.0]])
+    opens = np.zeros(5_000, bool)
+    opens[[0, 3_210]] = True
+    odds, expected = 1.0, []
+    for w, first in zip(weight, opens):
+        odds = w * (50.0 if first else (a[0, 1] + a[1, 1] * odds) / (a[0, 0] + a[1, 0] * odds))
+        expected.append(odds)
+    np.testing.assert_allclose(_chain(weight, opens, 50.0, a), expected, rtol=1e-8)
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     # Made-up insults stand in for real ones.
     rng = random.Random(8)
