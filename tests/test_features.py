@@ -10,6 +10,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickscope.operators import cleaning, features
 from clickscope.sources import read_events
@@ -137,3 +138,10 @@ def test_leak_free_inputs(raw):
     assert all(r["max_funnel_depth"] <= 2 for r in rows.values())
     assert rows[6]["total_events"] == 0 and rows[6]["purchased"] == 1
     assert rows[1]["total_events"] == 3 and rows[1]["purchased"] == 1
+
+
+def test_features_take_two_sorts(spark):
+    rows = "timestamp timestamp, visitorid long, event string, itemid long, transactionid long, date date"
+    found = features.user_features(spark.createDataFrame([(None, 1, "view", 5, None, None)], rows), anchor_ms=F.lit(0))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 2 and plan.count("Exchange hashpartitioning") == 1
