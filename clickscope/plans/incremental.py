@@ -3,9 +3,9 @@
 ``FeatureStore`` applies batches of raw click-log rows to a stored feature
 table without rebuilding it:
 
-1. rows already seen (exact repeats, nulls equal) are dropped by a null-safe
-   anti-join against the stored distinct history of the batch's own time span,
-   as a repeat has the same time;
+1. rows already seen (exact repeats, nulls equal) are dropped by comparison with
+   the stored distinct history of the batch's own time span, as a repeat has the
+   same time;
 2. the new distinct rows are appended to that history;
 3. only the visitors that appear in the batch are recomputed from their
    history -- their daily counts decide whether they are bots (then deleted),
@@ -24,14 +24,12 @@ which they were applied.  The store root lives under the shared checkpoint folde
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickscope.operators import cleaning, features
-from clickscope.sources.batches import BatchLog, BatchTable
+from clickscope.sources.batches import BatchLog, BatchTable, unseen
 from clickscope.sources.events import EVENT_SCHEMA
 
 FEATURE_TABLE_COLUMNS = ["visitorid", *features.FEATURE_COLUMNS, "purchased"]
@@ -90,13 +88,7 @@ class FeatureStore:
             return False
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in EVENT_SCHEMA.fields])
         history = self.history()
-        cols = [f.name for f in EVENT_SCHEMA.fields]
-        first, last = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
-        at = F.col("timestamp")
-        near = history.where(at.isNull() if first is None else at.isNull() | at.between(first, last))
-        same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(near[c]) for c in cols])
-        fresh = rows.dropDuplicates().join(near, same, "left_anti")
-        new_rows = self.events.write(batch_id, fresh)
+        new_rows = self.events.write(batch_id, unseen(rows, history))
         all_rows = history.unionByName(new_rows)
 
         touched = new_rows.where(F.col("visitorid").isNotNull()).select("visitorid").distinct()

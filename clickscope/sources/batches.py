@@ -98,3 +98,15 @@ class BatchTable:
         if batch_id not in self.log.applied():
             self.write(batch_id, rows())
             self.log.mark(batch_id)
+
+
+def unseen(rows: DataFrame, before: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``before`` doesn't hold; nulls are equal.
+
+    Both have a ``timestamp``.  A repeat has the same time, so only the earlier rows of
+    the same span of time are read.
+    """
+    at, (first, last) = F.col("timestamp"), rows.agg(F.min("timestamp"), F.max("timestamp")).first()
+    near = before.where(at.isNull() if first is None else at.isNull() | at.between(first, last))
+    both = rows.select("*", F.lit(True).alias("_new")).unionByName(near.select(*rows.columns, F.lit(False).alias("_new")))
+    return both.groupBy(*rows.columns).agg(F.every("_new").alias("_new")).where("_new").drop("_new")

@@ -6,11 +6,13 @@ results under ``output``.  ``run_*`` functions process everything available
 (``trigger(availableNow=True)``) and return the result table, so the same
 call resumes after a stop and a later call picks up new files.
 
-Nothing is dropped for lateness unless a job says so: deduplication keeps
-every distinct row in the state store, and jobs whose results change when
-late rows arrive (alerts, sessions, hourly counts) add each micro-batch's
-own rows to a :class:`BatchTable` inside ``foreachBatch``.  A batch id already
-applied (a batch replayed after a failure) is skipped.
+Files are taken up together, up to :data:`BATCH_BYTES` in a micro-batch, so that the
+number of micro-batches follows the size of the data and not that of its files.
+
+Nothing is dropped for lateness unless a job says so.  Each job keeps all distinct rows
+as a stored table, which tells new rows from repeats and takes little room, and adds
+what its results need of each micro-batch's new rows to a :class:`BatchTable`.  A batch
+id already applied (a batch replayed after a failure) is skipped.
 """
 
 from __future__ import annotations
@@ -26,12 +28,16 @@ from clickscope.operators import catalog
 from clickscope.operators.cleaning import DEFAULT_BOT_THRESH, RAW_COLUMNS
 from clickscope.operators.features import DEFAULT_SESSION_GAP_S
 from clickscope.plans.incremental import FeatureStore
-from clickscope.sources.batches import BatchLog, BatchTable
+from clickscope.sources.batches import BatchLog, BatchTable, unseen
 from clickscope.sources.events import EVENT_SCHEMA, ITEM_PROPERTY_SCHEMA
 
 
-def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+#: About how much of a stream's files one micro-batch reads.
+BATCH_BYTES = 2**30
+
+
+def read_stream(spark: SparkSession, source: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
 def _run(writer) -> None:
@@ -41,8 +47,22 @@ def _run(writer) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _kept(spark: SparkSession, output: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]) -> BatchTable:
-    return BatchTable(BatchLog(spark, output), "rows", schema, merge)
+def _run_distinct(
+    rows: DataFrame, output: str, checkpoint: str, schema: T.StructType,
+    merge: Callable[[DataFrame], DataFrame], part: Callable[[DataFrame, BatchTable], DataFrame],
+) -> BatchTable:
+    """The table that ``merge`` makes of the ``part`` of each micro-batch's new distinct rows."""
+    log = BatchLog(rows.sparkSession, output)
+    seen, table = BatchTable(log, "seen", rows.schema, lambda rows: rows), BatchTable(log, "rows", schema, merge)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in log.applied():
+            new = seen.write(batch_id, unseen(batch, seen.read()))
+            table.write(batch_id, part(new, table))
+            log.mark(batch_id)
+
+    _run(rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
+    return table
 
 
 # ---------------------------------------------------------------- deduplication
@@ -51,13 +71,19 @@ def _kept(spark: SparkSession, output: str, schema: T.StructType, merge: Callabl
 def run_stream_dedup(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
     """Forward each distinct raw row once, however late its repeat arrives.
 
-    ``dropDuplicates`` without a watermark keeps every distinct row in the
-    state store (checkpointed), and the file sink commits each batch exactly
-    once.
+    The rows seen are kept in ``checkpoint``.  Each micro-batch's new rows have a folder of
+    their own in ``output``, which a replayed batch replaces.
     """
-    rows = read_stream(spark, source, EVENT_SCHEMA).dropDuplicates(RAW_COLUMNS)
-    _run(rows.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint))
-    return spark.read.schema(EVENT_SCHEMA).parquet(output)
+    seen = BatchTable(BatchLog(spark, f"{checkpoint}/seen-rows"), "rows", EVENT_SCHEMA, lambda rows: rows)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in seen.log.applied():
+            new = seen.write(batch_id, unseen(batch, seen.read()))
+            new.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+            seen.log.mark(batch_id)
+
+    _run(read_stream(spark, source, EVENT_SCHEMA).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
+    return spark.read.schema(EVENT_SCHEMA).parquet(output).select(*RAW_COLUMNS)
 
 
 # ---------------------------------------------------------------- bot alerts
@@ -77,27 +103,14 @@ def run_bot_alerts(
 ) -> DataFrame:
     """One alert per (visitor, UTC day) once its distinct rows exceed the threshold.
 
-    A streaming aggregate counts distinct rows per (visitor, day) in the
-    state store (repeats removed first); each micro-batch's updated counts
-    above the threshold are merged into the alert table, which keeps the
-    first alert and its latest count.
+    Each micro-batch's new rows are counted by visitor and day, and the counts of all
+    micro-batches are added up; a visitor's day is an alert from the batch on that takes it
+    above the threshold.
     """
-    rows = (
-        read_stream(spark, source, EVENT_SCHEMA)
-        .dropDuplicates(RAW_COLUMNS)
-        .where(F.col("visitorid").isNotNull() & F.col("timestamp").isNotNull())
-    )
-    counts = rows.groupBy("visitorid", ms_to_date("timestamp").alias("date")).agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    highest = lambda rows: rows.groupBy("visitorid", "date").agg(F.max("events").alias("events"))
-    table = _kept(spark, output, ALERT_SCHEMA, highest)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, lambda: batch.where(F.col("events") > bot_thresh))
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", checkpoint))
-    return table.read()
+    rows = read_stream(spark, source, EVENT_SCHEMA).where(F.col("visitorid").isNotNull() & F.col("timestamp").isNotNull())
+    add_up = lambda counts: counts.groupBy("visitorid", "date").agg(F.sum("events").alias("events"))
+    count = lambda new, _: new.groupBy("visitorid", ms_to_date("timestamp").alias("date")).agg(F.count("*").alias("events"))
+    return _run_distinct(rows, output, checkpoint, ALERT_SCHEMA, add_up, count).read().where(F.col("events") > bot_thresh)
 
 
 # ---------------------------------------------------------------- hourly funnel
@@ -135,26 +148,19 @@ def run_hourly_funnel(spark: SparkSession, source: str, output: str, checkpoint:
     pre-aggregated per (hour, visitor) and added into a stored table with
     that key, from which hourly totals are read.
     """
-    rows = (
-        read_stream(spark, source, EVENT_SCHEMA)
-        .dropDuplicates(RAW_COLUMNS)
-        .where(F.col("timestamp").isNotNull())
-    )
+    rows = read_stream(spark, source, EVENT_SCHEMA).where(F.col("timestamp").isNotNull())
     merge = lambda rows: rows.groupBy("hour", "visitorid").agg(*(F.sum(c).alias(c) for c in ("n", "v", "c", "tr")))
-    table = _kept(spark, output, HOURLY_VISITOR_SCHEMA, merge)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
+    def part(new: DataFrame, _: BatchTable) -> DataFrame:
         hour = F.floor(F.col("timestamp") / F.lit(HOUR_MS)).cast("bigint")
-        part = batch.groupBy(hour.alias("hour"), "visitorid").agg(
+        return new.groupBy(hour.alias("hour"), "visitorid").agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col("event") == "view").alias("v"),
             F.count_if(F.col("event") == "addtocart").alias("c"),
             F.count_if(F.col("event") == "transaction").alias("tr"),
         )
-        table.apply(batch_id, lambda: part)
 
-    _run(rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
-    return _hourly_rollup(table.read())
+    return _hourly_rollup(_run_distinct(rows, output, checkpoint, HOURLY_VISITOR_SCHEMA, merge, part).read())
 
 
 # ---------------------------------------------------------------- late rows
@@ -181,27 +187,20 @@ def run_late_event_drops(
     instead of as an event.  Rows are deduplicated first; rows without a time
     are ignored.  Columns: window_start, events, dropped, closed.
     """
-    rows = (
-        read_stream(spark, source, EVENT_SCHEMA)
-        .dropDuplicates(RAW_COLUMNS)
-        .where(F.col("timestamp").isNotNull())
-    )
+    rows = read_stream(spark, source, EVENT_SCHEMA).where(F.col("timestamp").isNotNull())
     merge = lambda rows: rows.groupBy("hour").agg(
         F.sum("events").alias("events"), F.sum("dropped").alias("dropped"), F.max("latest").alias("latest")
     )
-    table = _kept(spark, output, LATE_SCHEMA, merge)
     closed = lambda latest: (F.col("hour") + 1) * HOUR_MS <= F.lit(latest) - allowed_lateness_ms
 
-    def add(batch: DataFrame, batch_id: int) -> None:
+    def part(new: DataFrame, table: BatchTable) -> DataFrame:
         hour = F.floor(F.col("timestamp") / F.lit(HOUR_MS)).cast("bigint")
         late = F.coalesce(closed(table.read().agg(F.max("latest")).first()[0]), F.lit(False))
-        part = batch.withColumn("hour", hour).groupBy("hour").agg(
+        return new.withColumn("hour", hour).groupBy("hour").agg(
             F.count_if(~late).alias("events"), F.count_if(late).alias("dropped"), F.max("timestamp").alias("latest")
         )
-        table.apply(batch_id, lambda: part)
 
-    _run(rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
-    final = table.read()
+    final = _run_distinct(rows, output, checkpoint, LATE_SCHEMA, merge, part).read()
     return final.select(
         F.timestamp_millis(F.col("hour") * HOUR_MS).alias("window_start"),
         "events",
@@ -258,18 +257,13 @@ def run_session_windows(
     rule, so a late row that bridges two sessions joins them.
     """
     gap_ms = gap_seconds * 1000
-    rows = (
-        read_stream(spark, source, EVENT_SCHEMA)
-        .dropDuplicates(RAW_COLUMNS)
-        .where(F.col("visitorid").isNotNull() & F.col("timestamp").isNotNull())
-    )
-    table = _kept(spark, output, SESSION_SCHEMA, lambda pieces: merge_sessions(pieces, gap_ms))
+    rows = read_stream(spark, source, EVENT_SCHEMA).where(F.col("visitorid").isNotNull() & F.col("timestamp").isNotNull())
 
-    def add(batch: DataFrame, batch_id: int) -> None:
+    def part(new: DataFrame, _: BatchTable) -> DataFrame:
         # Rows of one slot are never further apart than the gap, so they share a session.
         # A busy visitor then brings as many pieces as slots, not as rows, to the merge.
         slot = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(gap_ms + 1))
-        pieces = batch.groupBy("visitorid", slot.alias("_slot")).agg(
+        pieces = new.groupBy("visitorid", slot.alias("_slot")).agg(
             F.min("timestamp").alias("start_t"),
             F.max("timestamp").alias("end_t"),
             F.count("*").alias("events"),
@@ -277,10 +271,10 @@ def run_session_windows(
             F.count_if(F.col("event").eqNullSafe("addtocart")).alias("carts"),
             F.count_if(F.col("event").eqNullSafe("transaction")).alias("transactions"),
         ).drop("_slot")
-        table.apply(batch_id, lambda: merge_sessions(pieces, gap_ms))
+        return merge_sessions(pieces, gap_ms)
 
-    _run(rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
-    return table.read().select(
+    merge = lambda pieces: merge_sessions(pieces, gap_ms)
+    return _run_distinct(rows, output, checkpoint, SESSION_SCHEMA, merge, part).read().select(
         "visitorid",
         F.timestamp_millis("start_t").alias("session_start"),
         F.timestamp_millis("end_t").alias("session_end"),
@@ -305,20 +299,12 @@ LATEST_SCHEMA = T.StructType(
 def run_item_property_upsert(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
     """Apply the snapshot log as a stream to the current-value table by upsert.
 
-    New distinct (itemid, property, timestamp, value) pairs come out of a
-    stateful deduplication; each micro-batch is merged by key, replacing a
-    value only with a later pair and adding the new pairs to ``versions``.
+    Each micro-batch's new distinct snapshots are merged by key, replacing a value only
+    with a later one and adding the new ones to ``versions``.
     """
-    pairs = read_stream(spark, source, ITEM_PROPERTY_SCHEMA).dropDuplicates(
-        ["itemid", "property", "timestamp", "value"]
-    )
-    table = _kept(spark, output, LATEST_SCHEMA, catalog.combine_latest)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, lambda: catalog.latest_from_versions(batch))
-
-    _run(pairs.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
-    return table.read()
+    rows = read_stream(spark, source, ITEM_PROPERTY_SCHEMA)
+    latest = lambda new, _: catalog.latest_from_versions(new)
+    return _run_distinct(rows, output, checkpoint, LATEST_SCHEMA, catalog.combine_latest, latest).read()
 
 
 # ---------------------------------------------------------------- features

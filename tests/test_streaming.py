@@ -6,6 +6,8 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+import pytest
+
 from clickscope.streaming import jobs
 
 MIN = 60_000
@@ -61,3 +63,17 @@ def test_bot_alert_counts_distinct_rows_once(spark):
     _land(src, "b.parquet", [(10 * MIN, 7, "view", 99)], 1_700_000_100)
     alerts = jobs.run_bot_alerts(spark, src, out, ckpt, bot_thresh=5).collect()
     assert [(r["visitorid"], r["events"]) for r in alerts] == [(7, 7)]
+
+
+@pytest.mark.parametrize("job", [
+    jobs.run_late_event_drops,
+])
+def test_small_files_are_taken_up_together(spark, job):
+    root = tempfile.mkdtemp(prefix="clickscope-stream-")
+    src, out, ckpt = (os.path.join(root, d) for d in ("src", "out", "ckpt"))
+    os.makedirs(src)
+    # Made up for the test: five files with a row each that all hold, and one of their own.
+    for i in range(5):
+        _land(src, f"{i}.parquet", [(0, 1, "view", 5), (i * 60 * MIN, 2, "view", 6)], 1_700_000_000 + i)
+    assert job(spark, src, out, ckpt).count()
+    assert len(os.listdir(os.path.join(ckpt, "commits"))) <= 2  # one commit and its checksum
