@@ -67,13 +67,14 @@ def test_bot_alert_counts_distinct_rows_once(spark):
 
 @pytest.mark.parametrize("job", [
     jobs.run_late_event_drops,
+    jobs.run_hourly_funnel,
 ])
 def test_small_files_are_taken_up_together(spark, job):
     root = tempfile.mkdtemp(prefix="clickscope-stream-")
     src, out, ckpt = (os.path.join(root, d) for d in ("src", "out", "ckpt"))
     os.makedirs(src)
-    # Made up for the test: five files with a row each that all hold, and one of their own.
+    # Made up for the test: a busy visitor's rows are in all five files, another visitor has one row in each.
     for i in range(5):
-        _land(src, f"{i}.parquet", [(0, 1, "view", 5), (i * 60 * MIN, 2, "view", 6)], 1_700_000_000 + i)
+        _land(src, f"{i}.parquet", [*((k, 1, "view", 5) for k in range(201)), (i * 60 * MIN, 2, "view", 6)], 1_700_000_000 + i)
     assert job(spark, src, out, ckpt).count()
     assert len(os.listdir(os.path.join(ckpt, "commits"))) <= 2  # one commit and its checksum
