@@ -68,6 +68,7 @@ def test_bot_alert_counts_distinct_rows_once(spark):
 @pytest.mark.parametrize("job", [
     jobs.run_late_event_drops,
     jobs.run_hourly_funnel,
+    jobs.run_session_windows,
 ])
 def test_small_files_are_taken_up_together(spark, job):
     root = tempfile.mkdtemp(prefix="clickscope-stream-")
