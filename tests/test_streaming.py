@@ -69,6 +69,7 @@ def test_bot_alert_counts_distinct_rows_once(spark):
     jobs.run_late_event_drops,
     jobs.run_hourly_funnel,
     jobs.run_session_windows,
+    jobs.run_streaming_user_features,
 ])
 def test_small_files_are_taken_up_together(spark, job):
     root = tempfile.mkdtemp(prefix="clickscope-stream-")
