@@ -72,6 +72,7 @@ def test_bot_alert_counts_distinct_rows_once(spark):
     jobs.run_streaming_user_features,
     jobs.run_stream_dedup,
     jobs.run_bot_alerts,
+    jobs.run_item_property_upsert,
 ])
 def test_small_files_are_taken_up_together(spark, job):
     root = tempfile.mkdtemp(prefix="clickscope-stream-")
