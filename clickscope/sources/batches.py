@@ -15,12 +15,17 @@ batch overwrites when it comes again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickscope.functions.timecols import DAY_MS
+
 FAN_IN = 16
+#: Days that the rows of a batch may name before their times count as a single span.
+MOST_DAYS = 10_000
 
 
 class BatchLog:
@@ -100,13 +105,31 @@ class BatchTable:
             self.log.mark(batch_id)
 
 
+def spans_of_time(rows: DataFrame, most: int = 16) -> list[tuple[int, int]]:
+    """At most ``most`` spans that hold each ``timestamp`` of ``rows``, apart at the longest breaks.
+
+    A clock that was reset puts a few rows decades before the others.  One span from the
+    first to the last row would then hold nearly all rows of a table.
+    """
+    at = F.col("timestamp")
+    days = rows.where(at.isNotNull()).groupBy(F.floor(at / DAY_MS)).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    # One row per calendar day; times that name more days than a log can have are one span.
+    found = sorted(map(tuple, days.take(MOST_DAYS + 1)))
+    if len(found) > MOST_DAYS:
+        return [tuple(rows.agg(F.min(at), F.max(at)).first())]
+    found = [(first, last) for _, first, last in found]
+    breaks = [i for i in range(1, len(found)) if found[i][0] - found[i - 1][1] > DAY_MS]
+    breaks = sorted(sorted(breaks, key=lambda i: found[i - 1][1] - found[i][0])[: most - 1])
+    return [(found[i][0], found[j - 1][1]) for i, j in zip([0, *breaks], [*breaks, len(found)]) if found]
+
+
 def unseen(rows: DataFrame, before: DataFrame) -> DataFrame:
     """The distinct ``rows`` that ``before`` doesn't hold; nulls are equal.
 
     Both have a ``timestamp``.  A repeat has the same time, so only the earlier rows of
-    the same span of time are read.
+    the same spans of time are read.
     """
-    at, (first, last) = F.col("timestamp"), rows.agg(F.min("timestamp"), F.max("timestamp")).first()
-    near = before.where(at.isNull() if first is None else at.isNull() | at.between(first, last))
+    at = F.col("timestamp")
+    near = before.where(reduce(Column.__or__, (at.between(*span) for span in spans_of_time(rows)), at.isNull()))
     both = rows.select("*", F.lit(True).alias("_new")).unionByName(near.select(*rows.columns, F.lit(False).alias("_new")))
     return both.groupBy(*rows.columns).agg(F.every("_new").alias("_new")).where("_new").drop("_new")

@@ -72,3 +72,18 @@ def test_batches_merge_by_width(spark, monkeypatch):
         assert {r["k"]: r["n"] for r in table.read().collect()} == expected
     # Seven batches are one folder of four, one of two and one of one.
     assert len({f.rsplit("/", 1)[0] for f in table.read().inputFiles()}) <= 3
+
+
+def test_a_reset_clock_does_not_widen_the_time_that_is_compared(spark):
+    make = lambda times: spark.createDataFrame([(t, 1, "view", 5, None) for t in times], SCHEMA)
+    day = 20_000 * DAY
+    # Made up for the test: a clock at 1970, two days in a row, one later day and a row without a time.
+    batch = make([7, day, day + DAY + 5, day + 9 * DAY, None])
+    assert batch_tables.spans_of_time(batch) == [(7, 7), (day, day), (day + DAY + 5, day + DAY + 5), (day + 9 * DAY,) * 2]
+    assert batch_tables.spans_of_time(batch, 2) == [(7, 7), (day, day + 9 * DAY)]
+    assert batch_tables.spans_of_time(make([None])) == batch_tables.spans_of_time(make([])) == []
+    before = make([7, 8, day + DAY + 5, None])
+    for most in (1, 10_000):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(batch_tables, "MOST_DAYS", most)
+            assert sorted(r[0] for r in batch_tables.unseen(batch, before).collect()) == [day, day + 9 * DAY]

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 import pytest
 
+from clickscope.sources import batches
 from clickscope.streaming import jobs
 
 MIN = 60_000
@@ -83,3 +84,22 @@ def test_small_files_are_taken_up_together(spark, job):
         _land(src, f"{i}.parquet", [*((k, 1, "view", 5) for k in range(201)), (i * 60 * MIN, 2, "view", 6)], 1_700_000_000 + i)
     assert job(spark, src, out, ckpt).count()
     assert len(os.listdir(os.path.join(ckpt, "commits"))) <= 2  # one commit and its checksum
+
+
+@pytest.mark.parametrize("job", [
+    jobs.run_hourly_funnel,
+])
+def test_a_reset_clock_does_not_bring_back_all_rows(spark, monkeypatch, job):
+    root = tempfile.mkdtemp(prefix="clickscope-stream-")
+    src, out, ckpt = (os.path.join(root, d) for d in ("src", "out", "ckpt"))
+    os.makedirs(src)
+    compared, spans_of_time = [], batches.spans_of_time
+    monkeypatch.setattr(batches, "spans_of_time", lambda rows: compared.append(spans_of_time(rows)) or compared[-1])
+    # Made up for the test: ten days, then a later day with a row of a clock that was reset.
+    day = 20_000 * 1440 * MIN
+    _land(src, "a.parquet", [(day + i * 1440 * MIN, 1, "view", 5) for i in range(10)], 1_700_000_000)
+    job(spark, src, out, ckpt)
+    later = day + 20 * 1440 * MIN
+    _land(src, "b.parquet", [(3, 1, "view", 5), (later, 1, "view", 6)], 1_700_000_100)
+    job(spark, src, out, ckpt)
+    assert compared[-1] == [(3, 3), (later, later)]
