@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickscope.operators import cleaning, features
+from clickscope.runtime import tasks_for
 from clickscope.sources import read_events
 
 CSV = """timestamp,visitorid,event,itemid
@@ -145,3 +146,11 @@ def test_features_take_two_sorts(spark):
     found = features.user_features(spark.createDataFrame([(None, 1, "view", 5, None, None)], rows), anchor_ms=F.lit(0))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 2 and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_visitors_are_dealt_out_by_number_of_rows(spark, raw):
+    clean = cleaning.clean_events(raw, bot_thresh=4)
+    dealt = features.user_features(clean, tasks=11)
+    assert dealt.rdd.getNumPartitions() == 11
+    assert sorted(dealt.collect()) == sorted(features.user_features(clean).collect())
+    assert tasks_for(spark.range(9001), 10) == 901 and tasks_for(spark.range(0)) == spark.sparkContext.defaultParallelism
