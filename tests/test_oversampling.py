@@ -1,5 +1,7 @@
 """Exact neighbour search and SMOTE laws on small made-up vectors."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -34,6 +36,20 @@ def test_neighbours_are_exact(points, mode):
         assert np.allclose(dist, want[i], atol=1e-9), i
 
 
+def test_each_vector_is_compared_with_near_ones_only():
+    pts = np.random.default_rng(5).normal(size=(30_000, 3))
+    ids, once = np.arange(len(pts)), np.ones(len(pts), int)
+    tracemalloc.start()
+    found = O.search(ids[:300], pts[:300], ids, pts, once, 5, once[:300])
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    # The distances of 64 vectors to all others take 15 MB, and are needed several times.
+    assert most < 12e6
+    for i, entries in enumerate(found):
+        distance = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
+        assert np.allclose([d for d, _ in entries], np.sort(distance)[1:6])
+
+
 def test_smote_laws(spark):
     rows = []
     for i in range(200):
