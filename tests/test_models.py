@@ -78,6 +78,19 @@ def test_settings_that_share_trees_score_like_separate_forests(data):
         assert np.allclose(together[name], score)
 
 
+def test_a_tree_is_cut_back_for_all_limits_at_once():
+    # The root splits into a leaf and a node of 4 rows, which splits into two leaves.
+    tree = trees.Tree(
+        feature=np.array([0, -1, 1, -1, -1]), cut=np.array([3, 0, 5, 0, 0]), left=np.array([1, 0, 3, 0, 0]), rows=np.array([9, 5, 4, 2, 2]),
+        value=np.array([0.5, 0.1, 0.6, 0.2, 0.9]), weight=np.ones(5), gain=np.zeros(5),
+    )
+    limits = [(None, 2), (1, 2), (None, 5), (0, 2), (None, 10)]
+    values = [[0.5] * 5, [0.1, 0.1, 0.1, 0.5, 0.5], [0.6, 0.6, 0.6, 0.5, 0.5], [0.2, 0.6, 0.6, 0.5, 0.5], [0.9, 0.6, 0.6, 0.5, 0.5]]
+    assert trees.cut_back(tree, limits).tolist() == values
+    rows = np.array([[3, 9], [4, 5], [4, 6]], np.uint8)
+    assert trees.leaf_values(tree, rows, limits).tolist() == [values[1], values[3], values[4]]
+
+
 def test_subsets_are_stratified_and_nested():
     label = np.array([1] * 30 + [0] * 90)
     folds = [models.chosen(label, (("fold", 3, f),)) for f in range(3)]
