@@ -1,5 +1,7 @@
 """Tree models and their validation against plain versions, on made-up rows."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +80,18 @@ def test_settings_that_share_trees_score_like_separate_forests(data):
         assert np.allclose(together[name], score)
 
 
+def test_growing_a_tree_keeps_bins_as_bytes():
+    rng = np.random.default_rng(3)
+    bins, label = rng.integers(0, trees.BINS, (5_000, 400), np.uint8), rng.integers(0, 2, 5_000)
+    params = {"max_depth": 3, "min_samples_split": 2, "max_features": "sqrt"}
+    tracemalloc.start()
+    list(trees.grow_forest(bins, label, np.ones(5_000), params, range(1), 1))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    # The rows drawn take little more than a byte for each of their features.
+    assert most < 3 * bins.nbytes
+
+
 def test_a_tree_is_cut_back_for_all_limits_at_once():
     # The root splits into a leaf and a node of 4 rows, which splits into two leaves.
     tree = trees.Tree(
