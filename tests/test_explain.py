@@ -62,3 +62,16 @@ def test_shap_adds_up_and_matches_brute_force(spark, table, family, monkeypatch)
     for r in scored[:5]:
         bins = trees.to_bins(np.array([r["pca"]], np.float32), data.edges)[0]
         assert np.allclose(r["shap"], _brute_force(bins, local, 3), atol=1e-9)
+
+
+def test_many_rows_are_told_apart_without_sorting(monkeypatch):
+    rng = np.random.default_rng(2)
+    bins, label = rng.integers(0, trees.BINS, (500, 4), np.uint8), rng.integers(0, 2, 500)
+    (tree,) = trees.grow_forest(bins, label, np.ones(500), PARAMS["forest"] | {"max_depth": 5}, range(1), 1)
+    # A single row has fewer rows than its path has patterns.
+    alone = np.concatenate([explain.shap_batch(tree, bins[i : i + 1]) for i in range(20)])
+    sorts = []
+    monkeypatch.setattr(np, "unique", lambda *args, **kwargs: sorts.append(args))
+    together = explain.shap_batch(tree, bins)
+    assert not sorts
+    assert np.allclose(together[:20], alone)
