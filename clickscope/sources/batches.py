@@ -9,7 +9,8 @@ of each width.
 
 A ``BatchLog`` says which batches count.  A batch is marked after all its tables are
 written; one that stopped half-way leaves folders that nothing reads and that the same
-batch overwrites when it comes again.
+batch overwrites when it comes again.  Batches that were waiting may be written and marked
+together; they then share a folder, which has the name of the last of them.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ MOST_DAYS = 10_000
 
 
 class BatchLog:
-    """Applied-batch markers in ``<root>/_applied/<place>-<id>``; a marker is written last."""
+    """Applied-batch markers in ``<root>/_applied/<place>-<id>``; a marker is written last.
+
+    Batches applied together have one marker with all their ids.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -39,17 +43,25 @@ class BatchLog:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def applied(self) -> list[int]:
-        """The batches in the order of their application."""
+    def together(self) -> list[list[int]]:
+        """The batches in the order of their application, those applied together in a list."""
         fs, jvm = self._fs()
         marks = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_applied")
         if not fs.exists(marks):
             return []
-        return [int(name.split("-")[1]) for name in sorted(s.getPath().getName() for s in fs.listStatus(marks))]
+        return [[int(i) for i in name.split("-")[1:]] for name in sorted(s.getPath().getName() for s in fs.listStatus(marks))]
+
+    def applied(self) -> list[int]:
+        """The batches in the order of their application."""
+        return [i for ids in self.together() for i in ids]
+
+    def folders(self) -> list[int]:
+        """The last of the batches that each step applied, which names its folder."""
+        return [ids[-1] for ids in self.together()]
 
-    def mark(self, batch_id: int) -> None:
+    def mark(self, *batch_ids: int) -> None:
         fs, jvm = self._fs()
-        name = f"{len(self.applied()):010d}-{batch_id}"
+        name = "-".join([f"{len(self.together()):010d}", *map(str, batch_ids)])
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_applied/{name}"), True).close()
 
 
@@ -71,7 +83,7 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The table after all batches applied so far."""
-        done = self.log.applied()
+        done = self.log.folders()
         if not done:
             return self.log.spark.createDataFrame([], self.schema)
         width = 1
@@ -86,10 +98,15 @@ class BatchTable:
             folders.append(f"{width}/{done[at - 1]}")
         return self.merge(self._load(*folders))
 
+    def read_where(self, some: Column) -> DataFrame:
+        """The table that ``some`` of the rows make, as the batches brought them."""
+        folders = [f"1/{i}" for i in self.log.folders()]
+        return self.merge(self._load(*folders).where(some)) if folders else self.read()
+
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add a batch's rows, which count once the log marks the batch; returns them as stored."""
         self._save(rows, f"1/{batch_id}")
-        done = [*self.log.applied(), batch_id]
+        done = [*self.log.folders(), batch_id]
         width = 1
         while len(done) % (width * FAN_IN) == 0:
             ends = range(len(done) - width * (FAN_IN - 1), len(done) + 1, width)
@@ -127,9 +144,11 @@ def unseen(rows: DataFrame, before: DataFrame) -> DataFrame:
     """The distinct ``rows`` that ``before`` doesn't hold; nulls are equal.
 
     Both have a ``timestamp``.  A repeat has the same time, so only the earlier rows of
-    the same spans of time are read.
+    the same spans of time are read.  Columns that ``before`` lacks don't tell rows apart;
+    of repeats, the least value is kept.
     """
-    at = F.col("timestamp")
+    at, extra = F.col("timestamp"), [c for c in rows.columns if c not in before.columns]
     near = before.where(reduce(Column.__or__, (at.between(*span) for span in spans_of_time(rows)), at.isNull()))
-    both = rows.select("*", F.lit(True).alias("_new")).unionByName(near.select(*rows.columns, F.lit(False).alias("_new")))
-    return both.groupBy(*rows.columns).agg(F.every("_new").alias("_new")).where("_new").drop("_new")
+    both = rows.withColumn("_new", F.lit(True)).unionByName(near.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+    kept = both.groupBy(*before.columns).agg(F.every("_new").alias("_new"), *(F.min(c).alias(c) for c in extra))
+    return kept.where("_new").select(*rows.columns)

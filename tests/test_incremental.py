@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscope.plans.incremental import FeatureStore
+from clickscope.operators.cleaning import clean_events
+from clickscope.operators.features import user_features
+from clickscope.plans.incremental import FeatureStore, daily_batches
 from clickscope.runtime import work_path
 from clickscope.sources import batches as batch_tables
 
@@ -55,6 +57,34 @@ def test_batches_may_come_in_any_order(spark, monkeypatch, every):
     assert tables[0] == tables[1] and [r[0] for r in tables[0]] == [1, 2, 3, 4]
 
 
+def test_batches_applied_together_keep_the_state_after_each(spark):
+    day = lambda d, v, n, item=7: [((20_000 + d) * DAY + i * 1000, v, "view", item + i, None) for i in range(n)]
+    days = [
+        day(0, 1, 2) + day(0, 2, 3), day(1, 2, 1) + day(1, None, 1), day(2, 3, 5) + day(2, 1, 2, 8), [],
+        # Late rows of the first day: visitor 2 turns out to be a bot, and one row is a repeat.
+        day(0, 2, 5, 20) + day(0, 1, 1) + [(None, 3, "addtocart", 1, None)], day(5, 2, 1) + day(5, 4, 1),
+    ]
+    rows = [(b, *r) for b, some in enumerate(days) for r in some]
+    frame = spark.createDataFrame(rows, f"batch int, {SCHEMA}")
+    store = FeatureStore(spark, work_path(spark, "store-test"), bot_thresh=5)
+    assert store.apply(0, frame.where("batch = 0").drop("batch"))
+    assert store.apply_together([0, 1, 2], frame.where("batch < 3")) == [1, 2]
+    assert store.apply_together([3, 4, 5], frame) == [3, 4, 5]
+    assert store.apply_together([4, 5], frame) == [] and store.log.applied() == [0, 1, 2, 3, 4, 5]
+    for n in range(1, 7):
+        known = spark.createDataFrame([r[1:] for r in rows if r[0] < n], SCHEMA)
+        expected = user_features(clean_events(known, 5))
+        assert sorted(map(tuple, store.table(n).collect())) == sorted(map(tuple, expected.collect())), n
+    assert [r[0] for r in rows_of(store)] == [1, 3, 4]
+
+
+def test_a_long_log_is_read_a_few_times(spark):
+    log = spark.createDataFrame([(20_000 * DAY + i * DAY, 1, "view", i, None) for i in range(70)] + [(None, 1, "view", 5, None)], SCHEMA)
+    steps = list(daily_batches(log))
+    assert [i for ids, _ in steps for i in ids] == list(range(71)) and len(steps) == 4
+    assert [r[0] for _, rows in steps for r in rows.orderBy("timestamp").select("batch").collect()] == list(range(71))
+
+
 def test_batches_merge_by_width(spark, monkeypatch):
     monkeypatch.setattr(batch_tables, "FAN_IN", 2)
     log = batch_tables.BatchLog(spark, work_path(spark, "batch-table"))
